@@ -43,37 +43,34 @@ def kpis(lines: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
 
     With no keys this is one row, ``(null, 0, null, 0)`` for no lines.  The
     average order value is rounded half away from zero from the exact quotient.
-    Buyers are counted on a separate ``(keys, customer_id)`` distinct, whose
-    partial aggregation leaves one row per customer and task, so a customer
-    with a large share of all lines does not overload one task.
+
+    Lines are shuffled once (on ``order_id``, by ``current_lines``).  Each
+    order becomes one row with its revenue and its set of buyers; those rows
+    are spread over their buyers (revenue and the order count ride on the
+    first) and summed per ``(keys, customer_id)``.  Partial aggregation leaves
+    one row per buyer and task, so a buyer with a large share of all lines
+    does not overload one task, and no second pass over the lines is needed.
     """
     keys = list(keys)
-    per_order = lines.groupBy(*keys, "order_id").agg(F.sum("net_amount").alias("revenue"))
-    order_rows = per_order.select(
-        *keys,
-        "revenue",
-        F.lit(1).cast("bigint").alias("n_orders"),
-        F.lit(0).cast("bigint").alias("n_customers"),
+    per_order = lines.groupBy(*keys, "order_id").agg(
+        F.sum("net_amount").alias("revenue"), F.collect_set("customer_id").alias("buyers")
     )
-    buyer_rows = (
-        lines.where(F.col("customer_id").isNotNull())
-        .select(*keys, "customer_id")
-        .distinct()
-        .select(
+    spread = per_order.select(*keys, "revenue", F.posexplode_outer("buyers").alias("pos", "customer_id"))
+    first = F.coalesce(F.col("pos"), F.lit(0)) == 0
+    per_buyer = (
+        spread.select(
             *keys,
-            F.lit(None).cast("decimal(38,2)").alias("revenue"),
-            F.lit(0).cast("bigint").alias("n_orders"),
-            F.lit(1).cast("bigint").alias("n_customers"),
+            "customer_id",
+            F.when(first, F.col("revenue")).alias("revenue"),
+            F.when(first, F.lit(1)).otherwise(F.lit(0)).cast("bigint").alias("n_orders"),
         )
+        .groupBy(*keys, "customer_id")
+        .agg(F.sum("revenue").alias("revenue"), F.sum("n_orders").alias("n_orders"))
     )
-    totals = (
-        order_rows.unionByName(buyer_rows)
-        .groupBy(*keys)
-        .agg(
-            F.sum("revenue").cast(MONEY).alias("total_revenue"),
-            F.coalesce(F.sum("n_orders"), F.lit(0).cast("bigint")).alias("total_orders"),
-            F.coalesce(F.sum("n_customers"), F.lit(0).cast("bigint")).alias("unique_customers"),
-        )
+    totals = per_buyer.groupBy(*keys).agg(
+        F.sum("revenue").cast(MONEY).alias("total_revenue"),
+        F.coalesce(F.sum("n_orders"), F.lit(0).cast("bigint")).alias("total_orders"),
+        F.count("customer_id").alias("unique_customers"),
     )
     return totals.select(
         *keys,

@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators import filters, metrics, timeseries
-from tillroll.operators.current import sales_lines
-from tillroll.sources import read_order_lines
+from tillroll.operators import filters, metrics, quality, star, timeseries
+from tillroll.operators.current import current_lines, sales_lines
+from tillroll.sources import read_customer_master, read_order_lines, read_product_catalog
 
 
 def _sales(spark: SparkSession, root: str) -> DataFrame:
@@ -211,3 +211,72 @@ def dashboard_slice_monthly(
     """Monthly revenue trend inside a slice, empty months between sales as 0."""
     sliced = filters.filter_sales(_sales(spark, root), start, end, regions, categories)
     return timeseries.monthly_revenue_dense(sliced).orderBy("month")
+
+
+def _current(spark: SparkSession, root: str) -> DataFrame:
+    return current_lines(read_order_lines(spark, root))
+
+
+def customer_dimension(spark: SparkSession, root: str) -> DataFrame:
+    """The customers table built from current lines."""
+    return star.build_customers(_current(spark, root))
+
+
+def product_dimension(spark: SparkSession, root: str) -> DataFrame:
+    """The products table built from current lines, with ids by first sale."""
+    return star.build_products(_current(spark, root))
+
+
+def order_headers(spark: SparkSession, root: str) -> DataFrame:
+    """The orders table built from current lines."""
+    return star.build_orders(_current(spark, root))
+
+
+def order_items_fact(spark: SparkSession, root: str) -> DataFrame:
+    """The order-items table: current lines with product ids and line numbers."""
+    current = _current(spark, root)
+    return star.build_order_items(current, star.build_products(current))
+
+
+def sales_fact_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Current lines joined to order header, customer region and product category."""
+    current = _current(spark, root)
+    return star.sales_fact(current, star.build_star(current))
+
+
+def calendar_dates(spark: SparkSession, root: str) -> DataFrame:
+    """Every day of the calendar years the orders span, with year, quarter, month start."""
+    return star.calendar_dates(read_order_lines(spark, root))
+
+
+def star_constraint_report(spark: SparkSession, root: str) -> DataFrame:
+    """How many raw rows would break each key, uniqueness and not-null rule."""
+    lines = read_order_lines(spark, root)
+    return quality.star_constraint_report(lines, current_lines(lines))
+
+
+def orphan_references(spark: SparkSession, root: str) -> DataFrame:
+    """Customer ids and product names on current lines missing from the master data."""
+    return quality.orphan_references(
+        _current(spark, root), read_customer_master(spark, root), read_product_catalog(spark, root)
+    )
+
+
+def reprice_order_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Recomputed amounts of every current line and whether the stored ones match."""
+    return quality.reprice_lines(_current(spark, root))
+
+
+def customer_first_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Signup date against first order date for every master customer."""
+    return quality.customer_first_orders(_current(spark, root), read_customer_master(spark, root))
+
+
+def sales_extract_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Rows, current lines, date span, distinct customers and orders, late rows."""
+    return quality.sales_extract_profile(read_order_lines(spark, root))
+
+
+def order_line_violations(spark: SparkSession, root: str) -> DataFrame:
+    """Every distinct raw row with each validation rule it breaks."""
+    return quality.violations(quality.flag_rules(read_order_lines(spark, root)))
