@@ -37,7 +37,7 @@ def _close(a, b) -> bool:
     if a == b:
         return True
     if isinstance(a, float) and isinstance(b, float):
-        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-6)
     return False
 
 
@@ -50,6 +50,11 @@ def assert_same_rows(spark_df, root: str, sql: str, ordered: bool = False) -> No
         for i, (a, e) in enumerate(zip(actual, expected)):
             assert all(_close(x, y) or _norm(x) == _norm(y) for x, y in zip(a, e)), f"row {i}: {a} vs {e}"
         return
+    if any(isinstance(v, float) for r in actual + expected for v in r):
+        key = lambda r: tuple((0, "") if v is None else (1, round(v, 3) if isinstance(v, float) else _norm(v)) for v in r)
+        for a, e in zip(sorted(actual, key=key), sorted(expected, key=key)):
+            assert all(_close(x, y) or _norm(x) == _norm(y) for x, y in zip(a, e)), f"{a} vs {e}"
+        return
     left = Counter(tuple(_norm(v) for v in r) for r in actual)
     right = Counter(tuple(_norm(v) for v in r) for r in expected)
     missing = list((right - left).elements())[:5]

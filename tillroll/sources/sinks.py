@@ -7,7 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from tillroll.sources.tables import Star
+from tillroll.sources.tables import CSV_TEXT_OPTIONS, Star
 
 
 def write_table(df: DataFrame, path: str, sort_within: Sequence[str] = ()) -> None:
@@ -21,20 +21,16 @@ def write_table(df: DataFrame, path: str, sort_within: Sequence[str] = ()) -> No
     df.write.mode("overwrite").parquet(path)
 
 
-def write_star(star: Star, path: str) -> dict[str, int]:
-    """Replace the four star tables below ``path`` and return their row counts.
+def write_star(star: Star, path: str) -> None:
+    """Replace the four star tables below ``path``.
 
     ``orders`` is sorted by date inside each file, which plays the role of an
     index on order date for range filters.
     """
     base = path.rstrip("/")
     sorts = {"orders": ("order_date",), "order_items": ("order_id",)}
-    counts: dict[str, int] = {}
     for name in ("customers", "products", "orders", "order_items"):
-        table = getattr(star, name)
-        write_table(table, f"{base}/{name}", sorts.get(name, ()))
-        counts[name] = table.sparkSession.read.parquet(f"{base}/{name}").count()
-    return counts
+        write_table(getattr(star, name), f"{base}/{name}", sorts.get(name, ()))
 
 
 def write_csv(df: DataFrame, path: str, order_by: Sequence[str] = ()) -> None:
@@ -49,6 +45,7 @@ def write_csv(df: DataFrame, path: str, order_by: Sequence[str] = ()) -> None:
     (
         df.write.mode("overwrite")
         .option("header", True)
+        .options(**CSV_TEXT_OPTIONS)
         .option("dateFormat", "yyyy-MM-dd")
         .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
         .csv(path)

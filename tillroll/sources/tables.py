@@ -18,6 +18,11 @@ class Star(NamedTuple):
     order_items: DataFrame
 
 
+# CSV text handling shared by every CSV read and write: keep spaces around
+# values (product names may start or end with one) and quote with doubled quotes.
+CSV_TEXT_OPTIONS = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "escape": '"'}
+
+
 def table_path(root: str, name: str) -> str:
     """Location of a table stored as ``<root>/<name>.parquet``."""
     return f"{root.rstrip('/')}/{name}.parquet"
@@ -48,6 +53,7 @@ def read_sales_csv(spark: SparkSession, path: str) -> DataFrame:
         .option("header", True)
         .option("mode", "FAILFAST")
         .option("dateFormat", "yyyy-MM-dd")
+        .options(**CSV_TEXT_OPTIONS)
         .csv(path)
     )
 
@@ -74,5 +80,6 @@ def read_result_csv(spark: SparkSession, path: str, kind: str) -> DataFrame:
         .option("header", True)
         .option("mode", "FAILFAST")
         .option("dateFormat", "yyyy-MM-dd")
+        .options(**CSV_TEXT_OPTIONS)
         .csv(path)
     )
