@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators import filters, metrics, quality, star, timeseries
+from tillroll.operators import approx, filters, metrics, quality, star, timeseries
 from tillroll.operators.current import current_lines, sales_lines
 from tillroll.sources import read_customer_master, read_order_lines, read_product_catalog
 
@@ -280,3 +280,18 @@ def sales_extract_profile(spark: SparkSession, root: str) -> DataFrame:
 def order_line_violations(spark: SparkSession, root: str) -> DataFrame:
     """Every distinct raw row with each validation rule it breaks."""
     return quality.violations(quality.flag_rules(read_order_lines(spark, root)))
+
+
+def approx_headline_kpis(spark: SparkSession, root: str) -> DataFrame:
+    """Headline KPIs with sketch-based distinct counts (exact revenue)."""
+    return approx.approx_headline_kpis(_sales(spark, root))
+
+
+def approx_monthly_unique_customers(spark: SparkSession, root: str) -> DataFrame:
+    """Exact monthly revenue with approximate distinct buyers and orders."""
+    return approx.approx_monthly_unique_customers(_sales(spark, root))
+
+
+def approx_top_products(spark: SparkSession, root: str) -> DataFrame:
+    """Ten best-selling products by revenue in one aggregation pass."""
+    return approx.approx_top_products(_sales(spark, root), 10)
