@@ -1,28 +1,35 @@
 """Approximate dashboard metrics: sketch-based distinct counts with exact revenue.
 
-Distinct orders and customers come from HyperLogLog++ sketches
-(``approx_count_distinct``) merged across tasks, so after the one shuffle that
-de-duplicates lines, no order- or customer-level rows are shuffled.  With a
-relative standard deviation of 0.5% a count stays within 2% of the exact one
-with a wide margin; revenue sums stay exact decimals.
+Distinct orders and customers come from HyperLogLog sketches
+(``hll_sketch_agg``, Apache DataSketches) merged across tasks, so after the one
+shuffle that de-duplicates lines no order- or customer-level rows are
+shuffled.  With ``2**16`` buckets the relative standard error is about 0.4%,
+so a count stays within 2% of the exact one with a wide margin.  The sketches
+are small binary buffers that also merge across stored partial results
+(``hll_union_agg``).  Revenue sums stay exact decimals.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions import month_start
 
-RSD = 0.005
+LG_BUCKETS = 16
 
 
-def approx_headline_kpis(lines: DataFrame, rsd: float = RSD) -> DataFrame:
+def approx_distinct(col: str, lg_buckets: int = LG_BUCKETS) -> Column:
+    """Estimated number of distinct non-null values of ``col``, as a double."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_buckets)).cast("double")
+
+
+def approx_headline_kpis(lines: DataFrame, lg_buckets: int = LG_BUCKETS) -> DataFrame:
     """One row: exact revenue, approximate distinct orders and buyers, and order value."""
     totals = lines.agg(
         F.sum("net_amount").cast("decimal(28,2)").alias("total_revenue"),
-        F.approx_count_distinct("order_id", rsd).cast("double").alias("approx_orders"),
-        F.approx_count_distinct("customer_id", rsd).cast("double").alias("approx_customers"),
+        approx_distinct("order_id", lg_buckets).alias("approx_orders"),
+        approx_distinct("customer_id", lg_buckets).alias("approx_customers"),
     )
     return totals.withColumn(
         "approx_order_value",
@@ -30,14 +37,14 @@ def approx_headline_kpis(lines: DataFrame, rsd: float = RSD) -> DataFrame:
     )
 
 
-def approx_monthly_unique_customers(lines: DataFrame, rsd: float = RSD) -> DataFrame:
+def approx_monthly_unique_customers(lines: DataFrame, lg_buckets: int = LG_BUCKETS) -> DataFrame:
     """Per order month: exact revenue, approximate distinct buyers and orders."""
     return (
         lines.groupBy(month_start("order_date").alias("month"))
         .agg(
             F.sum("net_amount").cast("decimal(28,2)").alias("revenue"),
-            F.approx_count_distinct("customer_id", rsd).cast("double").alias("approx_customers"),
-            F.approx_count_distinct("order_id", rsd).cast("double").alias("approx_orders"),
+            approx_distinct("customer_id", lg_buckets).alias("approx_customers"),
+            approx_distinct("order_id", lg_buckets).alias("approx_orders"),
         )
         .orderBy("month")
     )

@@ -9,6 +9,7 @@ their mean raw recency, frequency and spend.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
@@ -20,6 +21,11 @@ SEGMENT_LABELS = ("Champions", "Loyal Mid-Value", "At Risk", "New / Low-Value")
 
 FEATURES = ("z_recency", "z_frequency", "z_monetary")
 
+# Layout of the k-means input: about this many points per partition, and at
+# most this many k-means starts running at the same time.
+POINTS_PER_PARTITION = 250_000
+PARALLEL_STARTS = 10
+
 
 def rfm_features(rfm: DataFrame) -> DataFrame:
     """Raw clustering features of buyers with positive spend.
@@ -77,20 +83,26 @@ def kmeans_clusters(
     Returns ``customer_id, cluster``.  Each start runs Lloyd iterations to a
     fixed point (tolerance 0), so every point ends nearest to its own
     cluster's mean.  The points are checkpointed once (to the session's
-    checkpoint folder) and every start reads that copy; only the centres and
-    costs reach the driver.
+    checkpoint folder) in a layout fixed by ``customer_id`` and the point
+    count, and every start reads that copy; only the centres and costs reach
+    the driver.  Starts run as concurrent Spark jobs, so small inputs do not
+    leave the cluster idle between iterations; ties in cost go to the lower
+    seed.
     """
     spark = points.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     assembled = VectorAssembler(inputCols=list(features), outputCol="features").transform(points)
-    data = _stable_layout(assembled.select("customer_id", "features"), n).checkpoint(eager=True)
-    best = None
-    for seed in seeds:
+    staged = assembled.select("customer_id", "features").checkpoint(eager=True)
+    n = partitions or max(1, min(spark.sparkContext.defaultParallelism, -(-staged.count() // POINTS_PER_PARTITION)))
+    data = _stable_layout(staged, n).checkpoint(eager=True)
+
+    def fit(seed: int):
         model = KMeans(k=k, seed=seed, maxIter=1000, tol=0.0, initSteps=5).fit(data)
-        cost = model.summary.trainingCost
-        if best is None or cost < best[0]:
-            best = (cost, model)
-    return best[1].transform(data).select("customer_id", F.col("prediction").cast("int").alias("cluster"))
+        return model.summary.trainingCost, seed, model
+
+    with ThreadPoolExecutor(max_workers=min(len(seeds), PARALLEL_STARTS)) as pool:
+        fitted = list(pool.map(fit, seeds))
+    best = min(fitted, key=lambda f: (f[0], f[1]))[2]
+    return best.transform(data).select("customer_id", F.col("prediction").cast("int").alias("cluster"))
 
 
 def _average_rank(col: str) -> Column:
