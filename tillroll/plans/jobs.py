@@ -122,13 +122,15 @@ def write_clean_sales_csv(spark: SparkSession, root: str, out: str | None = None
     """Write the current lines as CSV with a header, sorted by order date, order, product.
 
     The sort is a distributed range sort; part files in name order hold the
-    rows in order.  Returns the rows read back from the written files.
+    rows in order.  Returns the rows read back from the written files, in
+    the same order.
     """
     out = out or output_dir(spark, "clean_csv", root)
     path = f"{out}/sales"
     extract = clean_sales_extract(current_lines(read_order_lines(spark, root)))
-    write_csv(extract, path, order_by=("order_date", "order_id", "product_name"))
-    return read_sales_csv(spark, path)
+    order = ("order_date", "order_id", "product_name")
+    write_csv(extract, path, order_by=order)
+    return read_sales_csv(spark, path).orderBy(*order)
 
 
 def forecast_monthly_revenue(spark: SparkSession, root: str, out: str | None = None, horizon: int = 6) -> DataFrame:
