@@ -24,7 +24,7 @@ FEATURES = ("z_recency", "z_frequency", "z_monetary")
 # Layout of the k-means input: about this many points per partition, and at
 # most this many k-means starts running at the same time.
 POINTS_PER_PARTITION = 250_000
-PARALLEL_STARTS = 10
+PARALLEL_STARTS = 4
 
 
 def rfm_features(rfm: DataFrame) -> DataFrame:

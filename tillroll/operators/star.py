@@ -124,18 +124,23 @@ def build_star(current: DataFrame) -> Star:
     )
 
 
-def sales_fact(current: DataFrame, star: Star) -> DataFrame:
-    """Each current line joined to its order header, customer region and product category.
-
-    ``order_date`` and ``customer_id`` come from the order header, ``region``
-    from the customer dimension (null for a null customer) and ``category``
-    from the product dimension.  Every current line appears.  The header join
-    shares the ``order_id`` partitioning of the lines; the customer join lets
-    adaptive execution broadcast or split the partition of a very large
-    customer.
+def sales_fact(current: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+    """Each current line with its order header, customer region and product category.
+
+    ``order_date`` and ``customer_id`` are those of the order header (the
+    earliest date and the customer of the first line, as in
+    ``build_orders``).  They are computed with windows over ``order_id``,
+    which current lines are already partitioned on, so the header costs no
+    join and no shuffle.  ``region`` comes from the customer dimension (null
+    for a null customer) and ``category`` from the product dimension; both
+    are aggregated tables, and adaptive execution broadcasts them or splits
+    the partition of a very large customer.  Every current line appears.
     """
+    by_order = Window.partitionBy("order_id")
     lines = current.select(
         "order_id",
+        F.min("order_date").over(by_order).alias("order_date"),
+        F.min_by("customer_id", F.struct("order_date", "product_name")).over(by_order).alias("customer_id"),
         "product_name",
         "quantity",
         zero_if_null("discount_pct", "decimal(5,2)").alias("discount_pct"),
@@ -143,9 +148,8 @@ def sales_fact(current: DataFrame, star: Star) -> DataFrame:
         zero_if_null("discount_amount", "decimal(18,2)").alias("discount_amount"),
         "net_amount",
     )
-    with_header = lines.join(star.orders, "order_id", "left")
-    with_region = with_header.join(star.customers.select("customer_id", "region"), "customer_id", "left")
-    with_category = with_region.join(star.products.select("product_name", "category"), "product_name", "left")
+    with_region = lines.join(customers.select("customer_id", "region"), "customer_id", "left")
+    with_category = with_region.join(products.select("product_name", "category"), "product_name", "left")
     return with_category.select(
         "order_id",
         "order_date",

@@ -232,16 +232,25 @@ def order_headers(spark: SparkSession, root: str) -> DataFrame:
     return star.build_orders(_current(spark, root))
 
 
+def _staged_current(spark: SparkSession, root: str) -> DataFrame:
+    """Current lines computed once and checkpointed to the shared checkpoint folder.
+
+    Used where several branches of one plan read the current lines, so the
+    raw lines are de-duplicated (shuffled) once, not once per branch.
+    """
+    return _current(spark, root).checkpoint(eager=True)
+
+
 def order_items_fact(spark: SparkSession, root: str) -> DataFrame:
     """The order-items table: current lines with product ids and line numbers."""
-    current = _current(spark, root)
+    current = _staged_current(spark, root)
     return star.build_order_items(current, star.build_products(current))
 
 
 def sales_fact_lines(spark: SparkSession, root: str) -> DataFrame:
     """Current lines joined to order header, customer region and product category."""
-    current = _current(spark, root)
-    return star.sales_fact(current, star.build_star(current))
+    current = _staged_current(spark, root)
+    return star.sales_fact(current, star.build_customers(current), star.build_products(current))
 
 
 def calendar_dates(spark: SparkSession, root: str) -> DataFrame:
