@@ -279,25 +279,28 @@ def rfm_metrics(lines: DataFrame, as_of: Column | str | None = None) -> DataFram
 
     ``recency_days`` counts whole days from the customer's latest order date to
     ``as_of``: by default the latest order date of all lines (null-customer
-    lines included), taken as a scalar subquery so the latest buyer has 0.
+    lines included, which is why they are grouped too and dropped last).  It
+    is a scalar subquery over the per-customer rows, whose line shuffle is
+    the same exchange as the main query's and is reused.
     """
-    if as_of is None:
-        latest = lines.agg(F.max("order_date")).scalar()
-    elif isinstance(as_of, str):
-        latest = F.to_date(F.lit(as_of))
-    else:
-        latest = as_of
-    per_order = (
-        lines.where(F.col("customer_id").isNotNull())
-        .groupBy("customer_id", "order_id")
-        .agg(F.max("order_date").alias("last_date"), F.sum("net_amount").alias("spend"))
+    per_order = lines.groupBy("customer_id", "order_id").agg(
+        F.max("order_date").alias("last_date"), F.sum("net_amount").alias("spend")
     )
     per_customer = per_order.groupBy("customer_id").agg(
         F.max("last_date").alias("last_order_date"),
         F.count(F.lit(1)).alias("frequency"),
         F.sum("spend").cast(MONEY).alias("monetary"),
     )
-    return per_customer.select(
+    if as_of is None:
+        # The subquery keeps the spend total so it reads the same columns as
+        # the main query; both then share one line shuffle.
+        summary = per_customer.agg(F.struct(F.max("last_order_date").alias("latest"), F.sum("monetary").alias("spend")).alias("s"))
+        latest = summary.scalar().getField("latest")
+    elif isinstance(as_of, str):
+        latest = F.to_date(F.lit(as_of))
+    else:
+        latest = as_of
+    return per_customer.where(F.col("customer_id").isNotNull()).select(
         "customer_id",
         F.datediff(latest, F.col("last_order_date")).alias("recency_days"),
         "frequency",

@@ -249,3 +249,39 @@ def sales_extract_profile(lines: DataFrame, late_after_days: int = 2) -> DataFra
     )
     row = combine_single_rows(totals, customers)
     return row.select("row_count", "current_lines", "first_date", "last_date", "customers", "orders", "late_rows")
+
+
+def price_lines(lines: DataFrame) -> DataFrame:
+    """Fill ``gross_amount``, ``discount_amount`` and ``net_amount`` from price, quantity and discount.
+
+    ``gross = unit_price * quantity``, ``discount = gross * discount_pct``
+    rounded half away from zero to cents, ``net = gross - discount``; exact
+    decimals, a null discount counts as 0.
+    """
+    pct = F.coalesce(F.col("discount_pct"), F.lit(0).cast("decimal(5,2)"))
+    gross = (F.col("unit_price") * F.col("quantity")).cast("decimal(18,2)")
+    return (
+        lines.withColumn("gross_amount", gross)
+        .withColumn("discount_amount", expected_discount(F.col("gross_amount"), pct))
+        .withColumn("net_amount", (F.col("gross_amount") - F.col("discount_amount")).cast("decimal(18,2)"))
+    )
+
+
+def star_orphans(customers: DataFrame, products: DataFrame, orders: DataFrame, order_items: DataFrame) -> DataFrame:
+    """Child keys of the star with no parent: ``(relationship, key, rows)``.
+
+    Checks order items against orders and products, and orders against
+    customers (a null customer is not an orphan).  Children are counted per
+    key before the anti-join, so each side of a join has one row per key.
+    """
+    checks = (
+        ("order_items.order_id -> orders", order_items, "order_id", orders, "order_id"),
+        ("order_items.product_id -> products", order_items, "product_id", products, "product_id"),
+        ("orders.customer_id -> customers", orders, "customer_id", customers, "customer_id"),
+    )
+    parts = []
+    for name, child, col, parent, parent_col in checks:
+        per_key = child.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("rows"))
+        missing = per_key.join(parent.select(F.col(parent_col).alias(col)).distinct(), col, "left_anti")
+        parts.append(missing.select(F.lit(name).alias("relationship"), F.col(col).cast("string").alias("key"), "rows"))
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])

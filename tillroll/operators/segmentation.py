@@ -209,7 +209,8 @@ def segment_sizes_by_region(segments: DataFrame, customers: DataFrame) -> DataFr
     one-to-one and shuffles on ``customer_id`` with no hot key.
     """
     return (
-        segments.join(customers.select("customer_id", "region"), "customer_id", "left")
+        customer_segment_view(customers.select("customer_id", "region"), segments)
+        .where(F.col("segment").isNotNull() | F.col("recency_days").isNotNull())
         .groupBy("region", "segment")
         .agg(F.count(F.lit(1)).alias("customers"))
     )
@@ -233,3 +234,8 @@ def segment_share(segments: DataFrame) -> DataFrame:
             F.col("monetary").cast("double") / F.sum("monetary").over(everything).cast("double"),
         ).alias("spend_share"),
     )
+
+
+def customer_segment_view(customers: DataFrame, segments: DataFrame) -> DataFrame:
+    """Customers with their segment (one-to-one on ``customer_id``), for slicing segments by region."""
+    return customers.join(segments.select("customer_id", "segment", "recency_days", "frequency", "monetary"), "customer_id", "left")
