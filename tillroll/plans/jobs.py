@@ -17,7 +17,6 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll import schemas
 from tillroll.functions import norm_text, zero_if_null
 from tillroll.operators import metrics, quality, segmentation, star
 from tillroll.operators.current import current_lines, normalized_lines
@@ -40,15 +39,16 @@ def _counts(spark: SparkSession, tables: dict[str, str], name_col: str, reader)
     return reduce(DataFrame.unionByName, parts)
 
 
-def stage_current_lines(spark: SparkSession, root: str, out: str) -> DataFrame:
-    """Write the current lines once below ``out`` and return the stored copy.
+def stage_current_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Current lines computed once and checkpointed to the shared checkpoint folder.
 
     Every table of the star is built from this copy, so the raw lines are
-    de-duplicated once per run instead of once per table.
+    de-duplicated once per run instead of once per table, and the copy keeps
+    its partitioning on ``order_id``: orders and order items are then built
+    without another shuffle.  A lost executor re-reads the checkpoint instead
+    of recomputing the de-duplication.
     """
-    path = f"{out}/_current_lines"
-    write_table(current_lines(read_order_lines(spark, root)), path)
-    return spark.read.schema(schemas.ORDER_LINES).parquet(path).repartition("order_id")
+    return current_lines(read_order_lines(spark, root)).checkpoint(eager=True)
 
 
 def load_sales_star(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -57,7 +57,7 @@ def load_sales_star(spark: SparkSession, root: str, out: str | None = None) -> D
     Returns ``(table_name, row_count)`` read from the written tables.
     """
     out = out or output_dir(spark, "star", root)
-    current = stage_current_lines(spark, root, out)
+    current = stage_current_lines(spark, root)
     write_star(star.build_star(current), out)
     return star_counts(spark, out)
 
