@@ -32,6 +32,10 @@ from pyspark.sql import functions as F
 
 PERIOD = 12
 
+# Weight search: a full grid with step 0.1, then finer grids around the best
+# point so far (step, half-width).
+GRID_STAGES = ((0.1, None), (0.02, 0.1), (0.005, 0.02))
+
 
 def series_arrays(monthly: DataFrame, keys: Sequence[str] = (), value: str = "revenue") -> DataFrame:
     """One row per series: ``(*keys, first_month, last_month, y)`` with ``y`` ordered by month.
@@ -143,7 +147,7 @@ def _solve(y: np.ndarray, alpha: np.ndarray, beta: np.ndarray, gamma: np.ndarray
     return x0, np.einsum("pt,pt->p", resid, resid)
 
 
-def _grid(center: tuple[float, float, float] | None, step: float, reach: float):
+def _grid(center: tuple[float, float, float] | None, step: float, reach: float | None):
     if center is None:
         axis = np.round(np.arange(0.0, 1.0 + 1e-9, step), 10)
         a, b, g = np.meshgrid(axis, axis, axis, indexing="ij")
@@ -164,12 +168,13 @@ def fit_series(y: np.ndarray, period: int = PERIOD) -> dict:
     y = np.asarray(y, dtype=float)
     scale = max(float(np.max(np.abs(y))), 1.0)
     ys = y / scale
-    best = None
-    for center, step, reach in ((None, 0.1, 0.0), ("best", 0.02, 0.1), ("best", 0.005, 0.02)):
-        a, b, g = _grid(None if center is None else best[:3], step, reach)
+    center = None
+    for step, reach in GRID_STAGES:
+        a, b, g = _grid(center, step, reach)
         x0, sse = _solve(ys, a, b, g, period)
         i = int(np.argmin(sse))
-        best = (float(a[i]), float(b[i]), float(g[i]), x0[i], float(sse[i]))
+        center = (float(a[i]), float(b[i]), float(g[i]))
+        best = (*center, x0[i], float(sse[i]))
     alpha, beta, gamma, x0, sse = best
     level, trend, seas = x0[0], x0[1], list(x0[2:])
     for obs in ys:

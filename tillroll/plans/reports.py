@@ -7,6 +7,8 @@ where its docstring says so.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -162,8 +164,8 @@ def dashboard_slice_kpis(
     root: str,
     start: str | None = "2023-01-01",
     end: str | None = "2024-06-30",
-    regions: list[str] | None = ("central", "pacific"),
-    categories: list[str] | None = None,
+    regions: Sequence[str] | None = ("central", "pacific"),
+    categories: Sequence[str] | None = None,
 ) -> DataFrame:
     """Headline KPIs inside a dashboard slice of dates, regions and categories."""
     sliced = filters.filter_sales(_sales(spark, root), start, end, regions, categories)
@@ -175,8 +177,8 @@ def dashboard_slice_breakdown(
     root: str,
     start: str | None = "2023-01-01",
     end: str | None = "2024-06-30",
-    regions: list[str] | None = None,
-    categories: list[str] | None = ("kitchen", "garden", "toys"),
+    regions: Sequence[str] | None = None,
+    categories: Sequence[str] | None = ("kitchen", "garden", "toys"),
 ) -> DataFrame:
     """Revenue by region and by category plus the top ten products, inside a slice.
 
@@ -205,8 +207,8 @@ def dashboard_slice_monthly(
     root: str,
     start: str | None = "2022-01-01",
     end: str | None = "2024-12-31",
-    regions: list[str] | None = ("overseas",),
-    categories: list[str] | None = ("audio", "games"),
+    regions: Sequence[str] | None = ("overseas",),
+    categories: Sequence[str] | None = ("audio", "games"),
 ) -> DataFrame:
     """Monthly revenue trend inside a slice, empty months between sales as 0."""
     sliced = filters.filter_sales(_sales(spark, root), start, end, regions, categories)
