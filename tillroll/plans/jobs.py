@@ -205,14 +205,31 @@ def run_all_outputs(spark: SparkSession, root: str, out: str | None = None) -> D
 
 
 # --- reports over the stored model outputs -----------------------------------------
+# Like a dashboard, these read the stored forecast and segments and build them
+# only when they are missing; rerun the jobs to refresh them.
+
+
+def _stored(spark: SparkSession, path: str) -> bool:
+    """Whether a completed Spark write exists at ``path`` (its ``_SUCCESS`` marker)."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
 
 
 def _stored_segments(spark: SparkSession, root: str) -> DataFrame:
-    return segment_customers_rfm(spark, root, output_dir(spark, "segments", root))
+    """The stored segments of ``root``; the segmentation job runs first only if they are missing."""
+    out = output_dir(spark, "segments", root)
+    if _stored(spark, f"{out}/segments"):
+        return read_result_csv(spark, f"{out}/segments", "segments")
+    return segment_customers_rfm(spark, root, out)
 
 
 def _stored_forecast(spark: SparkSession, root: str) -> DataFrame:
-    return forecast_monthly_revenue(spark, root, output_dir(spark, "forecast", root))
+    """The stored forecast of ``root``; the forecast job runs first only if it is missing."""
+    out = output_dir(spark, "forecast", root)
+    if _stored(spark, f"{out}/forecast"):
+        return read_result_csv(spark, f"{out}/forecast", "forecast")
+    return forecast_monthly_revenue(spark, root, out)
 
 
 def segment_profile_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -243,7 +260,8 @@ def segment_share(spark: SparkSession, root: str) -> DataFrame:
 def segment_sizes_by_region(spark: SparkSession, root: str) -> DataFrame:
     """Customers per (region, segment), joining stored segments to the stored customers table."""
     out = output_dir(spark, "star", root)
-    load_sales_star(spark, root, out)
+    if not _stored(spark, f"{out}/customers"):
+        load_sales_star(spark, root, out)
     return segmentation.segment_sizes_by_region(_stored_segments(spark, root), read_star(spark, out).customers)
 
 
