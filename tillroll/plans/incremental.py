@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillroll import schemas
 from tillroll.functions import norm_text
-from tillroll.operators.current import current_lines
+from tillroll.operators.current import LINE_KEY, current_lines
 from tillroll.plans.jobs import output_dir
 from tillroll.sources import read_customer_master, read_order_lines
 from tillroll.sources.versioned import VersionedTable
@@ -19,13 +19,19 @@ ORDER_LINE_COLUMNS = [f.split(" ")[0] for f in schemas.ORDER_LINES.split(", ")]
 def upsert_lines(stored: DataFrame | None, incoming: DataFrame) -> DataFrame:
     """Stored lines plus incoming rows, one row per line key, the latest received winning.
 
-    Applying the same rows twice, or batches in any order, gives the same
-    table: the result only depends on the set of rows seen.
+    Only the keys the incoming rows touch are de-duplicated again: stored
+    lines of other keys are copied through an anti-join on the incoming keys
+    (a broadcast when the batch is small, as measured by adaptive execution),
+    so a commit does not shuffle the whole stored table.  Applying the same
+    rows twice, or batches in any order, gives the same table.
     """
     rows = incoming.select(*ORDER_LINE_COLUMNS)
-    if stored is not None:
-        rows = stored.select(*ORDER_LINE_COLUMNS).unionByName(rows)
-    return current_lines(rows)
+    if stored is None:
+        return current_lines(rows)
+    keys = rows.select(*LINE_KEY).distinct()
+    untouched = stored.select(*ORDER_LINE_COLUMNS).join(keys, list(LINE_KEY), "left_anti")
+    touched = stored.select(*ORDER_LINE_COLUMNS).join(keys, list(LINE_KEY), "left_semi").unionByName(rows)
+    return untouched.unionByName(current_lines(touched).select(*ORDER_LINE_COLUMNS))
 
 
 def batch_order(lines: DataFrame, batch_col: str = "source_file") -> list[str]:

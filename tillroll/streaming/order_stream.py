@@ -6,7 +6,8 @@ Streaming's file source and an explicit schema.  Each micro-batch goes through
 
 1. it is upserted into a versioned store of current lines (the latest
    ``received_at`` per ``(order_id, product_name)`` wins; exact repeats apply
-   once; late rows of any age are applied);
+   once; late rows of any age are applied).  Only the keys in the batch are
+   de-duplicated again; the other stored lines are copied;
 2. the report groups the batch touches -- for example the order months of the
    new line versions *and* of the versions they replace -- are recomputed from
    the store and swapped into the versioned report table, and the refreshed
@@ -29,7 +30,8 @@ from pyspark.sql import functions as F
 from tillroll import schemas
 from tillroll.functions import month_start, norm_text, utc_date
 from tillroll.operators import metrics, quality
-from tillroll.operators.current import LINE_KEY, current_lines, normalized_lines
+from tillroll.operators.current import LINE_KEY, normalized_lines
+from tillroll.plans.incremental import upsert_lines
 from tillroll.plans.jobs import output_dir
 from tillroll.sources.versioned import VersionedTable
 
@@ -124,8 +126,7 @@ class OrderLineStreamSink:
             before, store = self.lines.previous(name), self.lines.current()
         else:
             before = self.lines.current()
-            union = rows if before is None else before.unionByName(rows)
-            store = self.lines.commit(current_lines(union), [name], sort_within=("order_id",))
+            store = self.lines.commit(upsert_lines(before, rows), [name], sort_within=("order_id",))
         keys = rows.select(*LINE_KEY).distinct()
         touched = store.join(keys, list(LINE_KEY), "left_semi")
         if before is not None:
