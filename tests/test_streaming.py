@@ -17,7 +17,6 @@ STREAMS = {
     "monthly_revenue": "stream_monthly_revenue",
     "revenue_by_region": "revenue_by_region",
     "headline_kpis": "headline_kpis",
-    "late_lines_by_month": "stream_late_lines_by_month",
     "quarantine": "validate_order_lines",
 }
 
@@ -77,3 +76,11 @@ def test_replayed_batch_is_applied_once(spark, landed, scratch):
     sink(batch, 0)
     assert sink.lines.ledger().count() == 1
     assert states["monthly_revenue"].table.ledger().count() == 1
+
+
+def test_arrival_monitor_in_batches_with_restart(spark, landed, scratch):
+    root, folders = landed
+    base = f"{scratch}/arrivals"
+    order_stream.run_arrival_monitor(spark, _stream(spark, folders[:3]), base)
+    result = order_stream.run_arrival_monitor(spark, _stream(spark, folders), base)
+    assert_same_rows(result, root, reference_sql.load("stream_late_lines_by_month"))

@@ -27,10 +27,15 @@ from tillroll.sources.tables import read_sales_csv
 
 STAR_TABLES = ("customers", "products", "orders", "order_items")
 
+# Version of the stored layouts (tables, ledgers, stream checkpoints).  Raise it
+# when a change makes earlier stored output or checkpoints unusable, so that
+# runs of the new code start from fresh folders instead of resuming old state.
+STATE_LAYOUT = "3"
+
 
 def output_dir(spark: SparkSession, job: str, root: str) -> str:
     """Default output folder of ``job`` run on the tables below ``root``."""
-    tag = hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:12]
+    tag = hashlib.sha1(f"{root.rstrip('/')}|{STATE_LAYOUT}".encode()).hexdigest()[:12]
     return work_dir(spark, f"{job}/{tag}")
 
 

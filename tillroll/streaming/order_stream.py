@@ -24,7 +24,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll import schemas
@@ -200,30 +200,6 @@ def _kpi_state(spark: SparkSession, base: str) -> ReportState:
     return ReportState(spark, f"{base}/headline_kpis", {}, compute)
 
 
-def _arrival_state(spark: SparkSession, base: str, late_after_days: int = 2) -> ReportState:
-    def compute(rows: DataFrame) -> DataFrame:
-        return arrival_by_month(rows, late_after_days)
-
-    return ReportState(spark, f"{base}/late_lines_by_month", {"month": month_start("order_date")}, compute, source="raw")
-
-
-def arrival_by_month(rows: DataFrame, late_after_days: int = 2) -> DataFrame:
-    """Per order month: distinct rows, late rows, re-sent rows and the longest delay in days.
-
-    ``rows`` are distinct raw rows.  A row is re-sent when a row with the same
-    line key was received earlier.
-    """
-    first_received = F.min("received_at").over(Window.partitionBy(*LINE_KEY))
-    delay = F.datediff(utc_date("received_at"), F.col("order_date"))
-    flagged = rows.repartition("order_id").withColumn("_first", first_received)
-    return flagged.groupBy(month_start("order_date").alias("month")).agg(
-        F.count(F.lit(1)).alias("rows_received"),
-        F.count_if(delay > late_after_days).alias("late_rows"),
-        F.count_if(F.col("received_at") > F.col("_first")).alias("resent_rows"),
-        F.max(delay).cast("int").alias("max_delay_days"),
-    )
-
-
 def _validation_state(spark: SparkSession, base: str) -> ReportState:
     def compute(rows: DataFrame) -> DataFrame:
         return quality.violations(quality.flag_rules(rows))
@@ -243,7 +219,6 @@ REPORTS = {
     "revenue_by_region": _region_state,
     "rfm": _rfm_state,
     "headline_kpis": _kpi_state,
-    "late_lines_by_month": _arrival_state,
     "quarantine": _validation_state,
     "clean": _clean_state,
 }
@@ -305,10 +280,85 @@ def stream_rfm_state(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def arrival_counts(stream: DataFrame, late_after_days: int = 2) -> DataFrame:
+    """Streaming arrival monitor per order month, kept in Spark's own streaming state.
+
+    Two streaming de-duplications -- on the row identity (order, product,
+    ``received_at``) and on the line key -- feed one streaming aggregation:
+    distinct rows, rows whose UTC arrival date is more than
+    ``late_after_days`` after the order date, re-sent rows (distinct rows
+    beyond the first of their line key) and the longest delay.  State lives in
+    the checkpointed state store, so a micro-batch costs in proportion to its
+    own size.  Emit it with output mode ``update``.
+    """
+    month = month_start("order_date").alias("month")
+    delay = F.datediff(utc_date("received_at"), F.col("order_date"))
+    rows = stream.dropDuplicates(ROW_ID).select(
+        month,
+        F.lit(1).alias("n_rows"),
+        (delay > late_after_days).cast("int").alias("n_late"),
+        delay.alias("delay"),
+        F.lit(0).alias("n_keys"),
+    )
+    first_of_key = stream.dropDuplicates(list(LINE_KEY)).select(
+        month,
+        F.lit(0).alias("n_rows"),
+        F.lit(0).alias("n_late"),
+        F.lit(None).cast("int").alias("delay"),
+        F.lit(1).alias("n_keys"),
+    )
+    return (
+        rows.unionByName(first_of_key)
+        .groupBy("month")
+        .agg(
+            F.sum("n_rows").cast("bigint").alias("rows_received"),
+            F.sum("n_late").cast("bigint").alias("late_rows"),
+            (F.sum("n_rows") - F.sum("n_keys")).cast("bigint").alias("resent_rows"),
+            F.max("delay").cast("int").alias("max_delay_days"),
+        )
+    )
+
+
+class UpdatedGroupsSink:
+    """``foreachBatch`` sink for an update-mode aggregation: replace the updated groups.
+
+    Each micro-batch carries the new values of the groups that changed; they
+    replace the stored rows of those groups in a versioned table, and the
+    batch id goes into its ledger, so a replayed batch is skipped.
+    """
+
+    def __init__(self, spark: SparkSession, base: str, keys: Sequence[str]):
+        self.table = VersionedTable(spark, base)
+        self.keys = list(keys)
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        name = f"batch-{batch_id:010d}"
+        if self.table.is_applied(name):
+            return
+        stored = self.table.current()
+        rows = batch if stored is None else stored.join(batch.select(*self.keys), self.keys, "left_anti").unionByName(batch)
+        self.table.commit(rows, [name])
+
+
 def stream_late_lines_by_month(spark: SparkSession, root: str) -> DataFrame:
     """Arrival monitoring per order month: rows, late rows, re-sent rows, longest delay."""
-    _, states = _run(spark, root, "late_lines", ["late_lines_by_month"])
-    return states["late_lines_by_month"].current()
+    base = output_dir(spark, "stream/late_lines", root)
+    return run_arrival_monitor(spark, read_order_line_stream(spark, table_stream_path(root)), base)
+
+
+def run_arrival_monitor(spark: SparkSession, stream: DataFrame, base: str) -> DataFrame:
+    """Run the arrival monitor on ``stream`` with its checkpoint and table below ``base``."""
+    sink = UpdatedGroupsSink(spark, f"{base}/by_month", ["month"])
+    query = (
+        arrival_counts(stream)
+        .writeStream.outputMode("update")
+        .foreachBatch(sink)
+        .option("checkpointLocation", f"{base}/_checkpoint")
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    return sink.table.current()
 
 
 def stream_validate_order_lines(spark: SparkSession, root: str) -> DataFrame:
