@@ -11,11 +11,9 @@ from tillroll import schemas
 from tillroll.functions import utc_date
 from tillroll.plans import sql as reference_sql
 from tillroll.sources import read_order_lines
-from tillroll.streaming import order_stream
+from tillroll.streaming import order_state, order_stream
 
 STREAMS = {
-    "monthly_revenue": "stream_monthly_revenue",
-    "revenue_by_region": "revenue_by_region",
     "headline_kpis": "headline_kpis",
     "quarantine": "validate_order_lines",
 }
@@ -69,13 +67,13 @@ def test_stream_in_batches_with_restart_matches_batch_results(spark, landed, scr
 def test_replayed_batch_is_applied_once(spark, landed, scratch):
     root, folders = landed
     base = f"{scratch}/replay"
-    states = {"monthly_revenue": order_stream.REPORTS["monthly_revenue"](spark, base)}
+    states = {"headline_kpis": order_stream.REPORTS["headline_kpis"](spark, base)}
     sink = order_stream.OrderLineStreamSink(spark, base, states)
     batch = spark.read.schema(schemas.ORDER_LINES).parquet(folders[0])
     sink(batch, 0)
     sink(batch, 0)
     assert sink.lines.ledger().count() == 1
-    assert states["monthly_revenue"].table.ledger().count() == 1
+    assert states["headline_kpis"].table.ledger().count() == 1
 
 
 def test_arrival_monitor_in_batches_with_restart(spark, landed, scratch):
@@ -84,3 +82,13 @@ def test_arrival_monitor_in_batches_with_restart(spark, landed, scratch):
     order_stream.run_arrival_monitor(spark, _stream(spark, folders[:3]), base)
     result = order_stream.run_arrival_monitor(spark, _stream(spark, folders), base)
     assert_same_rows(result, root, reference_sql.load("stream_late_lines_by_month"))
+
+
+def test_running_totals_in_batches_with_restart(spark, landed, scratch):
+    root, folders = landed
+    base = f"{scratch}/totals"
+    order_state.run_running_totals(spark, _stream(spark, folders[:1]), base)
+    sink = order_state.run_running_totals(spark, _stream(spark, folders), base)
+    assert sink.tables["month"].ledger().select("batch").distinct().count() == 4
+    assert_same_rows(order_state.monthly_totals(sink), root, reference_sql.load("stream_monthly_revenue"))
+    assert_same_rows(order_state.region_totals(sink), root, reference_sql.load("revenue_by_region"))

@@ -161,22 +161,6 @@ def run_stream(stream: DataFrame, sink: OrderLineStreamSink, checkpoint: str) ->
 # --- report definitions ---------------------------------------------------------------
 
 
-def _monthly_state(spark: SparkSession, base: str) -> ReportState:
-    def compute(lines: DataFrame) -> DataFrame:
-        return lines.groupBy(month_start("order_date").alias("month")).agg(
-            F.sum("net_amount").cast("decimal(28,2)").alias("revenue"), F.count(F.lit(1)).alias("lines")
-        )
-
-    return ReportState(spark, f"{base}/monthly_revenue", {"month": month_start("order_date")}, compute)
-
-
-def _region_state(spark: SparkSession, base: str) -> ReportState:
-    def compute(lines: DataFrame) -> DataFrame:
-        return metrics.revenue_and_orders(normalized_lines(lines), "region")
-
-    return ReportState(spark, f"{base}/revenue_by_region", {"region": norm_text("region")}, compute)
-
-
 def _rfm_state(spark: SparkSession, base: str) -> ReportState:
     def compute(lines: DataFrame) -> DataFrame:
         per_order = (
@@ -215,8 +199,6 @@ def _clean_state(spark: SparkSession, base: str) -> ReportState:
 
 
 REPORTS = {
-    "monthly_revenue": _monthly_state,
-    "revenue_by_region": _region_state,
     "rfm": _rfm_state,
     "headline_kpis": _kpi_state,
     "quarantine": _validation_state,
@@ -249,18 +231,6 @@ def stream_ingest_order_lines(spark: SparkSession, root: str) -> DataFrame:
     return sink.lines.current()
 
 
-def stream_monthly_revenue(spark: SparkSession, root: str) -> DataFrame:
-    """Running revenue and line count per order month."""
-    _, states = _run(spark, root, "monthly_revenue", ["monthly_revenue"])
-    return states["monthly_revenue"].current()
-
-
-def stream_revenue_by_region(spark: SparkSession, root: str) -> DataFrame:
-    """Running revenue and distinct orders per normalised region."""
-    _, states = _run(spark, root, "revenue_by_region", ["revenue_by_region"])
-    return states["revenue_by_region"].current()
-
-
 def stream_headline_kpis(spark: SparkSession, root: str) -> DataFrame:
     """Running headline KPIs over the stream."""
     _, states = _run(spark, root, "headline_kpis", ["headline_kpis"])
