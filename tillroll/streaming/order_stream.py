@@ -8,11 +8,15 @@ Streaming's file source and an explicit schema.  Each micro-batch goes through
    ``received_at`` per ``(order_id, product_name)`` wins; exact repeats apply
    once; late rows of any age are applied).  Only the keys in the batch are
    de-duplicated again; the other stored lines are copied;
-2. the report groups the batch touches -- for example the order months of the
+2. the report groups the batch touches -- for example the customers of the
    new line versions *and* of the versions they replace -- are recomputed from
    the store and swapped into the versioned report table, and the refreshed
    rows are appended to an ``updates`` log.
 
+The arrival monitor (``arrival_counts``) instead keeps its counts in Spark's
+streaming state, and running revenue per month and region lives in
+``tillroll.streaming.order_state``.
+
 The batch id goes into each table's ledger in the same commit, so a batch that
 Spark replays after a restart is recognised and skipped: no row is lost or
 applied twice.  Re-sent corrections replace their earlier contribution instead
@@ -28,7 +32,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll import schemas
-from tillroll.functions import month_start, norm_text, utc_date
+from tillroll.functions import month_start, utc_date
 from tillroll.operators import metrics, quality
 from tillroll.operators.current import LINE_KEY, normalized_lines
 from tillroll.plans.incremental import upsert_lines
