@@ -14,7 +14,6 @@ from tillroll.sources import read_order_lines
 from tillroll.streaming import order_state, order_stream
 
 STREAMS = {
-    "headline_kpis": "headline_kpis",
     "quarantine": "validate_order_lines",
 }
 
@@ -67,13 +66,13 @@ def test_stream_in_batches_with_restart_matches_batch_results(spark, landed, scr
 def test_replayed_batch_is_applied_once(spark, landed, scratch):
     root, folders = landed
     base = f"{scratch}/replay"
-    states = {"headline_kpis": order_stream.REPORTS["headline_kpis"](spark, base)}
+    states = {"rfm": order_stream.REPORTS["rfm"](spark, base)}
     sink = order_stream.OrderLineStreamSink(spark, base, states)
     batch = spark.read.schema(schemas.ORDER_LINES).parquet(folders[0])
     sink(batch, 0)
     sink(batch, 0)
     assert sink.lines.ledger().count() == 1
-    assert states["headline_kpis"].table.ledger().count() == 1
+    assert states["rfm"].table.ledger().count() == 1
 
 
 def test_arrival_monitor_in_batches_with_restart(spark, landed, scratch):
@@ -92,3 +91,4 @@ def test_running_totals_in_batches_with_restart(spark, landed, scratch):
     assert sink.tables["month"].ledger().select("batch").distinct().count() == 4
     assert_same_rows(order_state.monthly_totals(sink), root, reference_sql.load("stream_monthly_revenue"))
     assert_same_rows(order_state.region_totals(sink), root, reference_sql.load("revenue_by_region"))
+    assert_same_rows(order_state.headline_totals(sink), root, reference_sql.load("headline_kpis"))

@@ -1,19 +1,21 @@
-"""Running revenue per month and per region, kept in Spark's streaming state.
+"""Running revenue per month and region and headline KPIs, kept in Spark's streaming state.
 
 The stream is grouped by ``order_id`` and ``applyInPandasWithState`` keeps, per
 order, the current version of each of its lines (the latest ``received_at`` per
 product).  When a micro-batch brings a newer version of a line -- a late line,
 a re-sent correction -- the operator compares the order's contribution before
 and after and emits only the differences: revenue, line count and order count
-per order month and per normalised region.  A re-sent line therefore replaces
-its earlier contribution instead of adding to it, and exact repeats change
-nothing.  An order holds a product at most once, so the state of one order is
+per order month, per normalised region, for the whole business and per
+customer (whose line counts give the distinct buying customers).  A re-sent
+line therefore replaces its earlier contribution instead of adding to it, and
+exact repeats change nothing.  An order holds a product at most once, so the state of one order is
 bounded by the size of the catalog.
 
 A ``foreachBatch`` sink sums a batch's differences per group and adds them to a
 versioned report table per dimension; the batch id goes into that table's
 ledger in the same commit, so a batch Spark replays after a restart is skipped.
-Each micro-batch costs in proportion to its own size plus the few report rows.
+Each micro-batch costs in proportion to its own size plus the report tables
+(months, regions, one total row and one row per customer), never the lines.
 """
 
 from __future__ import annotations
@@ -28,20 +30,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
+from tillroll.functions import round_ratio_half_away
+from tillroll.operators.metrics import combine_single_rows
 from tillroll.plans.jobs import output_dir
 from tillroll.sources.versioned import VersionedTable
 from tillroll.streaming.order_stream import read_order_line_stream, table_stream_path
 
 CHANGES = "dimension string, grp string, revenue decimal(28,2), lines bigint, orders bigint"
 STATE = "lines string"
-DIMENSIONS = ("month", "region")
+DIMENSIONS = ("month", "region", "all", "customer")
 
 
 def _contribution(lines: dict) -> dict:
-    """Revenue, line count and presence of an order per (dimension, group)."""
+    """Revenue and line count of an order per (dimension, group).
+
+    Dimensions: order month, normalised region, the whole business (group
+    null) and each non-null customer on the order's lines.
+    """
     out: dict = {}
-    for month, region, net in lines.values():
-        for dim, grp in (("month", month), ("region", region)):
+    for month, region, customer, net in lines.values():
+        groups = [("month", month), ("region", region), ("all", None)]
+        if customer is not None:
+            groups.append(("customer", customer))
+        for dim, grp in groups:
             rev, n = out.get((dim, grp), (Decimal(0), 0))
             out[(dim, grp)] = (rev + Decimal(net), n + 1)
     return out
@@ -64,7 +75,8 @@ def advance_order(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterato
             held = lines.get(row.product_name)
             if held is None or received > held[0]:
                 month = date(row.order_date.year, row.order_date.month, 1).isoformat()
-                lines[row.product_name] = [received, month, _region(row.region), str(row.net_amount)]
+                customer = None if row.customer_id is None or pd.isna(row.customer_id) else str(row.customer_id)
+                lines[row.product_name] = [received, month, _region(row.region), customer, str(row.net_amount)]
                 changed = True
     if not changed:
         return
@@ -83,7 +95,7 @@ def advance_order(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterato
 def order_changes(stream: DataFrame) -> DataFrame:
     """Streaming differences per (dimension, group) from the per-order state."""
     return (
-        stream.select("order_id", "order_date", "region", "product_name", "net_amount", "received_at")
+        stream.select("order_id", "order_date", "customer_id", "region", "product_name", "net_amount", "received_at")
         .groupBy("order_id")
         .applyInPandasWithState(advance_order, CHANGES, STATE, "append", GroupStateTimeout.NoTimeout)
     )
@@ -146,6 +158,27 @@ def region_totals(sink: RunningTotalsSink) -> DataFrame:
     return table.where(F.col("lines") > 0).select(F.col("grp").alias("region"), "revenue", "orders")
 
 
+def headline_totals(sink: RunningTotalsSink) -> DataFrame:
+    """Headline KPIs from the running totals: revenue, orders, average order value, buyers."""
+    everything = sink.tables["all"].current().select(
+        F.when(F.col("lines") > 0, F.col("revenue")).alias("total_revenue"), F.col("orders").alias("total_orders")
+    )
+    buyers = sink.tables["customer"].current().agg(F.count_if(F.col("lines") > 0).alias("unique_customers"))
+    row = combine_single_rows(everything, buyers)
+    return row.select(
+        F.col("total_revenue").cast("decimal(28,2)").alias("total_revenue"),
+        F.coalesce(F.col("total_orders"), F.lit(0)).cast("bigint").alias("total_orders"),
+        round_ratio_half_away(F.col("total_revenue"), F.col("total_orders")).alias("avg_order_value"),
+        F.coalesce(F.col("unique_customers"), F.lit(0)).cast("bigint").alias("unique_customers"),
+    )
+
+
+def stream_headline_kpis(spark: SparkSession, root: str) -> DataFrame:
+    """Running headline KPIs over the stream, equal to the batch KPIs of the same lines."""
+    base = output_dir(spark, "stream/running_totals", root)
+    return headline_totals(run_running_totals(spark, read_order_line_stream(spark, table_stream_path(root)), base))
+
+
 def stream_monthly_revenue(spark: SparkSession, root: str) -> DataFrame:
     """Running revenue and line count per order month, with corrections replacing earlier versions."""
     base = output_dir(spark, "stream/running_totals", root)

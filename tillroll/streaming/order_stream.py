@@ -181,13 +181,6 @@ def _rfm_state(spark: SparkSession, base: str) -> ReportState:
     return ReportState(spark, f"{base}/rfm", {"customer_id": F.col("customer_id")}, compute)
 
 
-def _kpi_state(spark: SparkSession, base: str) -> ReportState:
-    def compute(lines: DataFrame) -> DataFrame:
-        return metrics.headline_kpis(normalized_lines(lines))
-
-    return ReportState(spark, f"{base}/headline_kpis", {}, compute)
-
-
 def _validation_state(spark: SparkSession, base: str) -> ReportState:
     def compute(rows: DataFrame) -> DataFrame:
         return quality.violations(quality.flag_rules(rows))
@@ -204,7 +197,6 @@ def _clean_state(spark: SparkSession, base: str) -> ReportState:
 
 REPORTS = {
     "rfm": _rfm_state,
-    "headline_kpis": _kpi_state,
     "quarantine": _validation_state,
     "clean": _clean_state,
 }
@@ -235,12 +227,6 @@ def stream_ingest_order_lines(spark: SparkSession, root: str) -> DataFrame:
     return sink.lines.current()
 
 
-def stream_headline_kpis(spark: SparkSession, root: str) -> DataFrame:
-    """Running headline KPIs over the stream."""
-    _, states = _run(spark, root, "headline_kpis", ["headline_kpis"])
-    return states["headline_kpis"].current()
-
-
 def stream_rfm_state(spark: SparkSession, root: str) -> DataFrame:
     """Per-customer last order date, recency, frequency and spend, kept current."""
     sink, states = _run(spark, root, "rfm", ["rfm"])
