@@ -96,7 +96,7 @@ def kmeans_clusters(
     data = _stable_layout(staged, n).checkpoint(eager=True)
 
     def fit(seed: int):
-        model = KMeans(k=k, seed=seed, maxIter=1000, tol=0.0, initSteps=5).fit(data)
+        model = KMeans(k=k, seed=seed, maxIter=1000, tol=0.0, initSteps=2).fit(data)
         return model.summary.trainingCost, seed, model
 
     with ThreadPoolExecutor(max_workers=min(len(seeds), PARALLEL_STARTS)) as pool:
