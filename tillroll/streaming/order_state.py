@@ -1,103 +1,93 @@
-"""Running revenue per month and region and headline KPIs, kept in Spark's streaming state.
-
-The stream is grouped by ``order_id`` and ``applyInPandasWithState`` keeps, per
-order, the current version of each of its lines (the latest ``received_at`` per
-product).  When a micro-batch brings a newer version of a line -- a late line,
-a re-sent correction -- the operator compares the order's contribution before
-and after and emits only the differences: revenue, line count and order count
-per order month, per normalised region, for the whole business and per
-customer (whose line counts give the distinct buying customers).  A re-sent
-line therefore replaces its earlier contribution instead of adding to it, and
-exact repeats change nothing.  An order holds a product at most once, so the state of one order is
-bounded by the size of the catalog.
-
-A ``foreachBatch`` sink sums a batch's differences per group and adds them to a
-versioned report table per dimension; the batch id goes into that table's
-ledger in the same commit, so a batch Spark replays after a restart is skipped.
-Each micro-batch costs in proportion to its own size plus the report tables
-(months, regions, one total row and one row per customer), never the lines.
+"""Running revenue per month and region and headline KPIs over the order-line stream.
+
+Each micro-batch is appended to a line log partitioned by batch sequence.
+For the orders the batch touches, the lines already in the log (earlier
+batches only) are the "before" state and the same lines plus the batch are
+the "after" state; both are reduced to current lines and to each order's
+contribution -- revenue and line count per order month, per normalised
+region, for the whole business and per customer.  Comparing before and after
+per order gives only the differences the batch makes: a re-sent line replaces
+its earlier contribution instead of adding to it, exact repeats change
+nothing, and an order starts or stops counting in a region when its first or
+last line there appears or goes.  Everything runs as Spark SQL in the JVM; the
+line log is only appended to, never rewritten.
+
+A ``foreachBatch`` sink adds a batch's differences to a versioned report table
+per dimension.  Every step is keyed by the batch id -- the report tables'
+ledgers and the log's ``seq=<batch id>`` folder -- and the differences are
+computed from earlier batches only, so a batch Spark replays after a restart
+gives the same differences and is applied once.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator
-from datetime import date
-from decimal import Decimal
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql.utils import AnalysisException
 
-from tillroll.functions import round_ratio_half_away
+from tillroll import schemas
+from tillroll.functions import month_start, norm_text, round_ratio_half_away
+from tillroll.operators.current import current_lines
 from tillroll.operators.metrics import combine_single_rows
 from tillroll.plans.jobs import output_dir
 from tillroll.sources.versioned import VersionedTable
-from tillroll.streaming.order_stream import read_order_line_stream, table_stream_path
+from tillroll.streaming.order_stream import ROW_ID, read_order_line_stream, table_stream_path
 
-CHANGES = "dimension string, grp string, revenue decimal(28,2), lines bigint, orders bigint"
-STATE = "lines string"
 DIMENSIONS = ("month", "region", "all", "customer")
+COLUMNS = [f.split(" ")[0] for f in schemas.ORDER_LINES.split(", ")]
 
 
-def _contribution(lines: dict) -> dict:
-    """Revenue and line count of an order per (dimension, group).
+def order_contributions(lines: DataFrame) -> DataFrame:
+    """Revenue and line count of each order per ``(dimension, grp)``.
 
-    Dimensions: order month, normalised region, the whole business (group
-    null) and each non-null customer on the order's lines.
+    Dimensions: order month (``yyyy-MM-dd`` of the month start), normalised
+    region, the whole business (``grp`` null) and each non-null customer.
     """
-    out: dict = {}
-    for month, region, customer, net in lines.values():
-        groups = [("month", month), ("region", region), ("all", None)]
-        if customer is not None:
-            groups.append(("customer", customer))
-        for dim, grp in groups:
-            rev, n = out.get((dim, grp), (Decimal(0), 0))
-            out[(dim, grp)] = (rev + Decimal(net), n + 1)
-    return out
-
-
-def _region(value) -> str | None:
-    if value is None or (isinstance(value, float) and pd.isna(value)):
-        return None
-    return str(value).strip(" ").lower()
-
-
-def advance_order(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Apply a micro-batch's rows of one order to its state and emit the differences."""
-    lines = json.loads(state.get[0]) if state.exists else {}
-    before = _contribution({p: v[1:] for p, v in lines.items()})
-    changed = False
-    for frame in batches:
-        for row in frame.itertuples(index=False):
-            received = int(pd.Timestamp(row.received_at).value // 1000)
-            held = lines.get(row.product_name)
-            if held is None or received > held[0]:
-                month = date(row.order_date.year, row.order_date.month, 1).isoformat()
-                customer = None if row.customer_id is None or pd.isna(row.customer_id) else str(row.customer_id)
-                lines[row.product_name] = [received, month, _region(row.region), customer, str(row.net_amount)]
-                changed = True
-    if not changed:
-        return
-    after = _contribution({p: v[1:] for p, v in lines.items()})
-    rows = []
-    for group in sorted(set(before) | set(after), key=lambda g: (g[0], g[1] or "")):
-        rev0, n0 = before.get(group, (Decimal(0), 0))
-        rev1, n1 = after.get(group, (Decimal(0), 0))
-        if (rev0, n0) != (rev1, n1):
-            rows.append((group[0], group[1], rev1 - rev0, n1 - n0, int(n1 > 0) - int(n0 > 0)))
-    state.update((json.dumps(lines),))
-    if rows:
-        yield pd.DataFrame(rows, columns=["dimension", "grp", "revenue", "lines", "orders"])
-
-
-def order_changes(stream: DataFrame) -> DataFrame:
-    """Streaming differences per (dimension, group) from the per-order state."""
+    groups = F.array(
+        F.struct(F.lit("month").alias("dimension"), month_start("order_date").cast("string").alias("grp")),
+        F.struct(F.lit("region").alias("dimension"), norm_text("region").alias("grp")),
+        F.struct(F.lit("all").alias("dimension"), F.lit(None).cast("string").alias("grp")),
+        F.struct(F.lit("customer").alias("dimension"), F.col("customer_id").alias("grp")),
+    )
+    spread = lines.select("order_id", "net_amount", F.inline(groups))
     return (
-        stream.select("order_id", "order_date", "customer_id", "region", "product_name", "net_amount", "received_at")
-        .groupBy("order_id")
-        .applyInPandasWithState(advance_order, CHANGES, STATE, "append", GroupStateTimeout.NoTimeout)
+        spread.where((F.col("dimension") != "customer") | F.col("grp").isNotNull())
+        .groupBy("order_id", "dimension", "grp")
+        .agg(F.sum("net_amount").alias("revenue"), F.count(F.lit(1)).alias("lines"))
+    )
+
+
+def batch_changes(earlier: DataFrame | None, batch: DataFrame) -> DataFrame:
+    """Differences ``(dimension, grp, revenue, lines, orders)`` that ``batch`` makes on top of ``earlier``."""
+    fresh = batch.select(*COLUMNS).dropDuplicates(ROW_ID)
+    touched = fresh.select("order_id").distinct()
+    prior = None if earlier is None else earlier.select(*COLUMNS).join(touched, "order_id", "left_semi")
+    after = order_contributions(current_lines(fresh if prior is None else prior.unionByName(fresh))).alias("a")
+    if prior is None:
+        before = after.limit(0).alias("b")
+    else:
+        before = order_contributions(current_lines(prior)).alias("b")
+    on = (
+        (F.col("a.order_id") == F.col("b.order_id"))
+        & (F.col("a.dimension") == F.col("b.dimension"))
+        & F.col("a.grp").eqNullSafe(F.col("b.grp"))
+    )
+    zero = F.lit(0)
+    joined = after.join(before, on, "full_outer").select(
+        F.coalesce(F.col("a.dimension"), F.col("b.dimension")).alias("dimension"),
+        F.when(F.col("a.dimension").isNotNull(), F.col("a.grp")).otherwise(F.col("b.grp")).alias("grp"),
+        (F.coalesce(F.col("a.revenue"), zero) - F.coalesce(F.col("b.revenue"), zero)).alias("revenue"),
+        (F.coalesce(F.col("a.lines"), zero) - F.coalesce(F.col("b.lines"), zero)).alias("lines"),
+        (
+            F.when(F.coalesce(F.col("a.lines"), zero) > 0, 1).otherwise(0)
+            - F.when(F.coalesce(F.col("b.lines"), zero) > 0, 1).otherwise(0)
+        ).alias("orders"),
+    )
+    return joined.groupBy("dimension", "grp").agg(
+        F.sum("revenue").cast("decimal(28,2)").alias("revenue"),
+        F.sum("lines").cast("bigint").alias("lines"),
+        F.sum("orders").cast("bigint").alias("orders"),
     )
 
 
@@ -105,37 +95,51 @@ REPORT_SCHEMA = "grp string, revenue decimal(28,2), lines bigint, orders bigint"
 
 
 class RunningTotalsSink:
-    """``foreachBatch`` sink: add a batch's differences to one versioned table per dimension."""
+    """``foreachBatch`` sink: line log plus one versioned running-total table per dimension."""
 
     def __init__(self, spark: SparkSession, base: str):
+        self.spark = spark
+        self.log = f"{base}/line_log"
         self.tables = {dim: VersionedTable(spark, f"{base}/{dim}", REPORT_SCHEMA) for dim in DIMENSIONS}
 
+    def _earlier(self, batch_id: int) -> DataFrame | None:
+        try:
+            logged = self.spark.read.schema(f"{schemas.ORDER_LINES}, seq bigint").parquet(self.log)
+        except AnalysisException:
+            return None
+        return logged.where(F.col("seq") < batch_id)
+
+    def _logged(self, batch_id: int) -> bool:
+        jvm = self.spark.sparkContext._jvm
+        marker = jvm.org.apache.hadoop.fs.Path(f"{self.log}/seq={batch_id}/_SUCCESS")
+        return marker.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
+
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         name = f"batch-{batch_id:010d}"
-        sums = batch.groupBy("dimension", "grp").agg(
-            F.sum("revenue").alias("revenue"), F.sum("lines").alias("lines"), F.sum("orders").alias("orders")
-        )
-        for dim, table in self.tables.items():
-            if table.is_applied(name):
-                continue
-            delta = sums.where(F.col("dimension") == dim).drop("dimension")
-            stored = table.current()
-            rows = delta if stored is None else stored.unionByName(delta)
-            totals = rows.groupBy("grp").agg(
-                F.sum("revenue").cast("decimal(28,2)").alias("revenue"),
-                F.sum("lines").cast("bigint").alias("lines"),
-                F.sum("orders").cast("bigint").alias("orders"),
-            )
-            table.commit(totals, [name])
+        pending = [dim for dim, table in self.tables.items() if not table.is_applied(name)]
+        if pending:
+            changes = batch_changes(self._earlier(batch_id), batch).cache()
+            for dim in pending:
+                table = self.tables[dim]
+                delta = changes.where(F.col("dimension") == dim).drop("dimension")
+                stored = table.current()
+                rows = delta if stored is None else stored.unionByName(delta)
+                totals = rows.groupBy("grp").agg(
+                    F.sum("revenue").cast("decimal(28,2)").alias("revenue"),
+                    F.sum("lines").cast("bigint").alias("lines"),
+                    F.sum("orders").cast("bigint").alias("orders"),
+                )
+                table.commit(totals, [name])
+            changes.unpersist()
+        if not self._logged(batch_id):
+            batch.select(*COLUMNS).write.mode("append").parquet(f"{self.log}/seq={batch_id}")
 
 
 def run_running_totals(spark: SparkSession, stream: DataFrame, base: str) -> RunningTotalsSink:
-    """Run the per-order state over ``stream`` with its checkpoint and tables below ``base``."""
+    """Run the running totals over ``stream`` with its checkpoint and tables below ``base``."""
     sink = RunningTotalsSink(spark, base)
     query = (
-        order_changes(stream)
-        .writeStream.outputMode("append")
-        .foreachBatch(sink)
+        stream.writeStream.foreachBatch(sink)
         .option("checkpointLocation", f"{base}/_checkpoint")
         .trigger(availableNow=True)
         .start()
