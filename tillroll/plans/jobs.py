@@ -5,8 +5,8 @@ Every job replaces its earlier output, so a run that stops part way and is
 started again ends with the same stored tables.  Outputs go below the folder a
 caller passes, or by default below the session's shared checkpoint folder
 (``spark.checkpoint.dir``), in a subfolder named for the job and the input.
-Intermediate results that several outputs share are written once as a table
-there and read back, which also cuts the lineage.
+Intermediate results that several outputs share are checkpointed or written
+once there and read back, which also cuts the lineage.
 """
 
 from __future__ import annotations
