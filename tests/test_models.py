@@ -116,3 +116,31 @@ def test_clusters_do_not_depend_on_input_partitioning(spark):
     b = segmentation.kmeans_clusters(points.repartition(7).orderBy(F.rand(5)), k=4).toPandas()
     pairs = a.merge(b, on="customer_id")
     assert pairs.groupby("cluster_x")["cluster_y"].nunique().max() == 1
+
+
+def test_kmeans_on_real_buyers_is_a_fixed_point(spark, data_dir):
+    import os
+
+    from tillroll.plans import models
+
+    root = os.path.join(data_dir, "sf0.001")
+    points = models.standardized_rfm_features(spark, root)
+    clusters = segmentation.kmeans_clusters(points, k=4)
+    joined = points.join(clusters, "customer_id").toPandas()
+    feats = joined[list(segmentation.FEATURES)].to_numpy()
+    labels = joined["cluster"].to_numpy()
+    means = {c: feats[labels == c].mean(axis=0) for c in np.unique(labels)}
+    assert len(means) == 4
+    for row, c in zip(feats, labels):
+        own = np.linalg.norm(row - means[c])
+        assert all(own <= np.linalg.norm(row - m) + 1e-9 for m in means.values())
+    cost = sum(float(np.sum((feats[labels == c] - m) ** 2)) for c, m in means.items())
+    rng = np.random.default_rng(0)
+    for _ in range(20):
+        # Plain Lloyd iterations from random starts: the fitted cost must be within 5% of the best found.
+        centres = feats[rng.choice(len(feats), 4, replace=False)]
+        for _ in range(100):
+            assign = np.argmin(((feats[:, None, :] - centres[None]) ** 2).sum(-1), axis=1)
+            centres = np.array([feats[assign == j].mean(axis=0) if np.any(assign == j) else centres[j] for j in range(4)])
+        other = sum(float(np.sum((feats[assign == j] - centres[j]) ** 2)) for j in range(4))
+        assert cost <= other * 1.05
