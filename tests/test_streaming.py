@@ -66,13 +66,13 @@ def test_stream_in_batches_with_restart_matches_batch_results(spark, landed, scr
 def test_replayed_batch_is_applied_once(spark, landed, scratch):
     root, folders = landed
     base = f"{scratch}/replay"
-    states = {"rfm": order_stream.REPORTS["rfm"](spark, base)}
-    sink = order_stream.OrderLineStreamSink(spark, base, states)
+    states = {"quarantine": order_stream.REPORTS["quarantine"](spark, base)}
+    sink = order_stream.OrderLineStreamSink(spark, base, states, keep_raw=True)
     batch = spark.read.schema(schemas.ORDER_LINES).parquet(folders[0])
     sink(batch, 0)
     sink(batch, 0)
     assert sink.lines.ledger().count() == 1
-    assert states["rfm"].table.ledger().count() == 1
+    assert states["quarantine"].table.ledger().count() == 1
 
 
 def test_arrival_monitor_in_batches_with_restart(spark, landed, scratch):
@@ -92,3 +92,27 @@ def test_running_totals_in_batches_with_restart(spark, landed, scratch):
     assert_same_rows(order_state.monthly_totals(sink), root, reference_sql.load("stream_monthly_revenue"))
     assert_same_rows(order_state.region_totals(sink), root, reference_sql.load("revenue_by_region"))
     assert_same_rows(order_state.headline_totals(sink), root, reference_sql.load("headline_kpis"))
+    assert_same_rows(order_state.rfm_totals(sink), root, reference_sql.load("stream_rfm_state"))
+
+
+def test_latest_order_date_moves_back_when_its_line_moves_away(spark, scratch):
+    from datetime import date, datetime
+    from decimal import Decimal as D
+
+    def line(order, customer, day, received, net):
+        # Made-up order lines for the test.
+        return (order, day, customer, "North", "Pan", "Kitchen", D("10.00"), 1, None, D("10.00"), None, D(net), "f.csv", received)
+
+    sink = order_state.RunningTotalsSink(spark, f"{scratch}/moves")
+    first = [line("O1", "C1", date(2024, 1, 5), datetime(2024, 1, 6), "10.00"), line("O2", "C1", date(2024, 2, 10), datetime(2024, 2, 11), "20.00")]
+    resend = [line("O2", "C2", date(2024, 2, 10), datetime(2024, 3, 1), "25.00")]
+    sink(spark.createDataFrame(first, schemas.ORDER_LINES), 0)
+    sink(spark.createDataFrame(resend, schemas.ORDER_LINES), 1)
+    sink(spark.createDataFrame(resend, schemas.ORDER_LINES), 2)
+    rfm = {r.customer_id: tuple(r)[1:] for r in order_state.rfm_totals(sink).collect()}
+    assert rfm == {
+        "C1": (date(2024, 1, 5), 36, 1, D("10.00")),
+        "C2": (date(2024, 2, 10), 0, 1, D("25.00")),
+    }
+    kpis = tuple(order_state.headline_totals(sink).first())
+    assert kpis == (D("35.00"), 2, D("17.50"), 2)

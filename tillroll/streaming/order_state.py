@@ -1,4 +1,4 @@
-"""Running revenue per month and region and headline KPIs over the order-line stream.
+"""Running revenue per month and region, headline KPIs and RFM state over the order-line stream.
 
 Each micro-batch is appended to a line log partitioned by batch sequence.
 For the orders the batch touches, the lines already in the log (earlier
@@ -34,7 +34,8 @@ from tillroll.plans.jobs import output_dir
 from tillroll.sources.versioned import VersionedTable
 from tillroll.streaming.order_stream import ROW_ID, read_order_line_stream, table_stream_path
 
-DIMENSIONS = ("month", "region", "all", "customer")
+DIMENSIONS = ("month", "region", "all", "customer", "day")
+LAST_ORDER_SCHEMA = "customer_id string, last_order_date date, lines_at_last bigint"
 COLUMNS = [f.split(" ")[0] for f in schemas.ORDER_LINES.split(", ")]
 
 
@@ -42,17 +43,24 @@ def order_contributions(lines: DataFrame) -> DataFrame:
     """Revenue and line count of each order per ``(dimension, grp)``.
 
     Dimensions: order month (``yyyy-MM-dd`` of the month start), normalised
-    region, the whole business (``grp`` null) and each non-null customer.
+    region, the whole business (``grp`` null), each non-null customer, each
+    order date, and each (customer, order date) as ``customer|yyyy-MM-dd``.
     """
     groups = F.array(
         F.struct(F.lit("month").alias("dimension"), month_start("order_date").cast("string").alias("grp")),
         F.struct(F.lit("region").alias("dimension"), norm_text("region").alias("grp")),
         F.struct(F.lit("all").alias("dimension"), F.lit(None).cast("string").alias("grp")),
         F.struct(F.lit("customer").alias("dimension"), F.col("customer_id").alias("grp")),
+        F.struct(F.lit("day").alias("dimension"), F.col("order_date").cast("string").alias("grp")),
+        F.struct(
+            F.lit("customer_day").alias("dimension"),
+            F.concat_ws("|", "customer_id", F.col("order_date").cast("string")).alias("grp"),
+        ),
     )
-    spread = lines.select("order_id", "net_amount", F.inline(groups))
+    spread = lines.select("order_id", "net_amount", "customer_id", F.inline(groups))
+    per_customer = F.col("dimension").isin("customer", "customer_day")
     return (
-        spread.where((F.col("dimension") != "customer") | F.col("grp").isNotNull())
+        spread.where(~per_customer | F.col("customer_id").isNotNull())
         .groupBy("order_id", "dimension", "grp")
         .agg(F.sum("net_amount").alias("revenue"), F.count(F.lit(1)).alias("lines"))
     )
@@ -101,6 +109,7 @@ class RunningTotalsSink:
         self.spark = spark
         self.log = f"{base}/line_log"
         self.tables = {dim: VersionedTable(spark, f"{base}/{dim}", REPORT_SCHEMA) for dim in DIMENSIONS}
+        self.last_order = VersionedTable(spark, f"{base}/last_order", LAST_ORDER_SCHEMA)
 
     def _earlier(self, batch_id: int) -> DataFrame | None:
         try:
@@ -117,8 +126,14 @@ class RunningTotalsSink:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         name = f"batch-{batch_id:010d}"
         pending = [dim for dim, table in self.tables.items() if not table.is_applied(name)]
-        if pending:
-            changes = batch_changes(self._earlier(batch_id), batch).cache()
+        last_pending = not self.last_order.is_applied(name)
+        if pending or last_pending:
+            earlier = self._earlier(batch_id)
+            changes = batch_changes(earlier, batch).cache()
+            if last_pending:
+                self.last_order.commit(
+                    advance_last_orders(self.last_order.current(), changes, earlier, batch), [name]
+                )
             for dim in pending:
                 table = self.tables[dim]
                 delta = changes.where(F.col("dimension") == dim).drop("dimension")
@@ -135,6 +150,61 @@ class RunningTotalsSink:
             batch.select(*COLUMNS).write.mode("append").parquet(f"{self.log}/seq={batch_id}")
 
 
+def advance_last_orders(
+    stored: DataFrame | None, changes: DataFrame, earlier: DataFrame | None, batch: DataFrame
+) -> DataFrame:
+    """New ``(customer_id, last_order_date, lines_at_last)`` after a batch's differences.
+
+    A customer's latest order date only moves forward when lines are added on
+    a later day; it moves back only when every current line on that day goes
+    away (a re-sent line with another date or customer).  So each customer
+    keeps its latest date and the number of current lines on it.  Only when
+    that count drops to 0 is the customer's latest date recomputed from its
+    logged lines -- rare, and never needed for a customer that merely keeps
+    buying.
+    """
+    per_day = changes.where(F.col("dimension") == "customer_day").select(
+        F.expr("substring(grp, 1, length(grp) - 11)").alias("customer_id"),
+        F.to_date(F.expr("substring(grp, length(grp) - 9, 10)")).alias("day"),
+        F.col("lines").alias("d"),
+    )
+    touched = per_day.groupBy("customer_id").agg(F.max(F.when(F.col("d") > 0, F.col("day"))).alias("new_day"))
+    old = (
+        stored.select("customer_id", F.col("last_order_date").alias("old_day"), F.col("lines_at_last").alias("old_n"))
+        if stored is not None
+        else touched.select("customer_id", F.lit(None).cast("date").alias("old_day"), F.lit(None).cast("bigint").alias("old_n")).limit(0)
+    )
+    at_new = per_day.select("customer_id", F.col("day").alias("new_day"), F.col("d").alias("d_new"))
+    at_old = per_day.select("customer_id", F.col("day").alias("old_day"), F.col("d").alias("d_old"))
+    state = (
+        touched.join(old, "customer_id", "left")
+        .join(at_new, ["customer_id", "new_day"], "left")
+        .join(at_old, ["customer_id", "old_day"], "left")
+    )
+    moves_on = F.col("old_day").isNull() | (F.col("new_day") > F.col("old_day"))
+    kept = F.coalesce(F.col("old_n"), F.lit(0)) + F.coalesce(F.col("d_old"), F.lit(0))
+    updated = state.select(
+        "customer_id",
+        F.when(moves_on, F.col("new_day")).otherwise(F.col("old_day")).alias("last_order_date"),
+        F.when(moves_on, F.col("d_new")).otherwise(kept).cast("bigint").alias("lines_at_last"),
+    )
+    settled = updated.where(F.col("last_order_date").isNotNull() & (F.col("lines_at_last") > 0))
+    unsettled = updated.join(settled.select("customer_id"), "customer_id", "left_anti").select("customer_id")
+    logged = batch.select(*COLUMNS) if earlier is None else earlier.select(*COLUMNS).unionByName(batch.select(*COLUMNS))
+    keys = logged.join(unsettled, "customer_id", "left_semi").select("order_id", "product_name").distinct()
+    current = current_lines(logged.join(keys, ["order_id", "product_name"], "left_semi")).join(unsettled, "customer_id", "left_semi")
+    latest = current.groupBy("customer_id").agg(F.max("order_date").alias("last_order_date"))
+    recomputed = (
+        current.join(latest, "customer_id")
+        .where(F.col("order_date") == F.col("last_order_date"))
+        .groupBy("customer_id", "last_order_date")
+        .agg(F.count(F.lit(1)).alias("lines_at_last"))
+    )
+    untouched = None if stored is None else stored.join(touched.select("customer_id"), "customer_id", "left_anti")
+    rows = settled.unionByName(recomputed)
+    return rows if untouched is None else untouched.unionByName(rows)
+
+
 def run_running_totals(spark: SparkSession, stream: DataFrame, base: str) -> RunningTotalsSink:
     """Run the running totals over ``stream`` with its checkpoint and tables below ``base``."""
     sink = RunningTotalsSink(spark, base)
@@ -177,6 +247,31 @@ def headline_totals(sink: RunningTotalsSink) -> DataFrame:
     )
 
 
+def rfm_totals(sink: RunningTotalsSink) -> DataFrame:
+    """``customer_id, last_order_date, recency_days, frequency, monetary`` for every buyer.
+
+    Frequency and spend come from the per-customer totals, the latest order
+    date from the maintained last-order table, and recency counts from the
+    latest order date of all current lines (the last day with lines).
+    """
+    days = sink.tables["day"].current()
+    latest = days.where(F.col("lines") > 0).agg(F.max(F.to_date("grp"))).scalar()
+    buyers = sink.tables["customer"].current().where(F.col("lines") > 0)
+    return buyers.join(sink.last_order.current(), buyers["grp"] == F.col("customer_id")).select(
+        "customer_id",
+        "last_order_date",
+        F.datediff(latest, F.col("last_order_date")).alias("recency_days"),
+        F.col("orders").alias("frequency"),
+        F.col("revenue").alias("monetary"),
+    )
+
+
+def stream_rfm_state(spark: SparkSession, root: str) -> DataFrame:
+    """Per-customer last order date, recency, frequency and spend, kept current."""
+    base = output_dir(spark, "stream/running_totals", root)
+    return rfm_totals(run_running_totals(spark, read_order_line_stream(spark, table_stream_path(root)), base))
+
+
 def stream_headline_kpis(spark: SparkSession, root: str) -> DataFrame:
     """Running headline KPIs over the stream, equal to the batch KPIs of the same lines."""
     base = output_dir(spark, "stream/running_totals", root)

@@ -8,13 +8,13 @@ Streaming's file source and an explicit schema.  Each micro-batch goes through
    ``received_at`` per ``(order_id, product_name)`` wins; exact repeats apply
    once; late rows of any age are applied).  Only the keys in the batch are
    de-duplicated again; the other stored lines are copied;
-2. the report groups the batch touches -- for example the customers of the
-   new line versions *and* of the versions they replace -- are recomputed from
-   the store and swapped into the versioned report table, and the refreshed
-   rows are appended to an ``updates`` log.
+2. the report groups the batch touches -- for validation, the line keys of
+   the new rows, whose earlier rows may now be superseded -- are recomputed
+   from the stored rows and swapped into the versioned report table, and the
+   refreshed rows are appended to an ``updates`` log.
 
 The arrival monitor (``arrival_counts``) instead keeps its counts in Spark's
-streaming state, and running revenue per month and region lives in
+streaming state, and running revenue, headline KPIs and RFM state live in
 ``tillroll.streaming.order_state``.
 
 The batch id goes into each table's ledger in the same commit, so a batch that
@@ -165,22 +165,6 @@ def run_stream(stream: DataFrame, sink: OrderLineStreamSink, checkpoint: str) ->
 # --- report definitions ---------------------------------------------------------------
 
 
-def _rfm_state(spark: SparkSession, base: str) -> ReportState:
-    def compute(lines: DataFrame) -> DataFrame:
-        per_order = (
-            lines.where(F.col("customer_id").isNotNull())
-            .groupBy("customer_id", "order_id")
-            .agg(F.max("order_date").alias("last"), F.sum("net_amount").alias("spend"))
-        )
-        return per_order.groupBy("customer_id").agg(
-            F.max("last").alias("last_order_date"),
-            F.count(F.lit(1)).alias("frequency"),
-            F.sum("spend").cast("decimal(28,2)").alias("monetary"),
-        )
-
-    return ReportState(spark, f"{base}/rfm", {"customer_id": F.col("customer_id")}, compute)
-
-
 def _validation_state(spark: SparkSession, base: str) -> ReportState:
     def compute(rows: DataFrame) -> DataFrame:
         return quality.violations(quality.flag_rules(rows))
@@ -196,7 +180,6 @@ def _clean_state(spark: SparkSession, base: str) -> ReportState:
 
 
 REPORTS = {
-    "rfm": _rfm_state,
     "quarantine": _validation_state,
     "clean": _clean_state,
 }
@@ -227,19 +210,6 @@ def stream_ingest_order_lines(spark: SparkSession, root: str) -> DataFrame:
     return sink.lines.current()
 
 
-def stream_rfm_state(spark: SparkSession, root: str) -> DataFrame:
-    """Per-customer last order date, recency, frequency and spend, kept current."""
-    sink, states = _run(spark, root, "rfm", ["rfm"])
-    latest = sink.lines.current().agg(F.max("order_date")).scalar()
-    return states["rfm"].current().select(
-        "customer_id",
-        "last_order_date",
-        F.datediff(latest, F.col("last_order_date")).alias("recency_days"),
-        "frequency",
-        "monetary",
-    )
-
-
 def arrival_counts(stream: DataFrame, late_after_days: int = 2) -> DataFrame:
     """Streaming arrival monitor per order month, kept in Spark's own streaming state.
 
