@@ -88,7 +88,7 @@ def test_running_totals_in_batches_with_restart(spark, landed, scratch):
     base = f"{scratch}/totals"
     order_state.run_running_totals(spark, _stream(spark, folders[:1]), base)
     sink = order_state.run_running_totals(spark, _stream(spark, folders), base)
-    assert sink.tables["month"].ledger().select("batch").distinct().count() == 4
+    assert sink.tables.ledger().select("batch").distinct().count() == 4
     assert_same_rows(order_state.monthly_totals(sink), root, reference_sql.load("stream_monthly_revenue"))
     assert_same_rows(order_state.region_totals(sink), root, reference_sql.load("revenue_by_region"))
     assert_same_rows(order_state.headline_totals(sink), root, reference_sql.load("headline_kpis"))

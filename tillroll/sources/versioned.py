@@ -97,3 +97,62 @@ class VersionedTable:
         entries.coalesce(1).write.mode("append").parquet(self.ledger_path)
         reader = self.spark.read.schema(self.schema) if self.schema else self.spark.read
         return reader.parquet(path)
+
+
+SET_LEDGER_SCHEMA = "batch string, table_name string, version string, seq bigint, committed_at timestamp"
+
+
+class VersionedTableSet:
+    """Several versioned Parquet tables committed together under one ledger.
+
+    A commit writes a new version of every table it changes, then appends one
+    ledger row per table with a shared commit number.  The ledger append is
+    the commit point for all of them, so readers always see the tables as of
+    the same batch, and a batch in the ledger is applied to every table.
+
+    Folders:  ``<base>/<table>/<commit id>/`` and ``<base>/ledger/``.
+    """
+
+    def __init__(self, spark: SparkSession, base: str, schemas: dict[str, str]):
+        self.spark = spark
+        self.base = base.rstrip("/")
+        self.schemas = dict(schemas)
+
+    def ledger(self) -> DataFrame | None:
+        try:
+            return self.spark.read.schema(SET_LEDGER_SCHEMA).parquet(f"{self.base}/ledger")
+        except AnalysisException:
+            return None
+
+    def heads(self) -> dict[str, tuple[str, int]]:
+        """Latest committed ``(version, seq)`` per table (one small row per table)."""
+        ledger = self.ledger()
+        if ledger is None:
+            return {}
+        rows = ledger.groupBy("table_name").agg(F.max_by("version", "seq").alias("version"), F.max("seq").alias("seq")).collect()
+        return {r["table_name"]: (r["version"], int(r["seq"])) for r in rows}
+
+    def current(self, name: str, heads: dict[str, tuple[str, int]] | None = None) -> DataFrame | None:
+        """The committed version of table ``name``, or None before its first commit."""
+        head = (self.heads() if heads is None else heads).get(name)
+        if head is None:
+            return None
+        return self.spark.read.schema(self.schemas[name]).parquet(f"{self.base}/{name}/{head[0]}")
+
+    def is_applied(self, batch: str) -> bool:
+        ledger = self.ledger()
+        return ledger is not None and not ledger.where(F.col("batch") == batch).isEmpty()
+
+    def commit(self, frames: dict[str, DataFrame], batch: str, heads: dict[str, tuple[str, int]] | None = None) -> None:
+        """Write a new version of each table in ``frames`` and record them all as ``batch``."""
+        heads = self.heads() if heads is None else heads
+        seq = max((s for _, s in heads.values()), default=0) + 1
+        versions = {}
+        for name, df in frames.items():
+            version = f"{seq:08d}-{uuid.uuid4().hex[:12]}"
+            df.write.mode("errorifexists").parquet(f"{self.base}/{name}/{version}")
+            versions[name] = version
+        entries = self.spark.createDataFrame(
+            [(batch, name, version) for name, version in versions.items()], "batch string, table_name string, version string"
+        ).select("batch", "table_name", "version", F.lit(seq).cast("bigint").alias("seq"), F.current_timestamp().alias("committed_at"))
+        entries.coalesce(1).write.mode("append").parquet(f"{self.base}/ledger")

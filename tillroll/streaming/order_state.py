@@ -12,11 +12,12 @@ nothing, and an order starts or stops counting in a region when its first or
 last line there appears or goes.  Everything runs as Spark SQL in the JVM; the
 line log is only appended to, never rewritten.
 
-A ``foreachBatch`` sink adds a batch's differences to a versioned report table
-per dimension.  Every step is keyed by the batch id -- the report tables'
-ledgers and the log's ``seq=<batch id>`` folder -- and the differences are
-computed from earlier batches only, so a batch Spark replays after a restart
-gives the same differences and is applied once.
+A ``foreachBatch`` sink adds a batch's differences to a report table per
+dimension; all report tables are committed together under one ledger.  Every
+step is keyed by the batch id -- the shared ledger and the log's
+``seq=<batch id>`` folder -- and the differences are computed from earlier
+batches only, so a batch Spark replays after a restart gives the same
+differences and is applied once.
 """
 
 from __future__ import annotations
@@ -31,7 +32,7 @@ from tillroll.functions import month_start, norm_text, round_ratio_half_away
 from tillroll.operators.current import current_lines
 from tillroll.operators.metrics import combine_single_rows
 from tillroll.plans.jobs import output_dir
-from tillroll.sources.versioned import VersionedTable
+from tillroll.sources.versioned import VersionedTableSet
 from tillroll.streaming.order_stream import ROW_ID, read_order_line_stream, table_stream_path
 
 DIMENSIONS = ("month", "region", "all", "customer", "day")
@@ -103,13 +104,23 @@ REPORT_SCHEMA = "grp string, revenue decimal(28,2), lines bigint, orders bigint"
 
 
 class RunningTotalsSink:
-    """``foreachBatch`` sink: line log plus one versioned running-total table per dimension."""
+    """``foreachBatch`` sink: line log plus running-total tables committed together.
+
+    The tables -- one per dimension and the latest-order table -- share one
+    ledger, so they always reflect the same batches and a batch is applied to
+    all of them or to none.
+    """
 
     def __init__(self, spark: SparkSession, base: str):
         self.spark = spark
         self.log = f"{base}/line_log"
-        self.tables = {dim: VersionedTable(spark, f"{base}/{dim}", REPORT_SCHEMA) for dim in DIMENSIONS}
-        self.last_order = VersionedTable(spark, f"{base}/last_order", LAST_ORDER_SCHEMA)
+        self.tables = VersionedTableSet(
+            spark, f"{base}/totals", {**{dim: REPORT_SCHEMA for dim in DIMENSIONS}, "last_order": LAST_ORDER_SCHEMA}
+        )
+
+    def current(self, name: str) -> DataFrame | None:
+        """The committed running-total table ``name`` (a dimension or ``last_order``)."""
+        return self.tables.current(name)
 
     def _earlier(self, batch_id: int) -> DataFrame | None:
         try:
@@ -125,26 +136,22 @@ class RunningTotalsSink:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         name = f"batch-{batch_id:010d}"
-        pending = [dim for dim, table in self.tables.items() if not table.is_applied(name)]
-        last_pending = not self.last_order.is_applied(name)
-        if pending or last_pending:
+        if not self.tables.is_applied(name):
+            heads = self.tables.heads()
             earlier = self._earlier(batch_id)
             changes = batch_changes(earlier, batch).cache()
-            if last_pending:
-                self.last_order.commit(
-                    advance_last_orders(self.last_order.current(), changes, earlier, batch), [name]
-                )
-            for dim in pending:
-                table = self.tables[dim]
+            frames = {}
+            for dim in DIMENSIONS:
                 delta = changes.where(F.col("dimension") == dim).drop("dimension")
-                stored = table.current()
+                stored = self.tables.current(dim, heads)
                 rows = delta if stored is None else stored.unionByName(delta)
-                totals = rows.groupBy("grp").agg(
+                frames[dim] = rows.groupBy("grp").agg(
                     F.sum("revenue").cast("decimal(28,2)").alias("revenue"),
                     F.sum("lines").cast("bigint").alias("lines"),
                     F.sum("orders").cast("bigint").alias("orders"),
                 )
-                table.commit(totals, [name])
+            frames["last_order"] = advance_last_orders(self.tables.current("last_order", heads), changes, earlier, batch)
+            self.tables.commit(frames, name, heads)
             changes.unpersist()
         if not self._logged(batch_id):
             batch.select(*COLUMNS).write.mode("append").parquet(f"{self.log}/seq={batch_id}")
@@ -220,7 +227,7 @@ def run_running_totals(spark: SparkSession, stream: DataFrame, base: str) -> Run
 
 def monthly_totals(sink: RunningTotalsSink) -> DataFrame:
     """``month, revenue, lines`` for every order month that has current lines."""
-    table = sink.tables["month"].current()
+    table = sink.current("month")
     return table.where(F.col("lines") > 0).select(
         F.to_date("grp").alias("month"), "revenue", "lines"
     )
@@ -228,16 +235,16 @@ def monthly_totals(sink: RunningTotalsSink) -> DataFrame:
 
 def region_totals(sink: RunningTotalsSink) -> DataFrame:
     """``region, revenue, orders`` for every normalised region that has current lines."""
-    table = sink.tables["region"].current()
+    table = sink.current("region")
     return table.where(F.col("lines") > 0).select(F.col("grp").alias("region"), "revenue", "orders")
 
 
 def headline_totals(sink: RunningTotalsSink) -> DataFrame:
     """Headline KPIs from the running totals: revenue, orders, average order value, buyers."""
-    everything = sink.tables["all"].current().select(
+    everything = sink.current("all").select(
         F.when(F.col("lines") > 0, F.col("revenue")).alias("total_revenue"), F.col("orders").alias("total_orders")
     )
-    buyers = sink.tables["customer"].current().agg(F.count_if(F.col("lines") > 0).alias("unique_customers"))
+    buyers = sink.current("customer").agg(F.count_if(F.col("lines") > 0).alias("unique_customers"))
     row = combine_single_rows(everything, buyers)
     return row.select(
         F.col("total_revenue").cast("decimal(28,2)").alias("total_revenue"),
@@ -254,10 +261,10 @@ def rfm_totals(sink: RunningTotalsSink) -> DataFrame:
     date from the maintained last-order table, and recency counts from the
     latest order date of all current lines (the last day with lines).
     """
-    days = sink.tables["day"].current()
+    days = sink.current("day")
     latest = days.where(F.col("lines") > 0).agg(F.max(F.to_date("grp"))).scalar()
-    buyers = sink.tables["customer"].current().where(F.col("lines") > 0)
-    return buyers.join(sink.last_order.current(), buyers["grp"] == F.col("customer_id")).select(
+    buyers = sink.current("customer").where(F.col("lines") > 0)
+    return buyers.join(sink.current("last_order"), buyers["grp"] == F.col("customer_id")).select(
         "customer_id",
         "last_order_date",
         F.datediff(latest, F.col("last_order_date")).alias("recency_days"),
