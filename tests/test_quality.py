@@ -45,3 +45,49 @@ def test_star_orphans_finds_planted_faults(spark):
         ("order_items.product_id -> products", hose_id, 1),
     }
     assert quality.star_orphans(built.customers, built.products, built.orders, built.order_items).isEmpty()
+
+
+def test_constraint_report_counts_planted_faults(spark):
+    def row(order, day, customer, region, product, category, net, received):
+        # Made-up lines with planted faults for the test.
+        return (order, day, customer, region, product, category, D("10.00"), 1, None, D("10.00"), None, D(net), "f.csv", received)
+
+    rows = [
+        row("O1", date(2024, 1, 5), "C1", "North", "Pan", "Kitchen", "10.00", datetime(2024, 1, 6)),
+        row("O1", date(2024, 1, 5), "C1", "North", "Pan", "Kitchen", "10.00", datetime(2024, 1, 6)),
+        row("O1", date(2024, 1, 6), "C2", "North", "Hose", "garden ", "10.00", datetime(2024, 1, 7)),
+        row("O2", date(2024, 1, 7), None, "South", "Hose", "Garden", "9.00", datetime(2024, 1, 8)),
+        row("O3", date(2024, 1, 8), "C3", None, "Rake", "Garden", "10.00", datetime(2024, 1, 9)),
+        row("O4", date(2024, 1, 9), "C4", "West", "Pan", "Tools", "10.00", datetime(2024, 1, 10)),
+    ]
+    lines = _lines(spark, rows)
+    report = {(r.table_name, r.rule): r.violations for r in quality.star_constraint_report(lines, current_lines(lines)).collect()}
+    assert report == {
+        ("order_items", "repeated_line"): 1,
+        ("order_items", "amount_mismatch"): 1,
+        ("orders", "null_customer"): 1,
+        ("orders", "conflicting_header"): 1,
+        ("customers", "null_region"): 1,
+        ("products", "conflicting_category"): 1,
+    }
+
+
+def test_slice_filter_edge_cases(spark):
+    from tillroll.operators import filters
+
+    rows = [
+        ("O1", date(2024, 1, 5), "C1", " Central", "Pan", "Kitchen", D("10.00"), 1, D("0.00"), D("10.00"), D("0.00"), D("10.00"), "f.csv", datetime(2024, 1, 6)),
+        ("O2", date(2024, 1, 6), "C1", None, "Pan", "Kitchen", D("10.00"), 1, D("0.00"), D("10.00"), D("0.00"), D("10.00"), "f.csv", datetime(2024, 1, 7)),
+        ("O3", date(2024, 2, 1), "C2", "PACIFIC", "Hose", None, D("10.00"), 1, D("0.00"), D("10.00"), D("0.00"), D("10.00"), "f.csv", datetime(2024, 2, 2)),
+    ]
+    lines = _lines(spark, rows)
+
+    def kept(**slice_args):
+        return sorted(r.order_id for r in filters.filter_sales(lines, **slice_args).collect())
+
+    assert kept() == ["O1", "O2", "O3"]
+    assert kept(regions=["central"]) == ["O1"]
+    assert kept(regions=["CENTRAL ", "pacific"]) == ["O1", "O3"]
+    assert kept(regions=[]) == []
+    assert kept(categories=["kitchen"]) == ["O1", "O2"]
+    assert kept(start="2024-01-06", end="2024-02-01") == ["O2", "O3"]
