@@ -29,18 +29,21 @@ def test_same_ids_as_library(coders, data_dir):
     texts = [r[0] or "" for r in duckdb.sql(f"SELECT text FROM '{data_dir}/sf0.01/documents.parquet'").fetchall()]
     rng = random.Random(2)
     texts += ["".join(rng.choice("aeiou thnsr.,'\n  éß語") for _ in range(400)) for _ in range(60)]
-    for text in ODD + texts:
-        ids = own.encode(text)
-        assert ids.tolist() == library.encode_ordinary(text), text[:80]
-        assert own.decode(ids) == text
-        assert "".join(own.decode_stream(ids.tolist(), step=1)) == text
-
-
-@settings(max_examples=200, deadline=None)
-@given(text=st.text(max_size=60))
+    texts += ODD
+    ids, offsets = own.encode([t.encode() for t in texts])
+    for text, a, b in zip(texts, offsets, offsets[1:]):
+        assert ids[a:b].tolist() == library.encode_ordinary(text), text[:80]
+        assert own.decode(ids[a:b]) == text.encode()
+    for text in ODD:
+        ids, _ = own.encode([text.encode()])
+        assert "".join(own.decode_stream(ids[i : i + 1] for i in range(len(ids)))) == text
+
+
+@settings(max_examples=400, deadline=None)
+@given(text=st.text(max_size=60) | st.text(" \t\n\x85\xa0\u2003\u3000ab's.é", max_size=30))
 def test_any_text(text):
     own, library = _pair()
-    assert own.encode(text).tolist() == library.encode_ordinary(text)
+    assert own.encode([text.encode()])[0].tolist() == library.encode_ordinary(text)
 
 
 def _pair(made=[]):

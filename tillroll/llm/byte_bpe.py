@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import base64
 import codecs
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +29,10 @@ from tillroll.llm.word_cache import WordCache
 #: How these vocabularies cut text into pieces, each of which is encoded alone.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: States kept before the transducer starts anew, which bounds its memory.
-MAX_STATES = 400_000
+MAX_STATES = 250_000
+#: Texts encoded together, and ids that the decoder takes at a time.
+ROWS_AT_ONCE = 1500
+DECODED_AT_ONCE = 1 << 16
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -41,71 +44,106 @@ def read_ranks(path: str) -> dict[bytes, int]:
 class MergeTransducer:
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
+        self.none = len(ranks) + 1  # above all ranks
         self.entry = {rank: token for token, rank in ranks.items()}
-        self.branches: list[dict[int, int]] = [{}]
-        self.ends_at: list[int] = [-1]
+        # A tree of all entries: (node * 256 + byte) -> node, the entry that ends at each node, and whether longer ones go on.
+        self.branch: dict[int, int] = {}
+        self.ends_at, self.goes_on = [-1], [True]
         for token, rank in ranks.items():
             node = 0
             for byte in token:
-                if byte not in self.branches[node]:
-                    self.branches[node][byte] = len(self.branches)
-                    self.branches.append({})
+                self.goes_on[node] = True
+                step = node << 8 | byte
+                if step not in self.branch:
+                    self.branch[step] = len(self.ends_at)
                     self.ends_at.append(-1)
-                node = self.branches[node][byte]
+                    self.goes_on.append(False)
+                node = self.branch[step]
             self.ends_at[node] = rank
-        self.fitting: dict[tuple[int, int], bool] = {}
+        self.spines: dict[int, tuple[list[int], list[int], bool]] = {}
         self._start_anew()
 
     def _start_anew(self) -> None:
         start = (-1, ((0, ()),))
         self.numbers = {start: 0}
         self.states = [start]
-        self.moves: list[dict[int, tuple[int, tuple[int, ...]]]] = [{}]
-
-    def merge(self, piece: bytes) -> list[int]:
-        """Tokens of ``piece`` straight from the definition: merge the lowest-ranked pair until none is left."""
-        parts = [piece[i : i + 1] for i in range(len(piece))]
-        while len(parts) > 1:
-            rank, at = min((self.ranks.get(a + b, len(self.entry) + 1), i) for i, (a, b) in enumerate(zip(parts, parts[1:])))
-            if rank > len(self.entry):
-                break
-            parts[at : at + 2] = [parts[at] + parts[at + 1]]
-        return [self.ranks[p] for p in parts]
+        self.moves: dict[int, tuple[int, tuple[int, ...]]] = {}  # (state * 256 + byte) -> next state, tokens
+
+    def _spines(self, token: int) -> tuple[list[bytes], list[bytes], bool]:
+        """What ends and what starts ``token`` while it is merged from its bytes, from short to long.
+
+        Also whether the merges lead to the entry at all.
+        """
+        if token not in self.spines:
+            parts = [self.entry[token][i : i + 1] for i in range(len(self.entry[token]))]
+            ends, starts = [parts[-1]], [parts[0]]
+            while len(parts) > 1:
+                rank, at = min((self.ranks.get(a + b, self.none), i) for i, (a, b) in enumerate(zip(parts, parts[1:])))
+                if rank == self.none:
+                    break
+                parts[at : at + 2] = [parts[at] + parts[at + 1]]
+                if parts[-1] != ends[-1]:
+                    ends.append(parts[-1])
+                if parts[0] != starts[-1]:
+                    starts.append(parts[0])
+            self.spines[token] = ends, starts, len(parts) == 1
+        return self.spines[token]
 
     def fits(self, before: int, token: int) -> bool:
-        """Whether ``token`` can follow ``before`` (-1: nothing)."""
-        known = self.fitting.get((before, token))
-        if known is None:
-            pair = [token] if before < 0 else [before, token]
-            known = self.fitting[before, token] = self.merge(b"".join(self.entry[t] for t in pair)) == pair
-        return known
+        """Whether ``token`` can follow ``before`` (-1: nothing).
+
+        Merging both side by side joins them if, at some time, what ends the one
+        and what starts the other form an entry of a lower rank than the next
+        merge of either.  Of equal ranks the leftmost pair merges first.
+        """
+        _, starts, whole = self._spines(token)
+        if before < 0 or not whole:
+            return whole
+        ends = self._spines(before)[0]
+        left = right = 0
+        while True:
+            next_left = self.ranks[ends[left + 1]] if left + 1 < len(ends) else self.none
+            next_right = self.ranks[starts[right + 1]] if right + 1 < len(starts) else self.none
+            across = self.ranks.get(ends[left] + starts[right], self.none)
+            if across < next_left and across <= next_right and across < self.none:
+                return False
+            if next_left == next_right == self.none:
+                return True
+            if next_left <= next_right:
+                left += 1
+            else:
+                right += 1
 
     def _move(self, state: int, byte: int) -> tuple[int, tuple[int, ...]]:
         last, openings = self.states[state]
         alive, ending = [], None
         for node, tokens in openings:
-            child = self.branches[node].get(byte)
+            child = self.branch.get(node << 8 | byte)
             if child is None:
                 continue
-            if self.branches[child]:
+            if self.goes_on[child]:
                 alive.append((child, tokens))
-            token = self.ends_at[child]
-            if token >= 0 and ending is None and self.fits(tokens[-1] if tokens else last, token):
-                ending = (*tokens, token)
-        alive.append((0, ending))
-        agreed = 0
-        shortest = min(len(tokens) for _, tokens in alive)
-        while agreed < shortest and len({tokens[agreed] for _, tokens in alive}) == 1:
-            agreed += 1
+            if ending is None:
+                token = self.ends_at[child]
+                if token >= 0 and self.fits(tokens[-1] if tokens else last, token):
+                    ending = (*tokens, token)
+        agreed = len(ending)
+        for _, tokens in alive:
+            agreed = min(agreed, len(tokens))
+            while tokens[:agreed] != ending[:agreed]:
+                agreed -= 1
         emitted = ending[:agreed]
-        reached = (emitted[-1] if emitted else last, tuple((node, tokens[agreed:]) for node, tokens in alive))
+        if agreed:
+            last = emitted[-1]
+            alive = [(node, tokens[agreed:]) for node, tokens in alive]
+        alive.append((0, ending[agreed:]))
+        reached = (last, tuple(alive))
         number = self.numbers.get(reached)
         if number is None:
             number = self.numbers[reached] = len(self.states)
             self.states.append(reached)
-            self.moves.append({})
-        self.moves[state][byte] = number, emitted
-        return number, emitted
+        self.moves[state << 8 | byte] = move = number, emitted
+        return move
 
     def encode_piece(self, piece: bytes) -> list[int]:
         whole = self.ranks.get(piece)
@@ -113,10 +151,11 @@ class MergeTransducer:
             return [whole]
         if len(self.states) > MAX_STATES:
             self._start_anew()
-        state, out = 0, []
+        state, out, moves = 0, [], self.moves
         for byte in piece:
-            state, emitted = self.moves[state].get(byte) or self._move(state, byte)
-            out += emitted
+            state, emitted = moves.get(state << 8 | byte) or self._move(state, byte)
+            if emitted:
+                out += emitted
         return out + list(self.states[state][1][-1][1])
 
 
@@ -127,30 +166,31 @@ class ByteBpe:
         self.transducer = MergeTransducer(ranks)
         self.split = regex.compile(pattern)
         self.words = WordCache(self._encode_part)
+        entries = [self.transducer.entry.get(i, b"") for i in range(max(self.transducer.entry) + 1)]
+        self.letters = np.frombuffer(b"".join(entries), np.uint8)
+        self.sizes = np.array([len(e) for e in entries])
+        self.places = np.cumsum(self.sizes) - self.sizes
 
     def _encode_part(self, text: str) -> list[int]:
         return [token for piece in self.split.findall(text) for token in self.transducer.encode_piece(piece.encode())]
 
-    def encode(self, text: str) -> np.ndarray:
-        return self.words.ids(text)
+    def encode(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts in UTF-8, one after the other, and the offset of each text's ids."""
+        return self.words.ids(texts)
 
-    def decode_stream(self, ids: Iterable[int], step: int = 4096) -> Iterator[str]:
-        """Text of a stream of ids; a character split over tokens comes out once it is complete."""
-        decoder = codecs.getincrementaldecoder("utf-8")("replace")
-        entry, held = self.transducer.entry, []
-        for token in ids:
-            held.append(entry[token])
-            if len(held) == step:
-                yield decoder.decode(b"".join(held))
-                held = []
-        yield decoder.decode(b"".join(held), final=True)
-
-    def decode(self, ids: np.ndarray, step: int = 4096) -> str:
-        """``decode_stream`` for ids at hand."""
+    def decode(self, ids: np.ndarray) -> bytes:
+        """The bytes that the ids stand for."""
+        size = self.sizes[ids]
+        after = np.cumsum(size)
+        at = np.repeat(self.places[ids] - after + size, size) + np.arange(after[-1] if len(ids) else 0)
+        return self.letters[at].tobytes()
+
+    def decode_stream(self, ids: Iterable[np.ndarray]) -> Iterator[str]:
+        """Text of a stream of runs of ids; a character split over runs comes out once it is complete."""
         decoder = codecs.getincrementaldecoder("utf-8")("replace")
-        entry = self.transducer.entry.__getitem__
-        parts = (b"".join(map(entry, ids[i : i + step].tolist())) for i in range(0, len(ids), step))
-        return "".join(map(decoder.decode, parts)) + decoder.decode(b"", final=True)
+        for run in ids:
+            yield decoder.decode(self.decode(run))
+        yield decoder.decode(b"", final=True)
 
 
 _coders: dict[tuple[int, str], ByteBpe] = {}
@@ -179,13 +219,12 @@ def encode_and_decode(docs: DataFrame, ranks: dict[bytes, int], pattern: str = S
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = _coder(key, shared.value)
         for batch in batches:
-            for low in range(0, batch.num_rows, 500):
-                part = batch.slice(low, 500)
-                ids = [coder.encode(text or "") for text in part.column(1).to_pylist()]
-                offsets = np.zeros(len(ids) + 1, np.int32)
-                np.cumsum([len(i) for i in ids], out=offsets[1:])
-                lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(ids), pa.int32()))
-                decoded = pa.array([coder.decode(i) for i in ids], pa.string())
+            for low in range(0, batch.num_rows, ROWS_AT_ONCE):
+                part = batch.slice(low, ROWS_AT_ONCE)
+                ids, offsets = coder.encode([text or b"" for text in part.column(1).cast(pa.binary()).to_pylist()])
+                lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids, pa.int32()))
+                runs = ([ids[i : min(i + DECODED_AT_ONCE, b)] for i in range(a, b, DECODED_AT_ONCE)] for a, b in zip(offsets, offsets[1:]))
+                decoded = pa.array(["".join(coder.decode_stream(r)) for r in runs], pa.string())
                 yield pa.RecordBatch.from_arrays([part.column(0), lists, decoded], ["doc_id", "ids", "decoded"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, ids array<int>, decoded string")

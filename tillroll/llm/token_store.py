@@ -28,6 +28,7 @@ SHARD_TOKENS = 1 << 20
 #: Places between two entries of a rank directory.
 RANK_STEP = 512
 END_OF_TEXT = 0
+ROWS_AT_ONCE = 1500
 
 LEVEL = "struct<chunks: binary, more: binary, ranks: binary>"
 SHARD = f"part int, shard int, doc_ids array<long>, sizes array<long>, levels array<{LEVEL}>"
@@ -85,6 +86,9 @@ class DirectCodes:
         return values
 
 
+#: The characters that byte-level vocabularies write bytes as: printable ones as themselves, the rest from 256 on.
+_PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
+_WRITTEN = {b: b for b in _PRINTABLE} | {b: 256 + i for i, b in enumerate(sorted({*range(256)} - {*_PRINTABLE}))}
 _encoders: dict[int, WordCache] = {}
 
 
@@ -96,8 +100,15 @@ def library_encoder(vocabulary: str) -> WordCache:
 
         tokenizer = Tokenizer.from_str(vocabulary)
         tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        model = tokenizer.model
+
+        def encode(part: str) -> list[int]:
+            if part[0] == " " and part[1:].isalpha():  # one piece: the model alone does
+                return [t.id for t in model.tokenize(part.encode().decode("latin-1").translate(_WRITTEN))]
+            return tokenizer.encode(part, add_special_tokens=False).ids
+
         _encoders.clear()
-        _encoders[key] = WordCache(lambda text: tokenizer.encode(text, add_special_tokens=False).ids)
+        _encoders[key] = WordCache(encode)
     return _encoders[key]
 
 
@@ -122,14 +133,16 @@ def write_token_store(docs: DataFrame, vocabulary: str, path: str) -> None:
             return pa.RecordBatch.from_arrays(columns, ["part", "shard", "doc_ids", "sizes", "levels"])
 
         for batch in batches:
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = encoder.ids(text.as_py() or "")
-                doc_ids.append(doc_id)
-                rows.append(np.append(ids, np.int32(END_OF_TEXT)))
-                held += len(rows[-1])
-                if held >= SHARD_TOKENS:
-                    yield packed()
-                    doc_ids, rows, held, shard = [], [], 0, shard + 1
+            for low in range(0, batch.num_rows, ROWS_AT_ONCE):
+                some = batch.slice(low, ROWS_AT_ONCE)
+                ids, offsets = encoder.ids([text or b"" for text in some.column(1).cast(pa.binary()).to_pylist()])
+                for doc_id, a, b in zip(some.column(0).to_pylist(), offsets, offsets[1:]):
+                    doc_ids.append(doc_id)
+                    rows.append(np.append(ids[a:b], np.int32(END_OF_TEXT)))
+                    held += len(rows[-1])
+                    if held >= SHARD_TOKENS:
+                        yield packed()
+                        doc_ids, rows, held, shard = [], [], 0, shard + 1
         if rows:
             yield packed()
 

@@ -1,40 +1,38 @@
 """Token ids of whole texts from remembered words, for byte-level BPE vocabularies.
 
-The split pattern of these vocabularies never joins what stands before a space
-with that space, so a text can be cut before every space that follows another
-character and each part encoded alone.  Corpora repeat most of their words, and
-an encoder only sees each of them once while it is remembered.
+The split pattern of these vocabularies never joins the character before a space
+with that space, unless it is white space too.  So a text can be cut before every
+space that follows another character, and each part encoded alone.  Corpora repeat
+most of their words: parts are hashed and grouped by the million, and an encoder
+only sees each of them once while it is remembered.
 """
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Callable, Sequence
 
 import numpy as np
-import regex
 
-_CUT = regex.compile(r"(?<=\S)(?= )")
-#: Words remembered per Python worker before it starts anew, which bounds its memory.
-REMEMBERED_WORDS = 700_000
+from tillroll.llm.texthash import WindowHashes, blocks
 
+#: Parts remembered per Python worker before it starts anew, which bounds its memory.
+REMEMBERED_PARTS = 700_000
+BLOCK_BYTES = 4 << 20
 
-class _Remembered(dict):
-    """Word -> ids (little-endian 32-bit integers) of the word after a space."""
+_WHITE = np.zeros(256, dtype=bool)
+_WHITE[[9, 10, 11, 12, 13, 32]] = True
 
-    def __init__(self, encode: Callable[[str], Sequence[int]]):
-        self.encode = encode
 
-    def __missing__(self, word: str) -> bytes | None:
-        if len(self) >= REMEMBERED_WORDS:
-            self.clear()
-        if not word or word[-1].isspace():
-            return None  # the next space belongs to the same run of white space
-        if word[-1] in ".," and word[:-1].isalpha():
-            ids = self[word[:-1]] + np.array(self.encode(word[-1]), np.int32).tobytes()
-        else:
-            ids = np.array(self.encode(" " + word), np.int32).tobytes()
-        self[word] = ids
-        return ids
+def _after_wide_space(buf: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Whether the character before each place is white space of more than one byte."""
+    at = np.maximum(at, 3)
+    one, two, three = buf[at - 1], buf[at - 2], buf[at - 3]
+    found = (two == 0xC2) & ((one == 0x85) | (one == 0xA0))
+    found |= (three == 0xE1) & (two == 0x9A) & (one == 0x80)
+    found |= (three == 0xE2) & (two == 0x80) & ((one <= 0x8A) | (one == 0xA8) | (one == 0xA9) | (one == 0xAF))
+    found |= (three == 0xE2) & (two == 0x81) & (one == 0x9F)
+    return found | (three == 0xE3) & (two == 0x80) & (one == 0x80)
 
 
 class WordCache:
@@ -42,18 +40,47 @@ class WordCache:
 
     def __init__(self, encode: Callable[[str], Sequence[int]]):
         self.encode = encode
-        self.known = _Remembered(encode)
-
-    def ids(self, text: str) -> np.ndarray:
-        """All token ids of ``text`` as 32-bit integers."""
-        if not text:
-            return np.zeros(0, np.int32)
-        first, *rest = text.split(" ")
-        if first and not first[-1].isspace():
+        self.known: dict[bytes, bytes] = {}
+
+    def _ids(self, part: bytes) -> bytes:
+        ids = self.known.get(part)
+        if ids is None:
+            if part[-1] in b".," and part[1:-1].decode("utf-8", "replace").isalpha():  # letters, then one mark: two pieces
+                ids = self._ids(part[:-1]) + self._ids(part[-1:])
+            else:
+                ids = np.array(self.encode(part.decode()), np.int32).tobytes()
+            self.known[part] = ids
+        return ids
+
+    def ids(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """All token ids of the texts in UTF-8, one after the other, and the offset of each text's ids."""
+        found, sizes = [], []
+        for _, buf, offsets in blocks(texts, BLOCK_BYTES):
+            if len(self.known) > REMEMBERED_PARTS:
+                self.known.clear()
+            cut = buf == 32
+            cut[1:] &= ~_WHITE[buf[:-1]]
+            wide = np.flatnonzero(cut[1:] & (buf[:-1] > 127)) + 1
+            cut[wide[_after_wide_space(buf, wide)]] = False
+            cut[offsets[:-1][offsets[:-1] < len(buf)]] = True
+            start = np.flatnonzero(cut)
+            if not len(start):
+                sizes.append(np.zeros(len(offsets) - 1, np.int64))
+                continue
+            end = np.append(start[1:], len(buf))
+            _, sample, which = np.unique(WindowHashes(buf).between(start, end), return_index=True, return_inverse=True)
+            raw = buf.tobytes()
+            gc.disable()  # encoders keep millions of small tuples, none of them in a cycle
             try:
-                joined = b"".join(map(self.known.__getitem__, rest))
-                return np.concatenate([np.array(self.encode(first), np.int32), np.frombuffer(joined, np.int32)])
-            except TypeError:
-                pass  # it has runs of white space
-        parts = [np.array(self.encode(p), np.int32) for p in _CUT.split(text) if p]
-        return np.concatenate(parts)
+                ids = [self._ids(raw[a:b]) for a, b in zip(start[sample].tolist(), end[sample].tolist())]
+            finally:
+                gc.enable()
+            size = np.array([len(i) // 4 for i in ids])
+            place = np.cumsum(size) - size
+            count = size[which]
+            after = np.cumsum(count)
+            at = np.repeat(place[which] - after + count, count) + np.arange(after[-1])
+            found.append(np.frombuffer(b"".join(ids), np.int32)[at])
+            sizes.append(np.diff(np.append(0, after)[np.searchsorted(start, offsets)]))
+        total = np.concatenate([np.zeros(1, np.int64), *sizes])
+        return np.concatenate(found) if found else np.zeros(0, np.int32), np.cumsum(total)
