@@ -9,6 +9,7 @@ held-out examples are added.  Everything runs inside the JVM.
 
 from __future__ import annotations
 
+import random
 from functools import lru_cache
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -31,7 +32,7 @@ def _whole(run: str, rest: str) -> str:
 FORMATS = {
     "email": _whole(_MAIL, r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"),
     "ip": _whole("[0-9]", r"\.[0-9]++\.[0-9]++\.[0-9]++"),
-    "card": r"[0-9](?:[\x20-]?[0-9])++",
+    "card": r"[0-9]++(?:[\x20-][0-9]++)*+",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 #: Further candidates, of which most are harmless: the kind, and the pattern.
@@ -102,30 +103,30 @@ def _with_features(candidates: DataFrame) -> DataFrame:
     )
 
 
-def made_up_examples(spark: SparkSession, rows: int = EXAMPLES) -> DataFrame:
+def made_up_examples(rows: int = EXAMPLES) -> list[tuple[str, str, str, float, bool]]:
     """(kind, match, before, label, held_out): invented candidates in invented contexts."""
-    n = lambda salt, size: F.pmod(F.xxhash64("id", F.lit(salt)), F.lit(size))
-    pick = lambda salt, values: F.element_at(F.array(*[F.lit(v) for v in values]), (n(salt, len(values)) + 1).cast("int"))
-    hexed = F.sha2(F.concat(F.lit("made-up"), F.col("id").cast("string")), 256)
-    code = lambda salt, low, high: F.substring(hexed, F.lit(1), (n(salt, high - low) + low).cast("int"))
-    number = lambda salt, size: F.lpad(n(salt, 10**size).cast("string"), size, "0")
-    mixed = F.translate(code("m", 12, 40), "abcdef0", "RkXwqT7")
-    phone = pick("f", ["(%s) %s-%s", "%s-%s-%s", "%s %s %s", "%s.%s.%s"])
+    rng = random.Random(1)
+    digits = lambda n: "".join(rng.choice("0123456789") for _ in range(n))
+    code = lambda letters: "7" + "".join(rng.choice(letters) for _ in range(rng.randrange(11, 60)))
     cases = [
-        ("secret", code("a", 16, 64), pick("b", ['token = "', "token: ", "api_key=", "secret = '", "access key "]), 1.0),
-        ("secret", mixed, pick("c", ["password=", "pwd: ", 'password = "', "bearer "]), 1.0),
-        ("phone", F.format_string("%s", F.concat_ws("-", number("d", 3), number("e", 3), number("g", 4))), pick("h", ["call ", "phone: ", "tel. ", "mobile "]), 1.0),
-        ("phone", F.when(phone == "(%s) %s-%s", F.concat(F.lit("("), number("i", 3), F.lit(") "), number("j", 3), F.lit("-"), number("k", 4))).otherwise(F.concat_ws(" ", number("i", 3), number("j", 3), number("k", 4))), pick("l", ["phone ", "fax: ", "tel: ", "call us at "]), 1.0),
-        ("secret", F.concat(pick("o", ["chapter", "appendix", "building", "generation", "version-"]), n("p", 2000).cast("string")), pick("q", ["see ", "in ", "of the ", ", "]), 0.0),
-        ("secret", number("r", 12), pick("s", ["order ", "no. ", "article ", "the "]), 0.0),
-        ("secret", F.concat_ws("-", F.lit("20") , number("t", 2), number("u", 2), number("v", 4)), pick("w", ["on ", "since ", "id "]), 0.0),
-        ("phone", F.concat_ws(" ", number("x", 4), number("y", 4)), pick("z", ["from ", "between ", "the years ", "about "]), 0.0),
-        ("phone", F.concat_ws(".", number("A", 3), number("B", 3), number("C", 3)), pick("D", ["costs ", "population ", "= ", "total: "]), 0.0),
-        ("phone", F.concat_ws("-", F.lit("2019"), number("E", 2), number("F", 2)), pick("G", ["on ", "dated ", "until ", ": "]), 0.0),
+        ("secret", lambda: code("0123456789abcdef"), ['token = "', "token: ", "api_key=", "secret = '", "access key "], 1.0),
+        ("secret", lambda: code("0123456789abcdefRkXwqT_"), ["password=", "pwd: ", 'password = "', "bearer "], 1.0),
+        ("phone", lambda: f"{digits(3)}-{digits(3)}-{digits(4)}", ["call ", "phone: ", "tel. ", "mobile "], 1.0),
+        ("phone", lambda: f"({digits(3)}) {digits(3)}-{digits(4)}", ["phone ", "fax: ", "tel: ", "call "], 1.0),
+        ("secret", lambda: rng.choice(["appendix", "building", "generation", "version-"]) + digits(3), ["see ", "in ", "of the ", ", "], 0.0),
+        ("secret", lambda: digits(rng.randrange(10, 20)), ["order ", "no. ", "article ", "the "], 0.0),
+        ("secret", lambda: f"20{digits(2)}-{digits(2)}-{digits(4)}", ["on ", "since ", "id "], 0.0),
+        ("phone", lambda: f"{digits(4)} {digits(4)}", ["from ", "between ", "the years ", "about "], 0.0),
+        ("phone", lambda: f"{digits(3)}.{digits(3)}.{digits(3)}", ["costs ", "population ", "= ", "total: "], 0.0),
+        ("phone", lambda: f"20{digits(2)}-{digits(2)}-{digits(2)}", ["on ", "dated ", "until ", ": "], 0.0),
+        ("phone", lambda: digits(rng.randrange(8, 20)), ["the ", "and ", ". ", "item "], 0.0),
+        ("phone", lambda: ".".join(digits(rng.randrange(1, 4)) for _ in range(4)), ["at ", "to ", "the ", "from "], 0.0),
     ]
-    row = F.array(*[F.struct(F.lit(k).alias("kind"), m.alias("match"), b.alias("before"), F.lit(y).alias("label")) for k, m, b, y in cases])
-    ids = spark.range(0, rows, 1, 2)
-    return ids.select(F.element_at(row, (F.col("id") % len(cases) + 1).cast("int")).alias("row"), (n("H", 4) == 0).alias("held_out")).select("row.*", "held_out")
+    out = []
+    for _ in range(rows):
+        kind, match, before, label = rng.choice(cases)
+        out.append((kind, match(), rng.choice(["", "and ", "Its "]) + rng.choice(before), label, rng.random() < 0.25))
+    return out
 
 
 def _scored(model: PipelineModel, candidates: DataFrame) -> DataFrame:
@@ -135,8 +136,8 @@ def _scored(model: PipelineModel, candidates: DataFrame) -> DataFrame:
 @lru_cache(maxsize=1)
 def span_model(spark: SparkSession) -> tuple[PipelineModel, float]:
     """Trees over the made-up examples, and the lowest score with the wanted precision on held-out ones."""
-    examples = made_up_examples(spark)
-    trees = GBTClassifier(labelCol="label", maxIter=8, maxDepth=4, stepSize=0.3, seed=1)
+    examples = spark.createDataFrame(made_up_examples(), "kind string, match string, before string, label double, held_out boolean").coalesce(1)
+    trees = GBTClassifier(labelCol="label", maxIter=5, maxDepth=3, stepSize=0.3, seed=1)
     model = Pipeline(stages=[VectorAssembler(inputCols=FEATURES, outputCol="features"), trees]).fit(_with_features(examples.where("not held_out")))
     above = Window.orderBy(F.desc("score")).rangeBetween(Window.unboundedPreceding, Window.currentRow)
     held = _scored(model, examples.where("held_out")).select("score", F.avg("label").over(above).alias("precision"))
