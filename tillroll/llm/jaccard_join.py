@@ -29,11 +29,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.components import connected_components, stored
+from tillroll.llm.components import connected_components, discard, stored
 from tillroll.llm.texthash import blocks, shingle_hashes, word_hashes
 
 #: log2 of the number of counters for shingle frequencies.
 COUNTER_BITS = 19
+#: Bits that hold the parity of the number of shingles falling on each.
+PARITY_BITS = 1024
 
 _SIMILAR_SIZES = "5 * least(n, other_n) >= 4 * greatest(n, other_n)"
 #: Even if all that follows the shared shingle in both orders were shared, the overlap must suffice.
@@ -74,7 +76,7 @@ def commonness(docs: DataFrame) -> np.ndarray:
 
 
 def shingle_profiles(docs: DataFrame, levels: np.ndarray) -> DataFrame:
-    """(doc_id, n, same_set, same_prefix, prefix) of every text.
+    """(doc_id, n, same_set, same_prefix, prefix, parity) of every text.
 
     ``prefix`` lists the shingles, rare ones first, that a similar text must share
     at least one of; it is empty where only an equal set can be similar.
@@ -84,10 +86,12 @@ def shingle_profiles(docs: DataFrame, levels: np.ndarray) -> DataFrame:
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         level_of = shared.value.astype(np.int64) << 58
         for batch in batches:
-            sizes, sets, groups, prefixes = [], [], [], []
+            sizes, sets, groups, prefixes, parities = [], [], [], [], []
             for _, hashes in _text_shingles(batch.column(1)):
                 n = len(hashes)
                 sizes.append(n)
+                odd = np.bincount((hashes & np.uint64(PARITY_BITS - 1)).astype(np.int64), minlength=PARITY_BITS) & 1
+                parities.append(np.packbits(odd.astype(bool)).view(np.int64).tolist())
                 sets.append(blake2b(hashes.tobytes(), digest_size=16).digest())
                 if n < 5:  # one shingle of difference is too much
                     prefixes.append(np.zeros(0, dtype=np.int64))
@@ -107,12 +111,13 @@ def shingle_profiles(docs: DataFrame, levels: np.ndarray) -> DataFrame:
                     pa.array(sets, pa.binary()),
                     pa.array(groups, pa.binary()),
                     pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(prefixes) if prefixes else [], pa.int64())),
+                    pa.array(parities, pa.list_(pa.int64())),
                 ],
-                ["doc_id", "n", "same_set", "same_prefix", "prefix"],
+                ["doc_id", "n", "same_set", "same_prefix", "prefix", "parity"],
             )
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        profile, "doc_id long, n long, same_set binary, same_prefix binary, prefix array<long>"
+        profile, "doc_id long, n long, same_set binary, same_prefix binary, prefix array<long>, parity array<long>"
     )
 
 
@@ -130,16 +135,25 @@ def shingle_sets(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(collect, "doc_id long, shingles array<long>")
 
 
-def similar_pairs(pairs: DataFrame, docs: DataFrame) -> DataFrame:
-    """Those of ``pairs`` (a, b) whose shingle sets overlap in at least 80% of their union."""
-    pairs = stored(pairs, "pairs")
+def similar_pairs(pairs: DataFrame, profiles: DataFrame, docs: DataFrame) -> DataFrame:
+    """Those of ``pairs`` (a, b) whose shingle sets overlap in at least 80% of their union.
+
+    At least as many shingles are in only one of two sets as their parity bits
+    differ in.  That rules out most pairs before any whole set is fetched.
+    """
+    side = lambda name: profiles.select(F.col("doc_id").alias(name), F.col("n").alias(f"n_{name}"), F.col("parity").alias(f"parity_{name}"))
+    differing = F.aggregate(F.zip_with("parity_a", "parity_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, bits: total + bits)
+    possible = pairs.join(side("a"), "a").join(side("b"), "b").where(9 * differing <= F.col("n_a") + F.col("n_b"))
+    pairs = stored(possible.select("a", "b"), "pairs")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     sets = stored(shingle_sets(docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi")), "shingle_sets")
     both = pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("left")), "a").join(
         sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("right")), "b"
     )
     overlap = F.size(F.array_intersect("left", "right"))
-    return both.where(100 * overlap >= 80 * (F.size("left") + F.size("right") - overlap)).select("a", "b")
+    links = stored(both.where(100 * overlap >= 80 * (F.size("left") + F.size("right") - overlap)).select("a", "b"), "similar")
+    discard(sets)
+    return links
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
@@ -173,10 +187,11 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
         .select(F.col("group_id").alias("a"), F.col("other_id").alias("b"))
     )
     within = members.where("class_id <> group_id").select(F.col("class_id").alias("a"), F.col("group_id").alias("b"))
-    links = stored(similar_pairs(to_first.unionByName(within).distinct(), docs), "similar")
+    links = similar_pairs(to_first.unionByName(within).distinct(), profiles, docs)
     found = connected_components(links)
 
-    apart = similar_pairs(_pairs_apart(postings.drop("first"), members, found), docs)
+    apart = similar_pairs(_pairs_apart(postings.drop("first"), members, found), profiles, docs)
+    discard(postings)
     components = connected_components(links.unionByName(apart))
     label = classes.join(components, F.col("class_id") == F.col("node"), "left").select(
         "same_set", F.coalesce("component", "class_id").alias("component_id")
