@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.llm.bind import bind
 from tillroll.llm.components import stored
 
 MIN_SITES = 10
@@ -66,7 +67,7 @@ def drop_shared_lines(docs: DataFrame, site: str = "source", min_sites: int = MI
     content = F.split("text", "\n")
     joined = texts.join(removed, "doc_id", "left").withColumn("content", content)
     stay = F.array_except(F.sequence(F.lit(0), F.size("content") - 1), "numbers")
-    text = F.when(F.col("numbers").isNull(), F.col("text")).otherwise(F.array_join(F.transform(stay, lambda i: F.get("content", i)), "\n"))
+    text = F.when(F.col("numbers").isNull(), F.col("text")).otherwise(F.array_join(bind("content", lambda content: F.transform(stay, lambda i: F.get(content, i))), "\n"))
     count = lambda column: F.coalesce(F.when(F.col(column).isNotNull(), F.size(column)), F.lit(0)).cast("long")
     return joined.select("doc_id", count("content").alias("n_lines"), count("numbers").alias("n_removed"), text.alias("text"))
 

@@ -19,6 +19,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillroll.llm.bind import bind
+
 KINDS = ("email", "ip", "card", "phone", "secret")
 _MAIL = r"[A-Za-z0-9._%+-]"
 
@@ -76,7 +78,10 @@ def _matches(texts: DataFrame, kind: str, pattern: str, possible: str) -> DataFr
     found = texts.where(F.col("text").rlike(possible)).select(
         "doc_id", F.regexp_extract_all("text", F.lit(pattern), F.lit(0)).alias("found"), F.split("text", pattern, -1).alias("gaps")
     )
-    parts = F.transform("found", lambda match, i: F.struct(match.alias("match"), F.length(F.get("gaps", i)).alias("gap"), F.right(F.get("gaps", i), F.lit(CONTEXT_CHARS)).alias("before")))
+    part = lambda gaps: F.transform(
+        "found", lambda match, i: F.struct(match.alias("match"), F.length(F.get(gaps, i)).alias("gap"), F.right(F.get(gaps, i), F.lit(CONTEXT_CHARS)).alias("before"))
+    )
+    parts = bind("gaps", part)
     each = found.where(F.size("found") > 0).select("doc_id", F.posexplode(parts).alias("number", "part")).select("doc_id", "number", "part.*")
     end = F.sum(F.col("gap") + F.length("match")).over(Window.partitionBy("doc_id").orderBy("number"))
     return each.select("doc_id", F.lit(kind).alias("kind"), "match", "before", (end - F.length("match")).alias("start"), end.alias("end"))

@@ -8,6 +8,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.llm.bind import bind
+
 #: Words are runs of characters other than space and the control characters 9-13.
 _WORD = r"[^\x20\x09-\x0D]"
 _BREAK = r"[\x20\x09-\x0D]+"
@@ -37,8 +39,9 @@ def _measures(docs: DataFrame) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     filled = F.filter(F.split(text, "\n"), lambda line: line.rlike(_WORD))
     split = docs.select("*", F.array_remove(F.split(text, _BREAK), "").alias("_words"), filled.alias("_filled"))
-    run = lambda i: F.xxhash64(*[F.get("_words", i + k) for k in range(REPEAT_WORDS)])
-    runs = F.when(F.size("_words") > REPEAT_WORDS, F.transform(F.sequence(F.lit(0), F.size("_words") - REPEAT_WORDS), run))
+    places = F.sequence(F.lit(0), F.size("_words") - REPEAT_WORDS)
+    hashed = lambda words: F.transform(places, lambda i: F.xxhash64(*[F.get(words, i + k) for k in range(REPEAT_WORDS)]))
+    runs = F.when(F.size("_words") > REPEAT_WORDS, bind("_words", hashed))
     counted = split.select(
         "*",
         F.size("_words").cast("long").alias("n_words"),
@@ -50,13 +53,17 @@ def _measures(docs: DataFrame) -> DataFrame:
     # Sorted with their places, equal runs become neighbours.  Texts without any skip all of this.
     repeats = F.size("_runs") > F.size(F.array_distinct("_runs"))
     in_order = F.array_sort(F.transform("_runs", lambda run, i: F.struct(run.alias("run"), i.alias("place"))))
-    ordered = counted.select("*", F.when(repeats, in_order).alias("_sorted")).drop("_runs")
-    twin = lambda item, i: (item["run"] == F.get("_sorted", i - 1)["run"]) | (item["run"] == F.get("_sorted", i + 1)["run"])
-    places = F.array_sort(F.transform(F.filter("_sorted", lambda item, i: F.coalesce(twin(item, i), F.lit(False))), lambda item: item["place"]))
-    placed = ordered.select("*", places.alias("_places")).drop("_sorted")
-    covered = F.transform("_places", lambda place, i: F.least(F.lit(REPEAT_WORDS), F.coalesce(F.get("_places", i + 1) - place, F.lit(REPEAT_WORDS))))
-    total = F.aggregate(covered, F.lit(0).cast("long"), lambda sum_, n: sum_ + n)
-    return placed.select("*", F.coalesce(total, F.lit(0).cast("long")).alias("n_repeat_words")).drop("_places")
+
+    def repeated_places(runs: Column) -> Column:
+        twin = lambda item, i: (item["run"] == F.get(runs, i - 1)["run"]) | (item["run"] == F.get(runs, i + 1)["run"])
+        return F.array_sort(F.transform(F.filter(runs, lambda item, i: F.coalesce(twin(item, i), F.lit(False))), lambda item: item["place"]))
+
+    def covered(places: Column) -> Column:
+        width = F.transform(places, lambda place, i: F.least(F.lit(REPEAT_WORDS), F.coalesce(F.get(places, i + 1) - place, F.lit(REPEAT_WORDS))))
+        return F.aggregate(width, F.lit(0).cast("long"), lambda total, n: total + n)
+
+    total = F.when(repeats, bind(bind(in_order, repeated_places), covered))
+    return counted.select("*", F.coalesce(total, F.lit(0).cast("long")).alias("n_repeat_words")).drop("_runs")
 
 
 def judge_texts(docs: DataFrame) -> DataFrame:
