@@ -92,11 +92,11 @@ def kmeans_clusters(
     spark = points.sparkSession
     assembled = VectorAssembler(inputCols=list(features), outputCol="features").transform(points)
     staged = assembled.select("customer_id", "features").checkpoint(eager=True)
-    n = partitions or max(1, min(spark.sparkContext.defaultParallelism, -(-staged.count() // POINTS_PER_PARTITION)))
+    n = partitions or max(1, -(-staged.count() // POINTS_PER_PARTITION))
     data = _stable_layout(staged, n).checkpoint(eager=True)
 
     def fit(seed: int):
-        model = KMeans(k=k, seed=seed, maxIter=1000, tol=0.0, initSteps=2).fit(data)
+        model = KMeans(k=k, seed=seed, maxIter=1000, tol=1e-12, initSteps=2).fit(data)
         return model.summary.trainingCost, seed, model
 
     with ThreadPoolExecutor(max_workers=min(len(seeds), PARALLEL_STARTS)) as pool:

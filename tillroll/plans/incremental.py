@@ -34,13 +34,14 @@ def upsert_lines(stored: DataFrame | None, incoming: DataFrame) -> DataFrame:
     return untouched.unionByName(current_lines(touched).select(*ORDER_LINE_COLUMNS))
 
 
-def batch_order(lines: DataFrame, batch_col: str = "source_file") -> list[str]:
-    """Batch names ordered by their earliest ``received_at``, ties by name.
+def batch_versions(lines: DataFrame, batch_col: str = "source_file") -> DataFrame:
+    """(batch_col, first_received, batch) per export file.
 
-    Collects one row per export file (file names, not lines) to the driver.
+    ``batch`` names the file together with its row count and latest
+    ``received_at``, so a file that gains rows becomes a new batch.
     """
-    firsts = lines.groupBy(batch_col).agg(F.min("received_at").alias("first_received"))
-    return [r[batch_col] for r in firsts.orderBy("first_received", batch_col).collect()]
+    version = F.concat_ws("|", F.col(batch_col), F.count(F.lit(1)), F.unix_micros(F.max("received_at")))
+    return lines.groupBy(batch_col).agg(F.min("received_at").alias("first_received"), version.alias("batch"))
 
 
 def apply_batches(
@@ -57,17 +58,22 @@ def apply_batches(
     one commit with the same result as one commit each; ``files_per_commit``
     bounds how many go into one commit (``None``: all pending batches at once).
     Batches recorded in the ledger are skipped, so a restart after a stop
-    repeats at most the commit that was in flight, which is harmless.
+    repeats at most the commit that was in flight, which is harmless.  A file
+    that has changed since it was applied is applied again as a whole.
     """
     table = VersionedTable(spark, store, schemas.ORDER_LINES)
     applied = table.applied()
-    pending = lines if applied is None else lines.join(applied.withColumnRenamed("batch", batch_col), batch_col, "left_anti")
-    order = batch_order(pending, batch_col)
+    versions = batch_versions(lines, batch_col)
+    if applied is not None:
+        versions = versions.join(applied, "batch", "left_anti")
+    # One row per export file reaches the driver: names, not lines.
+    order = versions.orderBy("first_received", batch_col).select(batch_col, "batch").collect()
     step = files_per_commit or max(len(order), 1)
     for start in range(0, len(order), step):
         chunk = order[start : start + step]
-        incoming = pending if len(chunk) == len(order) else pending.where(F.col(batch_col).isin(chunk))
-        table.commit(upsert_lines(table.current(), incoming), chunk, sort_within=("order_id",))
+        files = spark.createDataFrame([(r[0],) for r in chunk], f"{batch_col} string")
+        incoming = lines.join(files, lines[batch_col].eqNullSafe(files[batch_col]), "left_semi")
+        table.commit(upsert_lines(table.current(), incoming), [r["batch"] for r in chunk], sort_within=("order_id",))
     result = table.current()
     if result is None:
         return spark.createDataFrame([], schemas.ORDER_LINES)

@@ -39,6 +39,23 @@ def output_dir(spark: SparkSession, job: str, root: str) -> str:
     return work_dir(spark, f"{job}/{tag}")
 
 
+def input_version(spark: SparkSession, root: str) -> str:
+    """Changes whenever a file of the sales tables below ``root`` does (its path, length or modification time)."""
+    jvm, found = spark.sparkContext._jvm, []
+    for table in ("order_lines", "customer_master", "product_catalog"):
+        path = jvm.org.apache.hadoop.fs.Path(f"{root}/{table}.parquet")
+        files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(path, True)
+        while files.hasNext():
+            file = files.next()
+            found.append(f"{file.getPath()}|{file.getLen()}|{file.getModificationTime()}")
+    return hashlib.sha1("\n".join(sorted(found)).encode()).hexdigest()[:12]
+
+
+def model_dir(spark: SparkSession, job: str, root: str) -> str:
+    """Default output folder of a job whose result other reports reuse while its input stays the same."""
+    return f"{output_dir(spark, job, root)}/{input_version(spark, root)}"
+
+
 def _counts(spark: SparkSession, tables: dict[str, str], name_col: str, reader) -> DataFrame:
     parts = [reader(path).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias(name_col), "row_count") for name, path in tables.items()]
     return reduce(DataFrame.unionByName, parts)
@@ -61,7 +78,7 @@ def load_sales_star(spark: SparkSession, root: str, out: str | None = None) -> D
 
     Returns ``(table_name, row_count)`` read from the written tables.
     """
-    out = out or output_dir(spark, "star", root)
+    out = out or model_dir(spark, "star", root)
     current = stage_current_lines(spark, root)
     write_star(star.build_star(current), out)
     return star_counts(spark, out)
@@ -78,7 +95,7 @@ def register_star_views(spark: SparkSession, root: str, out: str | None = None)
     Registering again replaces the earlier views.  Returns the ``COUNT(*)``
     each name gives through SQL.
     """
-    out = out or output_dir(spark, "star", root)
+    out = out or model_dir(spark, "star", root)
     load_sales_star(spark, root, out)
     stored = read_star(spark, out)
     for name in STAR_TABLES:
@@ -144,7 +161,7 @@ def forecast_monthly_revenue(spark: SparkSession, root: str, out: str | None = N
     Fails, naming the series, when a month between the first and last sale
     has no lines or there are fewer than 24 months.  Returns the stored rows.
     """
-    out = out or output_dir(spark, "forecast", root)
+    out = out or model_dir(spark, "forecast", root)
     lines = normalized_lines(current_lines(read_order_lines(spark, root)))
     result = revenue_forecast(lines, (), horizon, dense=False)
     write_csv(result.select("month", "revenue", "type"), f"{out}/forecast", order_by=("month",))
@@ -158,7 +175,7 @@ def segment_customers_rfm(spark: SparkSession, root: str, out: str | None = None
     frequency and spend to 1 place) next to the segments.  Returns the stored
     segments.
     """
-    out = out or output_dir(spark, "segments", root)
+    out = out or model_dir(spark, "segments", root)
     lines = normalized_lines(current_lines(read_order_lines(spark, root)))
     segments = segmentation.segment_customers(metrics.rfm_metrics(lines))
     write_csv(segments, f"{out}/segments", order_by=("customer_id",))
@@ -210,8 +227,8 @@ def run_all_outputs(spark: SparkSession, root: str, out: str | None = None) -> D
 
 
 # --- reports over the stored model outputs -----------------------------------------
-# Like a dashboard, these read the stored forecast and segments and build them
-# only when they are missing; rerun the jobs to refresh them.
+# Like a dashboard, these read the stored forecast and segments, and build them
+# when there are none for the present input files.
 
 
 def _stored(spark: SparkSession, path: str) -> bool:
@@ -222,16 +239,16 @@ def _stored(spark: SparkSession, path: str) -> bool:
 
 
 def _stored_segments(spark: SparkSession, root: str) -> DataFrame:
-    """The stored segments of ``root``; the segmentation job runs first only if they are missing."""
-    out = output_dir(spark, "segments", root)
+    """The stored segments of ``root``; the segmentation job runs first if there are none for the present input."""
+    out = model_dir(spark, "segments", root)
     if _stored(spark, f"{out}/segments"):
         return read_result_csv(spark, f"{out}/segments", "segments")
     return segment_customers_rfm(spark, root, out)
 
 
 def _stored_forecast(spark: SparkSession, root: str) -> DataFrame:
-    """The stored forecast of ``root``; the forecast job runs first only if it is missing."""
-    out = output_dir(spark, "forecast", root)
+    """The stored forecast of ``root``; the forecast job runs first if there is none for the present input."""
+    out = model_dir(spark, "forecast", root)
     if _stored(spark, f"{out}/forecast"):
         return read_result_csv(spark, f"{out}/forecast", "forecast")
     return forecast_monthly_revenue(spark, root, out)
@@ -264,7 +281,7 @@ def segment_share(spark: SparkSession, root: str) -> DataFrame:
 
 def segment_sizes_by_region(spark: SparkSession, root: str) -> DataFrame:
     """Customers per (region, segment), joining stored segments to the stored customers table."""
-    out = output_dir(spark, "star", root)
+    out = model_dir(spark, "star", root)
     if not _stored(spark, f"{out}/customers"):
         load_sales_star(spark, root, out)
     return segmentation.segment_sizes_by_region(_stored_segments(spark, root), read_star(spark, out).customers)
