@@ -6,8 +6,8 @@ sixteen blocks; two fingerprints within 31 bits of each other must agree in some
 block but for one bit, so looking up every block and its one-bit neighbours finds
 all of them.  An exact comparison of the weighted shingles then decides.
 
-A window that shares no shingle with any item has no similarity to it, so windows
-are only made in documents that share one, and only of the sizes of those items.
+A window that shares no shingle with an item has no similarity to it, so windows
+are only made around shared shingles, and only of the sizes of the items holding them.
 """
 
 from __future__ import annotations
@@ -50,14 +50,13 @@ class BenchmarkIndex:
                         found[shingle].append(len(self.ids))
                     self.ids.append(items[first + i][0])
                     self.sets.append(shingles)
-        self.holders = dict(found)
-        self.known = np.array(sorted(found), U64)
         self.filter = np.zeros(1 << _FILTER_BITS, bool)
-        self.filter[(self.known >> U64(64 - _FILTER_BITS)).astype(np.int64)] = True
+        self.filter[(np.array(list(found), U64) >> U64(64 - _FILTER_BITS)).astype(np.int64)] = True
         # Rare shingles weigh more, in sixteenths so that sums are exact.
         self.rarest = round(16 * (1 + np.log(max(1, len(self.ids)))))
         self.weight = {s: round(16 * (1 + np.log(len(self.ids) / len(h)))) for s, h in found.items()}
         self.sizes = [len(s) for s in self.sets]
+        self.sizes_of = {s: {self.sizes[item] for item in h} for s, h in found.items()}
         self.prints = np.concatenate([self._windows(s, len(s)) for s in self.sets]) if self.sets else np.zeros((0, BLOCKS), np.uint8)
         self.near: list[dict[int, list[int]]] = [defaultdict(list) for _ in range(BLOCKS)]
         for item, fingerprint in enumerate(self.prints):
@@ -79,30 +78,39 @@ class BenchmarkIndex:
         weigh = lambda shingles: sum(self.weight.get(s, self.rarest) for s in shingles)
         return weigh(ours & theirs) / weigh(ours | theirs)
 
+    def _hits(self, shingles: np.ndarray) -> dict[int, list[int]]:
+        """Places of the shingles that items hold, by the size of the item."""
+        places = np.flatnonzero(self.filter[(shingles >> U64(64 - _FILTER_BITS)).astype(np.int64)])
+        found = defaultdict(list)
+        for place, shingle in zip(places.tolist(), shingles[places].tolist()):
+            for size in self.sizes_of.get(shingle, ()):
+                found[size].append(place)
+        return found
+
+    def _compare(self, stretch: np.ndarray, low: int, size: int, wanted: int, best: dict[int, tuple[float, int]]) -> None:
+        """Note in ``best`` the windows of a stretch that are similar to items of the size ``wanted``."""
+        for start, fingerprint in enumerate(self._windows(stretch, size)):
+            for item in {i for block, v in enumerate(fingerprint.tolist()) for i in self.near[block].get(v, ())}:
+                if self.sizes[item] == wanted and _POPCOUNT[fingerprint ^ self.prints[item]].sum() <= RADIUS:
+                    score = self._similarity(item, stretch[start : start + size])
+                    if score >= SIMILARITY and score > best.get(item, (0, 0))[0]:
+                        best[item] = score, low + start
+
     def find(self, shingles: np.ndarray) -> Iterator[tuple[int, int, float]]:
         """(item, first word, similarity) of the best window for each item in a text."""
-        hits = shingles[self.filter[(shingles >> U64(64 - _FILTER_BITS)).astype(np.int64)]]
-        hits = hits[np.isin(hits, self.known)] if len(hits) else hits
-        if not len(hits):
-            return
         best: dict[int, tuple[float, int]] = {}
-        for wanted in sorted({self.sizes[item] for s in set(hits.tolist()) for item in self.holders[s]}):
+        for wanted, hits in self._hits(shingles).items():
             size = min(wanted, len(shingles))
-            # Long texts are read in overlapping stretches, so memory stays small.
-            for low in range(0, len(shingles) - size + 1, 1 << 14):
-                stretch = shingles[low : low + (1 << 14) + size - 1]
-                prints = self._windows(stretch, size)
-                values, which = np.unique(prints, axis=0, return_inverse=True)
-                close = defaultdict(list)
-                for number, value in enumerate(values):
-                    for item in {i for block, v in enumerate(value.tolist()) for i in self.near[block].get(v, ())}:
-                        if self.sizes[item] == wanted and _POPCOUNT[value ^ self.prints[item]].sum() <= RADIUS:
-                            close[number].append(item)
-                for start in np.flatnonzero(np.isin(which.ravel(), list(close))) if close else ():
-                    for item in close[which.ravel()[start]]:
-                        score = self._similarity(item, stretch[start : start + size])
-                        if score >= SIMILARITY and score > best.get(item, (0, 0))[0]:
-                            best[item] = score, low + int(start)
+            # Only windows around a shared shingle can be similar.
+            edges = np.zeros(len(shingles) + 1, np.int64)
+            np.add.at(edges, np.maximum(0, np.array(hits) - size + 1), 1)
+            np.add.at(edges, np.array(hits) + 1, -1)
+            starts = np.flatnonzero(np.cumsum(edges)[: len(shingles) - size + 1] > 0)
+            for run in np.split(starts, np.flatnonzero(np.diff(starts) > 1) + 1):
+                # Long runs are read in overlapping stretches, so memory stays small.
+                for low in range(int(run[0]), int(run[-1]) + 1, 1 << 14):
+                    high = min(int(run[-1]) + 1, low + (1 << 14))
+                    self._compare(shingles[low : high + size - 1], low, size, wanted, best)
         for item, (score, start) in sorted(best.items()):
             yield item, start, score
 
