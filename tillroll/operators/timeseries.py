@@ -8,9 +8,8 @@ category at once; null key values form a series of their own.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions import month_start, ratio_or_null, round_ratio_half_away
@@ -26,29 +25,18 @@ def monthly_revenue(lines: DataFrame, keys: Sequence[str] = (), with_units: bool
     return lines.groupBy(*keys, month_start("order_date").alias("month")).agg(*aggs)
 
 
-def _null_safe_on(cols: Sequence[str]) -> Column:
-    conds = [F.col(f"g.{c}").eqNullSafe(F.col(f"m.{c}")) for c in cols]
-    return reduce(lambda a, b: a & b, conds)
-
-
 def densify_months(monthly: DataFrame, keys: Sequence[str] = (), values: Sequence[str] = ("revenue",)) -> DataFrame:
     """Fill the months between each series' first and last month with zeros.
 
-    The month grid is built per series with ``sequence(first, last, 1 month)``
-    and left-joined to the monthly rows on the keys (null-safe) and month.
+    Every row is repeated up to the month before the series' next one, with its
+    values on the first repeat only, so the monthly rows are read once.
     """
-    keys = list(keys)
-    spans = monthly.groupBy(*keys).agg(F.min("month").alias("first"), F.max("month").alias("last"))
-    grid = spans.select(
-        *keys, F.explode(F.sequence("first", "last", F.expr("INTERVAL 1 MONTH"))).alias("month")
-    ).alias("g")
-    joined = grid.join(monthly.alias("m"), _null_safe_on([*keys, "month"]), "left")
-    zero = {"revenue": F.lit(0).cast(MONEY), "units_sold": F.lit(0).cast("bigint")}
-    return joined.select(
-        *[F.col(f"g.{k}").alias(k) for k in keys],
-        F.col("g.month").alias("month"),
-        *[F.coalesce(F.col(f"m.{v}"), zero.get(v, F.lit(0))).alias(v) for v in values],
-    )
+    following = F.lead("month").over(Window.partitionBy(*keys).orderBy("month"))
+    until = F.coalesce(F.add_months(following, -1), F.col("month"))
+    months = monthly.withColumn("_months", F.sequence("month", until, F.expr("INTERVAL 1 MONTH"))).withColumnRenamed("month", "_own")
+    each = months.select("*", F.explode("_months").alias("month"))
+    own = F.col("month") == F.col("_own")
+    return each.select(*keys, "month", *[F.when(own, F.col(v)).otherwise(F.lit(0).cast(monthly.schema[v].dataType)).alias(v) for v in values])
 
 
 def monthly_revenue_dense(lines: DataFrame, keys: Sequence[str] = (), with_units: bool = False) -> DataFrame:
@@ -100,18 +88,19 @@ def series_readiness(
     lines, months with lines, missing months in between, and whether it is
     usable for a seasonal forecast (no gaps and at least ``min_months``).
     """
-    parts = []
+    series = []
     for scope, keys in scopes.items():
         if len(keys) > 1:
             raise ValueError("a readiness scope takes at most one key column")
         key = F.col(keys[0]).cast("string") if keys else F.lit(None).cast("string")
-        monthly = monthly_revenue(lines, keys)
-        parts.append(
-            monthly.groupBy(*keys)
-            .agg(F.min("month").alias("first_month"), F.max("month").alias("last_month"), F.count(F.lit(1)).alias("months"))
-            .select(F.lit(scope).alias("scope"), key.alias("series_key"), "first_month", "last_month", "months")
-        )
-    stacked = reduce(DataFrame.unionByName, parts)
+        series.append(F.struct(F.lit(scope).alias("scope"), key.alias("series_key")))
+    columns = sorted({key for keys in scopes.values() for key in keys})
+    months = lines.select(month_start("order_date").alias("month"), *columns).distinct()
+    stacked = (
+        months.select("month", F.inline(F.array(*series))).distinct()
+        .groupBy("scope", "series_key")
+        .agg(F.min("month").alias("first_month"), F.max("month").alias("last_month"), F.count(F.lit(1)).alias("months"))
+    )
     span = F.months_between("last_month", "first_month").cast("bigint") + F.lit(1)
     return stacked.withColumn("missing_months", span - F.col("months")).withColumn(
         "usable", (F.col("missing_months") == 0) & (F.col("months") >= min_months)

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators import approx, filters, metrics, quality, star, timeseries
+from tillroll.operators import approx, filters, history, metrics, quality, star, timeseries
 from tillroll.operators.current import current_lines, sales_lines
 from tillroll.sources import read_customer_master, read_order_lines, read_product_catalog
 
@@ -86,6 +86,26 @@ def category_product_matrix(spark: SparkSession, root: str) -> DataFrame:
     return metrics.category_product_matrix(_sales(spark, root))
 
 
+def top_products_matrix(spark: SparkSession, root: str, top_n: int = 10) -> DataFrame:
+    """The category / product matrix over the ``top_n`` best-selling products only."""
+    return metrics.category_product_matrix(_sales(spark, root), top_n)
+
+
+def cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Of the customers who first ordered in a month, how many buy again in each later month."""
+    return history.cohort_retention(_sales(spark, root))
+
+
+def product_price_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every period in which a product sold at one unit price."""
+    return history.product_price_history(_sales(spark, root))
+
+
+def revenue_as_reported(spark: SparkSession, root: str) -> DataFrame:
+    """Each order month's revenue as known at the end of every later month."""
+    return history.revenue_as_reported(read_order_lines(spark, root))
+
+
 def new_customers_by_month(spark: SparkSession, root: str) -> DataFrame:
     """New customers per month and the revenue of their first month."""
     return metrics.new_customers_by_month(_sales(spark, root))
