@@ -83,6 +83,25 @@ def test_arrival_monitor_in_batches_with_restart(spark, landed, scratch):
     assert_same_rows(result, root, reference_sql.load("stream_late_lines_by_month"))
 
 
+@pytest.mark.parametrize("arrivals", [["Jan", "Feb"], ["Feb", "Jan"], ["both"], ["both", "Jan"]])
+def test_resent_row_counts_in_its_own_month_in_any_order(spark, tmp_path, arrivals):
+    from datetime import date, datetime
+    from decimal import Decimal as D
+
+    def line(day, received):
+        # Made-up versions of one order line for the test; the second one changes the order date.
+        return ("O1", day, "C1", "North", "Pan", "Kitchen", D("10.00"), 1, None, D("10.00"), None, D("10.00"), "f.csv", received)
+
+    first, second = line(date(2024, 1, 5), datetime(2024, 1, 6)), line(date(2024, 2, 5), datetime(2024, 2, 9))
+    rows = {"Jan": [first], "Feb": [second], "both": [second, first, first]}
+    landing = str(tmp_path / "landing")
+    for name in arrivals:
+        spark.createDataFrame(rows[name], schemas.ORDER_LINES).coalesce(1).write.mode("append").parquet(landing)
+        stream = order_stream.read_order_line_stream(spark, landing)
+        result = order_stream.run_arrival_monitor(spark, stream, str(tmp_path / "base"))
+    assert sorted(tuple(r) for r in result.collect()) == [(date(2024, 1, 1), 1, 0, 0, 1), (date(2024, 2, 1), 1, 1, 1, 4)]
+
+
 def test_running_totals_in_batches_with_restart(spark, landed, scratch):
     root, folders = landed
     base = f"{scratch}/totals"

@@ -13,7 +13,7 @@ Streaming's file source and an explicit schema.  Each micro-batch goes through
    from the stored rows and swapped into the versioned report table, and the
    refreshed rows are appended to an ``updates`` log.
 
-The arrival monitor (``arrival_counts``) instead keeps its counts in Spark's
+The arrival monitor (``line_versions``) instead keeps line versions in Spark's
 streaming state, and running revenue, headline KPIs and RFM state live in
 ``tillroll.streaming.order_state``.
 
@@ -210,64 +210,70 @@ def stream_ingest_order_lines(spark: SparkSession, root: str) -> DataFrame:
     return sink.lines.current()
 
 
-def arrival_counts(stream: DataFrame, late_after_days: int = 2) -> DataFrame:
-    """Streaming arrival monitor per order month, kept in Spark's own streaming state.
+def line_versions(stream: DataFrame) -> DataFrame:
+    """Streaming state of the arrival monitor: the versions of each line, with the batch that brought them.
 
-    Two streaming de-duplications -- on the row identity (order, product,
-    ``received_at``) and on the line key -- feed one streaming aggregation:
-    distinct rows, rows whose UTC arrival date is more than
-    ``late_after_days`` after the order date, re-sent rows (distinct rows
-    beyond the first of their line key) and the longest delay.  State lives in
-    the checkpointed state store, so a micro-batch costs in proportion to its
-    own size.  Emit it with output mode ``update``.
+    ``seen`` is the time of the micro-batch, which Spark keeps in the checkpoint,
+    so a replayed batch carries the same one.  Emit it with output mode ``update``.
     """
-    month = month_start("order_date").alias("month")
-    delay = F.datediff(utc_date("received_at"), F.col("order_date"))
-    rows = stream.dropDuplicates(ROW_ID).select(
-        month,
-        F.lit(1).alias("n_rows"),
-        (delay > late_after_days).cast("int").alias("n_late"),
-        delay.alias("delay"),
-        F.lit(0).alias("n_keys"),
+    version = F.struct(
+        "received_at",
+        F.current_timestamp().alias("seen"),
+        month_start("order_date").alias("month"),
+        F.datediff(utc_date("received_at"), F.col("order_date")).alias("delay"),
     )
-    first_of_key = stream.dropDuplicates(list(LINE_KEY)).select(
-        month,
-        F.lit(0).alias("n_rows"),
-        F.lit(0).alias("n_late"),
-        F.lit(None).cast("int").alias("delay"),
-        F.lit(1).alias("n_keys"),
-    )
-    return (
-        rows.unionByName(first_of_key)
-        .groupBy("month")
-        .agg(
-            F.sum("n_rows").cast("bigint").alias("rows_received"),
-            F.sum("n_late").cast("bigint").alias("late_rows"),
-            (F.sum("n_rows") - F.sum("n_keys")).cast("bigint").alias("resent_rows"),
-            F.max("delay").cast("int").alias("max_delay_days"),
+    return stream.select(*LINE_KEY, version.alias("version")).groupBy(*LINE_KEY).agg(F.collect_set("version").alias("versions"))
+
+
+def arrival_changes(updated: DataFrame, late_after_days: int = 2) -> DataFrame:
+    """What a micro-batch adds to the arrival counts of each order month.
+
+    ``updated`` has the lines it touched, with all their versions.  Every line is
+    counted as it is now and taken back as it was before the batch, because an
+    earlier version that arrives late turns the one counted as first into a re-sent one.
+    """
+    ordered = F.array_sort("versions")
+    repeat = lambda v, i: (i > 0) & (F.get(F.col("ordered"), i - 1)["received_at"] == v["received_at"])
+    latest = F.array_max(F.transform("versions", lambda v: v["seen"]))
+    lines = updated.select(ordered.alias("ordered"), latest.alias("latest"))
+    lines = lines.select("latest", F.filter("ordered", lambda v, i: ~F.coalesce(repeat(v, i), F.lit(False))).alias("after"))
+    lines = lines.withColumn("before", F.filter("after", lambda v: v["seen"] < F.col("latest")))
+
+    def counted(versions: str, sign: int) -> DataFrame:
+        each = lines.select(F.posexplode(versions).alias("place", "version"))
+        return each.select(
+            "version.month",
+            F.lit(sign).alias("rows_received"),
+            (sign * (F.col("version.delay") > late_after_days).cast("int")).alias("late_rows"),
+            (sign * (F.col("place") > 0).cast("int")).alias("resent_rows"),
+            F.col("version.delay").alias("max_delay_days"),
         )
-    )
+
+    return add_arrivals(counted("after", 1).unionByName(counted("before", -1)))
+
+
+def add_arrivals(counts: DataFrame) -> DataFrame:
+    """Arrival counts added up per order month."""
+    totals = [F.sum(c).cast("bigint").alias(c) for c in ("rows_received", "late_rows", "resent_rows")]
+    return counts.groupBy("month").agg(*totals, F.max("max_delay_days").cast("int").alias("max_delay_days"))
 
 
-class UpdatedGroupsSink:
-    """``foreachBatch`` sink for an update-mode aggregation: replace the updated groups.
+class ArrivalSink:
+    """``foreachBatch`` sink that adds each micro-batch to the stored counts per order month.
 
-    Each micro-batch carries the new values of the groups that changed; they
-    replace the stored rows of those groups in a versioned table, and the
-    batch id goes into its ledger, so a replayed batch is skipped.
+    The batch id goes into the table's ledger, so a replayed batch is skipped.
     """
 
-    def __init__(self, spark: SparkSession, base: str, keys: Sequence[str]):
+    def __init__(self, spark: SparkSession, base: str):
         self.table = VersionedTable(spark, base)
-        self.keys = list(keys)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         name = f"batch-{batch_id:010d}"
         if self.table.is_applied(name):
             return
         stored = self.table.current()
-        rows = batch if stored is None else stored.join(batch.select(*self.keys), self.keys, "left_anti").unionByName(batch)
-        self.table.commit(rows, [name])
+        changes = arrival_changes(batch)
+        self.table.commit(changes if stored is None else add_arrivals(stored.unionByName(changes)), [name])
 
 
 def stream_late_lines_by_month(spark: SparkSession, root: str) -> DataFrame:
@@ -278,9 +284,9 @@ def stream_late_lines_by_month(spark: SparkSession, root: str) -> DataFrame:
 
 def run_arrival_monitor(spark: SparkSession, stream: DataFrame, base: str) -> DataFrame:
     """Run the arrival monitor on ``stream`` with its checkpoint and table below ``base``."""
-    sink = UpdatedGroupsSink(spark, f"{base}/by_month", ["month"])
+    sink = ArrivalSink(spark, f"{base}/by_month")
     query = (
-        arrival_counts(stream)
+        line_versions(stream)
         .writeStream.outputMode("update")
         .foreachBatch(sink)
         .option("checkpointLocation", f"{base}/_checkpoint")
