@@ -92,6 +92,7 @@ def judge_texts(docs: DataFrame) -> DataFrame:
 
 def keep_good_texts(docs: DataFrame) -> DataFrame:
     """``docs`` without rejected texts, and without the bad lines of the others."""
-    judged = judge_texts(docs.select(F.struct(*docs.columns).alias("doc_id"), "text")).where("kept")
-    text = F.col("clean_text").alias("text")
-    return judged.select(*[text if c == "text" else F.col("doc_id")[c].alias(c) for c in docs.columns])
+    judged = judge_texts(docs.select(F.struct(*docs.columns).alias("doc_id"), "text"))
+    row = F.struct(*[F.col("clean_text").alias(c) if c == "text" else F.col("doc_id")[c].alias(c) for c in docs.columns])
+    # Spark would move a filter below the measures and work them out again for it.
+    return judged.select(F.inline(F.when(F.col("kept"), F.array(row))))
