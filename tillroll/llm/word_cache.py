@@ -17,8 +17,8 @@ import numpy as np
 from tillroll.llm.texthash import WindowHashes, blocks
 
 #: Parts remembered per Python worker before it starts anew, which bounds its memory.
-REMEMBERED_PARTS = 700_000
-BLOCK_BYTES = 4 << 20
+REMEMBERED_PARTS = 400_000
+BLOCK_BYTES = 1 << 20
 
 _WHITE = np.zeros(256, dtype=bool)
 _WHITE[[9, 10, 11, 12, 13, 32]] = True
