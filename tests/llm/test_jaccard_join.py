@@ -47,6 +47,8 @@ def made_up_rows():
                 copy[rng.randrange(len(copy))] = rng.choice(words)
             texts.append(copy)
     texts += [["same"] * 400, ["SAME"] * 30, ["Éa", "éa"], ["éa", "éa"]]
+    eight = [f"e{i}" for i in range(8)]  # four shingles, and a ninth word at either end makes five
+    texts += [eight, [*eight, "last"], ["first", *eight]]
     rng.shuffle(texts)
     rows = [(i * 3, " ".join(t)) for i, t in enumerate(texts)]
     return rows + [(9001, None), (9002, ""), (9003, " \n\t"), (9004, " \n "), (9005, rows[0][1].upper() + "\n")]

@@ -93,7 +93,7 @@ def shingle_profiles(docs: DataFrame, levels: np.ndarray) -> DataFrame:
                 odd = np.bincount((hashes & np.uint64(PARITY_BITS - 1)).astype(np.int64), minlength=PARITY_BITS) & 1
                 parities.append(np.packbits(odd.astype(bool)).view(np.int64).tolist())
                 sets.append(blake2b(hashes.tobytes(), digest_size=16).digest())
-                if n < 5:  # one shingle of difference is too much
+                if n < 4:  # one shingle of difference is too much; four of five are just enough
                     prefixes.append(np.zeros(0, dtype=np.int64))
                     groups.append(sets[-1])
                     continue
@@ -170,9 +170,9 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     profiles = stored(shingle_profiles(docs, commonness(docs)), "profiles")
     filled = profiles.where("n > 0")
     classes = filled.groupBy("same_set").agg(F.min("doc_id").alias("class_id"), F.first("n").alias("n"), F.first("same_prefix").alias("same_prefix"))
-    groups = filled.where("n >= 5").groupBy("same_prefix").agg(F.min("doc_id").alias("group_id"), F.first("n").alias("n"), F.first("prefix").alias("prefix"))
+    groups = filled.where("n >= 4").groupBy("same_prefix").agg(F.min("doc_id").alias("group_id"), F.first("n").alias("n"), F.first("prefix").alias("prefix"))
     members = stored(
-        classes.where("n >= 5").join(groups.select("same_prefix", "group_id"), "same_prefix").select("class_id", "group_id", "n"), "members"
+        classes.where("n >= 4").join(groups.select("same_prefix", "group_id"), "same_prefix").select("class_id", "group_id", "n"), "members"
     )
 
     postings = groups.select("group_id", "n", F.posexplode("prefix").alias("pos", "shingle"))
