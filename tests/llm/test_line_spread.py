@@ -13,7 +13,7 @@ def expected(rows, min_sites):
     for doc_id, text, site in sorted(rows, key=lambda r: r[0]):
         for i, line in enumerate((text or "").split("\n")):
             key = line.strip(" \t\r\x0b\f")
-            if len(key) >= 20:
+            if any(c.isalnum() for c in key):
                 first.setdefault(key, (doc_id, i))
                 sites[key] |= {site} - {None}
     out = {}
@@ -34,10 +34,12 @@ def test_same_as_exact_counts(spark):
         lines += [n for k, n in enumerate(notices) if rng.random() < 0.006 * (k + 1)]
         rows.append((i, "\n".join(lines), site))
     rows += [(1000, None, "site1"), (1001, "", None), (1002, notices[11], "site2"), (1003, "\n".join([notices[11]] * 3), "site2")]
+    rows += [(2000 + i, f"Share.\n}}\nPage {i} of the made-up guide.", f"site{i}") for i in range(20)]
     docs = spark.createDataFrame([(*r, 5) for r in rows], "doc_id long, text string, source string, number int")
     for least in (10, 20):
         got = {r.doc_id: (r.n_lines, r.n_removed, r.text) for r in drop_shared_lines(docs, min_sites=least).collect()}
         assert got == expected(rows, least)
+        assert got[2007] == (3, 1, "}\nPage 7 of the made-up guide.")
     kept = without_shared_lines(docs)
     assert kept.columns == docs.columns
     ids = {r.doc_id for r in kept.collect()}

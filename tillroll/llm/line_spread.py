@@ -15,8 +15,8 @@ from tillroll.llm.bind import bind
 from tillroll.llm.components import stored
 
 MIN_SITES = 10
-#: Shorter lines recur by chance.
-MIN_CHARS = 20
+#: Lines without a letter or digit, such as brackets and rules, are layout and not boilerplate.
+_HAS_WORD = r"[\p{L}\p{N}]"
 #: log2 of the sketch's buckets; its standard error is 1.04 / sqrt(buckets).
 SKETCH_BITS = 8
 _MARGIN = 5 * 1.04 / 2 ** (SKETCH_BITS / 2)
@@ -50,14 +50,14 @@ def drop_shared_lines(docs: DataFrame, site: str = "source", min_sites: int = MI
 
     Lines are compared without white space at their ends.  Of a line on at least
     ``min_sites`` sites only the first occurrence stays, that with the smallest
-    ``doc_id``, so no wording is lost from the corpus.  Lines under 20 characters
-    stay.  A null text stays null, with no lines.  ``doc_id`` must be unique and
-    not null.  Other columns are ignored.
+    ``doc_id``, so no wording is lost from the corpus.  Short lines count like
+    long ones; lines without a letter or digit stay.  A null text stays null, with
+    no lines.  ``doc_id`` must be unique and not null.  Other columns are ignored.
     """
     texts = docs.select("doc_id", "text", F.col(site).cast("string").alias("site")).where("doc_id is not null")
     each = texts.select("doc_id", "site", F.posexplode(F.split("text", "\n")).alias("number", "content")).withColumn("content", F.trim(F.regexp_replace("content", r"[\t\r\x0B\f]+$|^[\t\r\x0B\f]+", "")))
     lines = stored(
-        each.where(F.length("content") >= MIN_CHARS).select(
+        each.where(F.col("content").rlike(_HAS_WORD)).select(
             F.xxhash64("content").alias("line"), F.hash("content").alias("check"), "site", F.struct("doc_id", "number").alias("place")
         ),
         "lines",
