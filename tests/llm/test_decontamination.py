@@ -6,6 +6,7 @@ import random
 
 import numpy as np
 
+from tillroll.llm import decontamination
 from tillroll.llm.decontamination import BenchmarkIndex, find_benchmark_passages, without_benchmark_passages
 
 
@@ -43,6 +44,25 @@ def test_same_documents_as_brute_force(spark):
     assert without_benchmark_passages(frame, benchmark.limit(0)).count() == len(docs)
 
 
+def test_same_matches_in_several_passes(spark, monkeypatch):
+    rng = random.Random(8)
+    phrases = [" ".join(f"p{i}w{j}" for j in range(12)) for i in range(6)]
+    items = [" ".join([rng.choice(phrases), *(f"i{i}w{j}" for j in range(30)), rng.choice(phrases)]) for i in range(40)]
+    docs = []
+    for i in range(120):  # passages with one end replaced by a phrase of other items, or a changed word
+        words = rng.choice(items).split()
+        words[-rng.randrange(1, 12) :] = rng.choice(phrases).split()
+        words[rng.randrange(len(words))] = rng.choice(["changed", words[0]])
+        docs.append((i, " ".join(words)))
+    frame = spark.createDataFrame(docs, "doc_id long, text string")
+    benchmark = spark.createDataFrame([*enumerate(items), (99, "too short")], "item_id long, text string")
+    matches = lambda: {tuple(r) for r in find_benchmark_passages(frame, benchmark).collect()}
+    once = matches()
+    assert once
+    monkeypatch.setattr(decontamination, "BENCHMARK_BYTES", sum(map(len, items)) // 3)
+    assert matches() == once
+
+
 def test_blocks_find_every_fingerprint_within_the_radius():
     index = BenchmarkIndex([(1, b"one two three four five six seven eight nine ten")])
     rng = np.random.default_rng(1)

@@ -39,7 +39,14 @@ def _signs(shingles: np.ndarray) -> np.ndarray:
 
 
 class BenchmarkIndex:
-    def __init__(self, items: list[tuple[int, bytes]]):
+    """Finds ``items`` (id, text), which can be a part of a benchmark.
+
+    Weights depend on the whole benchmark: ``total`` is its number of items, and
+    ``repeated`` has the shingles in more than one of them, ascending, and in how
+    many.  Without these, ``items`` are the whole benchmark.
+    """
+
+    def __init__(self, items: list[tuple[int, bytes]], total: int | None = None, repeated: tuple[np.ndarray, np.ndarray] | None = None):
         self.ids, self.sets, found = [], [], defaultdict(list)
         for first, buf, offsets in blocks([text for _, text in items]):
             words, bounds = word_hashes(buf, offsets)
@@ -53,8 +60,13 @@ class BenchmarkIndex:
         self.filter = np.zeros(1 << _FILTER_BITS, bool)
         self.filter[(np.array(list(found), U64) >> U64(64 - _FILTER_BITS)).astype(np.int64)] = True
         # Rare shingles weigh more, in sixteenths so that sums are exact.
-        self.rarest = round(16 * (1 + np.log(max(1, len(self.ids)))))
-        self.weight = {s: round(16 * (1 + np.log(len(self.ids) / len(h)))) for s, h in found.items()}
+        total = max(1, len(self.ids) if total is None else total)
+        if repeated is None:
+            often = sorted((s, len(h)) for s, h in found.items() if len(h) > 1)
+            repeated = np.array([s for s, _ in often], U64), np.array([n for _, n in often], np.int64)
+        self.rarest = round(16 * (1 + np.log(total)))
+        self.repeated, counts = repeated
+        self.weights = np.rint(16 * (1 + np.log(total / counts))).astype(np.int16)
         self.sizes = [len(s) for s in self.sets]
         self.sizes_of = {s: {self.sizes[item] for item in h} for s, h in found.items()}
         self.prints = np.concatenate([self._windows(s, len(s)) for s in self.sets]) if self.sets else np.zeros((0, BLOCKS), np.uint8)
@@ -65,7 +77,12 @@ class BenchmarkIndex:
                     self.near[block][value ^ flipped].append(item)
 
     def _weights(self, shingles: np.ndarray) -> np.ndarray:
-        return np.array([self.weight.get(s, self.rarest) for s in shingles.tolist()], np.int64)
+        out = np.full(len(shingles), self.rarest, np.int64)
+        if len(self.repeated):
+            at = np.minimum(np.searchsorted(self.repeated, shingles), len(self.repeated) - 1)
+            known = self.repeated[at] == shingles
+            out[known] = self.weights[at[known]]
+        return out
 
     def _windows(self, shingles: np.ndarray, size: int) -> np.ndarray:
         """SimHash of every run of ``size`` shingles, as 16 bytes each."""
@@ -74,9 +91,10 @@ class BenchmarkIndex:
         return np.packbits(sums[size:] - sums[:-size] > 0, axis=1)
 
     def _similarity(self, item: int, window: np.ndarray) -> float:
-        ours, theirs = set(self.sets[item].tolist()), set(window.tolist())
-        weigh = lambda shingles: sum(self.weight.get(s, self.rarest) for s in shingles)
-        return weigh(ours & theirs) / weigh(ours | theirs)
+        ours, theirs = np.unique(self.sets[item]), np.unique(window)
+        weigh = lambda shingles: int(self._weights(shingles).sum())
+        shared = weigh(np.intersect1d(ours, theirs, assume_unique=True))
+        return shared / (weigh(ours) + weigh(theirs) - shared)
 
     def _hits(self, shingles: np.ndarray) -> dict[int, list[int]]:
         """Places of the shingles that items hold, by the size of the item."""
@@ -115,6 +133,27 @@ class BenchmarkIndex:
             yield item, start, score
 
 
+def _shingle_spread(items: DataFrame) -> tuple[int, tuple[np.ndarray, np.ndarray]]:
+    """The number of items long enough to be found, and the shingles in more than one of them with their counts."""
+
+    def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, buf, offsets in blocks(batch.column(0).cast(pa.binary()).to_pylist()):
+                words, bounds = word_hashes(buf, offsets)
+                sets = [np.unique(shingle_hashes(words[a:b])).view(np.int64) for a, b in zip(bounds[:-1], bounds[1:]) if b - a >= MIN_WORDS]
+                # A null stands for each item.
+                shingles = pa.concat_arrays([pa.nulls(len(sets), pa.int64()), *map(pa.array, sets)])
+                yield pa.RecordBatch.from_arrays([shingles], ["shingle"])
+
+    counts = items.select("text").mapInArrow(collect, "shingle long").groupBy("shingle").agg(F.count(F.lit(1)).alias("n"))
+    table = counts.where("n > 1 or shingle is null").toArrow()
+    known = table.filter(table["shingle"].is_valid())
+    shingles = known["shingle"].to_numpy().view(U64)
+    order = np.argsort(shingles)
+    total = sum(table.filter(table["shingle"].is_null())["n"].to_pylist())
+    return total, (shingles[order], known["n"].to_numpy()[order])
+
+
 def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """(doc_id, item_id, first_word, similarity) for each item found in a document.
 
@@ -129,10 +168,12 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     items = benchmark.select(F.col("item_id").cast("long"), "text").where("text is not null")
     passes = 1 + (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BENCHMARK_BYTES
+    # Every pass weighs shingles by the whole benchmark, so the number of passes changes no result.
+    spread = _shingle_spread(items) if passes > 1 else ()
     found = None
     for number in range(passes):
         part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == number).toArrow()
-        index = BenchmarkIndex([(i, t.encode()) for i, t in zip(part["item_id"].to_pylist(), part["text"].to_pylist())])
+        index = BenchmarkIndex([(i, t.encode()) for i, t in zip(part["item_id"].to_pylist(), part["text"].to_pylist())], *spread)
         matches = texts.mapInArrow(_finder(docs.sparkSession.sparkContext.broadcast(index)), "doc_id long, item_id long, first_word long, similarity double")
         found = matches if found is None else found.unionByName(matches)
     return found
