@@ -54,3 +54,18 @@ def test_fixed_formats_and_added_spans(spark):
     at = texts[-2].index(secret)
     assert [(s.kind, s.start, s.end) for s in rows[len(texts) - 2]] == [("secret", at, at + 40)]
     assert rows[len(texts) - 1] == []
+
+
+def test_short_and_plain_passwords(spark):
+    cases = [
+        ("login with password=Tr0ub4dor today", "Tr0ub4dor"),
+        ("password=correcthorse", "correcthorse"),
+        ('{"password": "q7$Vw-kpa", "user": 5}', "q7$Vw-kpa"),
+        ("Her pwd: hunter22.", "hunter22"),
+        ("token = '0cab398dc11d1a2a11dc6572c8df8bd228c864f3'", "0cab398dc11d1a2a11dc6572c8df8bd228c864f3"),
+        ("The secret: patience. Password: required", None),
+        ("connect(password=None)", None),
+    ]
+    docs = spark.createDataFrame([(i, text) for i, (text, _) in enumerate(cases)], "doc_id long, text string")
+    rows = {r.doc_id: [(s.kind, cases[r.doc_id][0][s.start : s.end]) for s in r.spans] for r in find_personal_data(docs).collect()}
+    assert rows == {i: [("secret", secret)] if secret else [] for i, (_, secret) in enumerate(cases)}

@@ -2,7 +2,8 @@
 
 Four kinds have fixed formats and are always reported.  Beyond them, generators with
 high recall propose more spans, which may overlap: phone numbers in other formats,
-and long strings that could be passwords or keys.  Gradient-boosted trees score each
+long strings that could be passwords or keys, and whatever is assigned to a word
+like "password".  Gradient-boosted trees score each
 by its format and by the words before it, and those above a threshold set on
 held-out examples are added.  Everything runs inside the JVM.
 """
@@ -37,21 +38,25 @@ FORMATS = {
     "card": r"[0-9]++(?:[\x20-][0-9]++)*+",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-#: Further candidates, of which most are harmless: the kind, and the pattern.
-PROPOSALS = {
-    "phone": r"(?<![0-9A-Za-z+.(-])[(0-9][0-9\x20().-]{6,18}[0-9](?![0-9A-Za-z])",
-    "secret": r"(?<![A-Za-z0-9_-])(?=[A-Za-z_-]*+[0-9])[A-Za-z0-9_-]{10,}+",
-}
+_SECRET_WORD = r"(?:pass(?:word|wd)?|pwd|token|secret|api.?key|access.?key|credential|bearer)"
+_ASSIGNED = rf"(?i){_SECRET_WORD}[\"']?\s{{0,2}}[=:]"
+#: Further candidates, of which most are harmless: the kind, the pattern, and what texts with a match contain.
+PROPOSALS = [
+    ("phone", r"(?<![0-9A-Za-z+.(-])[(0-9][0-9\x20().-]{6,18}[0-9](?![0-9A-Za-z])", "[0-9]"),
+    ("secret", r"(?<![A-Za-z0-9_-])(?=[A-Za-z_-]*+[0-9])[A-Za-z0-9_-]{10,}+", "[0-9]"),
+    # Up to the closing quote, or without the punctuation that ends a sentence.
+    ("secret", rf"(?<=[=:\s\"'])(?<={_ASSIGNED}\s{{0,2}}[\"']?)(?![=:\"'])(?:(?<=\")[^\s\"]++(?=\")|(?<=')[^\s']++(?=')|\S*[^\s.,;)\]}}\"'])", _ASSIGNED),
+]
 _BYTE_PART = r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 CONTEXT_CHARS = 24
-SECRET_WORDS = r"(?i)(pass(word|wd)?|pwd|token|secret|api.?key|access.?key|credential|bearer)\W*$"
+SECRET_WORDS = rf"(?i){_SECRET_WORD}\W*$"
 PHONE_WORDS = r"(?i)(phone|tel|telephone|mobile|cell|call|fax|whatsapp)\W*$"
 
 #: Made-up examples that the trees learn from; a fourth is held out for the threshold.
 EXAMPLES = 4000
 #: Of the held-out candidates above the threshold, this share must be personal data.
 PRECISION = 0.98
-FEATURES = ["size", "digits", "letters", "capitals", "marks", "groups", "variety", "assigned", "quoted", "secret_word", "phone_word", "is_secret"]
+FEATURES = ["size", "digits", "letters", "capitals", "marks", "groups", "variety", "assigned", "equated", "quoted", "secret_word", "phone_word", "is_secret"]
 
 
 def _digits(match: Column) -> Column:
@@ -101,6 +106,7 @@ def _with_features(candidates: DataFrame) -> DataFrame:
         count("[0-9]+").alias("groups"),
         F.size(F.array_distinct(F.split(match, ""))).cast("double").alias("variety"),
         flag(before.rlike(r"[=:]\s*[\"']?$")).alias("assigned"),
+        flag(before.rlike(r"=\s*[\"']?$")).alias("equated"),
         flag(before.rlike(r"[\"']$")).alias("quoted"),
         flag(before.rlike(SECRET_WORDS)).alias("secret_word"),
         flag(before.rlike(PHONE_WORDS)).alias("phone_word"),
@@ -113,12 +119,18 @@ def made_up_examples(rows: int = EXAMPLES) -> list[tuple[str, str, str, float, b
     rng = random.Random(1)
     digits = lambda n: "".join(rng.choice("0123456789") for _ in range(n))
     code = lambda letters: "7" + "".join(rng.choice(letters) for _ in range(rng.randrange(11, 60)))
+    password = lambda letters: "".join(rng.choice(letters) for _ in range(rng.randrange(5, 16)))
     cases = [
         ("secret", lambda: code("0123456789abcdef"), ['token = "', "token: ", "api_key=", "secret = '", "access key "], 1.0),
         ("secret", lambda: code("0123456789abcdefRkXwqT_"), ["password=", "pwd: ", 'password = "', "bearer "], 1.0),
+        ("secret", lambda: password("abcdefghkmnorstuwxyz") + digits(rng.randrange(1, 4)), ["password=", "pwd: ", "password: ", "secret='"], 1.0),
+        ("secret", lambda: password("abdeghkmnorstuwxyABDEKRT3457") + digits(1) + rng.choice(["", "!", "x", "$k"]), ["password=", "pwd: ", "password: ", "secret='"], 1.0),
+        ("secret", lambda: password("abcdefghiklmnoprstuwyz"), ["password=", "pwd=", 'password = "', "secret='"], 1.0),
         ("phone", lambda: f"{digits(3)}-{digits(3)}-{digits(4)}", ["call ", "phone: ", "tel. ", "mobile "], 1.0),
         ("phone", lambda: f"({digits(3)}) {digits(3)}-{digits(4)}", ["phone ", "fax: ", "tel: ", "call "], 1.0),
         ("secret", lambda: rng.choice(["appendix", "building", "generation", "version-"]) + digits(3), ["see ", "in ", "of the ", ", "], 0.0),
+        ("secret", lambda: rng.choice(["the", "required", "please", "patience", "forgotten", "unknown", "a", "Optional"]), ["password: ", "the secret: ", "token: ", "pass: "], 0.0),
+        ("secret", lambda: rng.choice(["None", "null", "true", "self", "x"]), ["password=", "token = ", "secret=", "pwd="], 0.0),
         ("secret", lambda: digits(rng.randrange(10, 20)), ["order ", "no. ", "article ", "the "], 0.0),
         ("secret", lambda: f"20{digits(2)}-{digits(2)}-{digits(4)}", ["on ", "since ", "id "], 0.0),
         ("phone", lambda: f"{digits(4)} {digits(4)}", ["from ", "between ", "the years ", "about "], 0.0),
@@ -142,7 +154,7 @@ def _scored(model: PipelineModel, candidates: DataFrame) -> DataFrame:
 def span_model(spark: SparkSession) -> tuple[PipelineModel, float]:
     """Trees over the made-up examples, and the lowest score with the wanted precision on held-out ones."""
     examples = spark.createDataFrame(made_up_examples(), "kind string, match string, before string, label double, held_out boolean").coalesce(1)
-    trees = GBTClassifier(labelCol="label", maxIter=5, maxDepth=3, stepSize=0.3, seed=1)
+    trees = GBTClassifier(labelCol="label", maxIter=10, maxDepth=3, stepSize=0.3, seed=1)
     model = Pipeline(stages=[VectorAssembler(inputCols=FEATURES, outputCol="features"), trees]).fit(_with_features(examples.where("not held_out")))
     above = Window.orderBy(F.desc("score")).rangeBetween(Window.unboundedPreceding, Window.currentRow)
     held = _scored(model, examples.where("held_out")).select("score", F.avg("label").over(above).alias("precision"))
@@ -166,8 +178,8 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
         base = matches if base is None else base.unionByName(matches)
     model, threshold = span_model(docs.sparkSession)
     proposed = None
-    for kind, pattern in PROPOSALS.items():
-        matches = _matches(texts, kind, pattern, "[0-9]")
+    for kind, pattern, possible in PROPOSALS:
+        matches = _matches(texts, kind, pattern, possible)
         proposed = matches if proposed is None else proposed.unionByName(matches)
     added = _scored(model, proposed).where(F.col("score") >= threshold)
     columns = ["doc_id", "kind", "start", "end"]
@@ -180,5 +192,5 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     free &= F.coalesce(F.min(base_start).over(later), F.col("end")) >= F.col("end")
     kept = spans.withColumn("free", free).where("base or free")
     rank = F.array_position(F.array(*[F.lit(k) for k in KINDS]), F.col("kind"))
-    grouped = kept.groupBy("doc_id").agg(F.array_sort(F.collect_list(F.struct(rank.alias("rank"), "start", "kind", "end", "base"))).alias("spans"))
+    grouped = kept.groupBy("doc_id").agg(F.array_sort(F.collect_set(F.struct(rank.alias("rank"), "start", "kind", "end", "base"))).alias("spans"))
     return texts.select("doc_id").join(grouped, "doc_id", "left").select("doc_id", F.coalesce("spans", F.array().cast(grouped.schema["spans"].dataType)).alias("spans"))
