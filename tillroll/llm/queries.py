@@ -16,11 +16,13 @@ from tillroll.llm.chat_format import format_conversations, formatted_text, learn
 from tillroll.llm.decontamination import find_benchmark_passages
 from tillroll.llm.jaccard_join import near_duplicate_groups
 from tillroll.llm.line_spread import drop_shared_lines
+from tillroll.llm.manifest import check_documents, write_manifest
 from tillroll.llm.personal_data import FORMATS, find_personal_data
 from tillroll.llm.repeated_text import cut_repeated_text
 from tillroll.llm.text_quality import judge_texts
 from tillroll.llm.token_store import read_token_store, write_token_store
 from tillroll.llm.url_rules import Rule, judge_urls
+from tillroll.llm.whitening import whiten
 from tillroll.session import fresh_dir
 
 #: Country domains and language sections that a crawl keeps or leaves out.
@@ -120,3 +122,27 @@ def document_personal_data(spark: SparkSession, root: str) -> DataFrame:
     of_kind = lambda kind: F.filter(base, lambda s: s["kind"] == kind)
     counts = [F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in FORMATS]
     return found.select("doc_id", *counts, F.sha2(written(base), 256).alias("base_sha256"), written("spans").alias("spans"))
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Every complete embedding's place on each of the 32 axes along which embeddings vary most."""
+    white = whiten(spark.read.parquet(f"{root}/embeddings.parquet"))
+    axes = white.select("*", F.posexplode(F.arrays_zip("whitened", "explained")).alias("axis", "value"))
+    return axes.select(
+        "vec_id",
+        (F.col("axis") + 1).alias("component"),
+        "n",
+        "deviation",
+        F.col("value.whitened").alias("whitened"),
+        F.col("value.explained").alias("explained"),
+        "identity_error",
+    )
+
+
+def document_proofs(docs: DataFrame, copy: DataFrame) -> DataFrame:
+    """Write the manifest of ``docs`` and check every document of a copy against it."""
+    path = fresh_dir(docs.sparkSession, "manifest")
+    write_manifest(docs, path)
+    checked = check_documents(copy, path)
+    beside = F.array_join(F.transform("proof", lambda run: F.concat(run["before"], run["after"])), "")
+    return checked.select("doc_id", "leaf", "subroot", "root", F.sha2(beside, 256).alias("proof_sha256"), "folded_root", "verified")
