@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 
+from tillroll.llm import jaccard_join
 from tillroll.llm.components import connected_components
 from tillroll.llm.jaccard_join import keep_one_per_group, near_duplicate_groups
 
@@ -63,6 +64,15 @@ def test_groups_equal_brute_force(spark):
     assert kept == {i for i, _, c in got if i == c}
 
 
+def test_shingles_shared_by_many(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "CROWD", 3)
+    rows = made_up_rows()
+    template = " ".join(f"t{i}" for i in range(30))  # most of these texts is the same, but too little to link them all
+    rows += [(20000 + i, f"{template} {' '.join(f'v{i // 3}_{k}' for k in range(10))} w{i}") for i in range(24)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {tuple(r) for r in near_duplicate_groups(docs).collect()} == brute_force(rows)
+
+
 def test_no_documents(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert near_duplicate_groups(docs).collect() == []

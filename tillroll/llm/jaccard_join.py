@@ -14,6 +14,10 @@ within their prefixes.
    it, so a large cluster of copies is joined by links in proportion to its size.
 4. Pairs of groups that share a shingle and are still apart are then expanded to
    their members, and every remaining pair is verified on the whole sets.
+5. The counters miss shingles that stand out too little.  Those that turn out to be
+   shared by many classes still apart, by an exact count, move to the end of the
+   order, and only the classes that had them in their prefixes are joined again.
+   So a shingle brings together a bounded number of classes, however large the corpus.
 
 No pair is skipped unless its texts already are in one component or the prefix,
 size or position filters prove that it can't reach the threshold.
@@ -21,7 +25,7 @@ size or position filters prove that it can't reach the threshold.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from hashlib import blake2b
 
 import numpy as np
@@ -36,6 +40,8 @@ from tillroll.llm.texthash import blocks, shingle_hashes, word_hashes
 COUNTER_BITS = 19
 #: Bits that hold the parity of the number of shingles falling on each.
 PARITY_BITS = 1024
+#: Classes that may share a shingle before it moves to the end of the order.
+CROWD = 64
 
 _SIMILAR_SIZES = "5 * least(n, other_n) >= 4 * greatest(n, other_n)"
 #: Even if all that follows the shared shingle in both orders were shared, the overlap must suffice.
@@ -54,9 +60,10 @@ def _text_shingles(texts: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
 def commonness(docs: DataFrame) -> np.ndarray:
     """A level (0: rare) for each of the ``2**COUNTER_BITS`` counters that shingles fall into.
 
-    Every text is counted.  Counters hold many rare shingles each, so they
-    scatter around their mean; a level above 0 says by how much a counter stands
-    out from that scatter, which only a frequent shingle in it explains.
+    Every text is counted.  Counters hold many rare shingles each, so they scatter
+    around their middle.  One frequent shingle lifts its counter within that scatter
+    already, so levels tell low counters apart too: a prefix takes a small part of
+    a set, and the lifted ones stay outside it long before they stand out.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -71,8 +78,13 @@ def commonness(docs: DataFrame) -> np.ndarray:
     totals = np.zeros(1 << COUNTER_BITS, dtype=np.float64)
     totals[table["counter"].to_numpy()] = table["n"].to_numpy()
     middle = float(np.median(totals))
-    excess = totals - middle - 4 * np.sqrt(middle + 1)
-    return np.where(excess > 0, 1 + np.log2(np.maximum(excess, 1)), 0).clip(0, 31).astype(np.uint8)
+    above = (totals - middle) / np.sqrt(middle + 1)  # in standard deviations of the scatter
+    return np.where(above < 3, 2 * (above + 3), 12 + np.log2(np.maximum(above, 3) / 3)).clip(0, 31).astype(np.uint8)
+
+
+def _order(hashes: np.ndarray, levels: np.ndarray) -> np.ndarray:
+    """Shingles as numbers that sort from rare to common."""
+    return levels[(hashes >> np.uint64(64 - COUNTER_BITS)).astype(np.int64)].astype(np.int64) << 58 | (hashes >> np.uint64(6)).astype(np.int64)
 
 
 def shingle_profiles(docs: DataFrame, levels: np.ndarray) -> DataFrame:
@@ -84,7 +96,6 @@ def shingle_profiles(docs: DataFrame, levels: np.ndarray) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(levels)
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        level_of = shared.value.astype(np.int64) << 58
         for batch in batches:
             sizes, sets, groups, prefixes, parities = [], [], [], [], []
             for _, hashes in _text_shingles(batch.column(1)):
@@ -97,7 +108,7 @@ def shingle_profiles(docs: DataFrame, levels: np.ndarray) -> DataFrame:
                     prefixes.append(np.zeros(0, dtype=np.int64))
                     groups.append(sets[-1])
                     continue
-                order = level_of[(hashes >> np.uint64(64 - COUNTER_BITS)).astype(np.int64)] | (hashes >> np.uint64(6)).astype(np.int64)
+                order = _order(hashes, shared.value)
                 keep = n - (4 * n + 4) // 5 + 1
                 prefix = np.sort(np.partition(order, keep - 1)[:keep])
                 prefixes.append(prefix)
@@ -121,12 +132,12 @@ def shingle_profiles(docs: DataFrame, levels: np.ndarray) -> DataFrame:
     )
 
 
-def shingle_sets(docs: DataFrame) -> DataFrame:
-    """(doc_id, shingles) with all distinct shingle hashes of each text."""
+def shingle_sets(docs: DataFrame, change: Callable[[np.ndarray], np.ndarray] = lambda hashes: hashes.view(np.int64)) -> DataFrame:
+    """(doc_id, shingles) with all distinct shingle hashes of each text, after a change to them."""
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [hashes.view(np.int64) for _, hashes in _text_shingles(batch.column(1))]
+            rows = [change(hashes) for _, hashes in _text_shingles(batch.column(1))]
             offsets = np.zeros(len(rows) + 1, dtype=np.int32)
             np.cumsum([len(r) for r in rows], out=offsets[1:])
             values = pa.array(np.concatenate(rows) if rows else [], pa.int64())
@@ -135,6 +146,12 @@ def shingle_sets(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(collect, "doc_id long, shingles array<long>")
 
 
+def ordered_shingles(docs: DataFrame, levels: np.ndarray) -> DataFrame:
+    """(doc_id, shingles) with all distinct shingles of each text in the form that prefixes hold them."""
+    shared = docs.sparkSession.sparkContext.broadcast(levels)
+    return shingle_sets(docs, lambda hashes: _order(hashes, shared.value))
+
+
 def similar_pairs(pairs: DataFrame, profiles: DataFrame, docs: DataFrame) -> DataFrame:
     """Those of ``pairs`` (a, b) whose shingle sets overlap in at least 80% of their union.
 
@@ -167,7 +184,8 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     be unique; a null ``doc_id`` is left out.  Other columns are ignored.
     """
     docs = docs.select("doc_id", "text").where("doc_id is not null")
-    profiles = stored(shingle_profiles(docs, commonness(docs)), "profiles")
+    levels = commonness(docs)
+    profiles = stored(shingle_profiles(docs, levels), "profiles")
     filled = profiles.where("n > 0")
     classes = filled.groupBy("same_set").agg(F.min("doc_id").alias("class_id"), F.first("n").alias("n"), F.first("same_prefix").alias("same_prefix"))
     groups = filled.where("n >= 4").groupBy("same_prefix").agg(F.min("doc_id").alias("group_id"), F.first("n").alias("n"), F.first("prefix").alias("prefix"))
@@ -190,7 +208,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     links = similar_pairs(to_first.unionByName(within).distinct(), profiles, docs)
     found = connected_components(links)
 
-    apart = similar_pairs(_pairs_apart(postings.drop("first"), members, found), profiles, docs)
+    apart = similar_pairs(_pairs_apart(postings.drop("first"), members, found, docs, levels), profiles, docs)
     discard(postings)
     components = connected_components(links.unionByName(apart))
     label = classes.join(components, F.col("class_id") == F.col("node"), "left").select(
@@ -203,7 +221,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     )
 
 
-def _pairs_apart(postings: DataFrame, members: DataFrame, components: DataFrame) -> DataFrame:
+def _pairs_apart(postings: DataFrame, members: DataFrame, components: DataFrame, docs: DataFrame, levels: np.ndarray) -> DataFrame:
     """Pairs of classes (a, b) in different components that pass the filters of the join."""
     placed = stored(
         members.join(components, F.col("class_id") == F.col("node"), "left").select(
@@ -211,14 +229,17 @@ def _pairs_apart(postings: DataFrame, members: DataFrame, components: DataFrame)
         ),
         "placed",
     )
-    spread = placed.select("group_id", "component").distinct()
-    seen = postings.join(spread, "group_id")
+    sizes = placed.groupBy("group_id").agg(F.count("*").alias("classes"), F.min("component").alias("low"), F.max("component").alias("high"))
+    seen = postings.join(sizes, "group_id")
     # Shingles whose groups all lie in one component are done.
-    open_shingles = seen.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    seen = stored(seen.join(open_shingles.select("shingle"), "shingle", "left_semi"), "open_postings")
-    other = seen.select("shingle", *[F.col(c).alias(f"other_{c}") for c in ("group_id", "n", "pos", "component")])
+    shingles = seen.groupBy("shingle").agg(F.sum("classes").alias("sharing"), F.min("low").alias("low"), F.max("high").alias("high")).where("low < high")
+    shingles = shingles.select("shingle", (F.col("sharing") > CROWD).alias("crowded"))
+    seen = stored(seen.select("shingle", "group_id", "n", "pos").join(shingles, "shingle"), "open_postings")
+
+    few = seen.where("not crowded").join(placed.select("group_id", "component").distinct(), "group_id")
+    other = few.select("shingle", *[F.col(c).alias(f"other_{c}") for c in ("group_id", "n", "pos", "component")])
     group_pairs = (
-        seen.join(other, "shingle")
+        few.join(other, "shingle")
         .where("group_id < other_group_id and component <> other_component")
         .where(_SIMILAR_SIZES)
         .where(_ENOUGH_LEFT)
@@ -228,11 +249,41 @@ def _pairs_apart(postings: DataFrame, members: DataFrame, components: DataFrame)
     left = placed.select("group_id", F.col("class_id").alias("a"), F.col("component").alias("component_a"))
     right = placed.select(F.col("group_id").alias("other_group_id"), F.col("class_id").alias("b"), F.col("component").alias("component_b"))
     across = group_pairs.join(left, "group_id").join(right, "other_group_id")
-    mixed = placed.groupBy("group_id").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("group_id")
+    mixed = sizes.where("low < high").where(F.col("classes") <= CROWD).select("group_id")
     inside = left.join(mixed, "group_id", "left_semi").join(right.withColumnRenamed("other_group_id", "group_id"), "group_id").where("a < b")
-    return across.select("a", "b", "component_a", "component_b").unionByName(
-        inside.select("a", "b", "component_a", "component_b")
-    ).where("component_a <> component_b").select("a", "b").distinct()
+    columns = ["a", "b", "component_a", "component_b"]
+    crowded = placed.join(seen.where("crowded").select("group_id").distinct(), "group_id", "left_semi")
+    pairs = across.select(*columns).unionByName(inside.select(*columns)).unionByName(_crowded_pairs(crowded, docs, levels))
+    return pairs.where("component_a <> component_b").select("a", "b").distinct()
+
+
+def _crowded_pairs(classes: DataFrame, docs: DataFrame, levels: np.ndarray) -> DataFrame:
+    """Pairs among classes whose prefixes hold a shingle that many classes share.
+
+    All their shingles are counted exactly, and those that many of them share move
+    to the end of the order, which gives the classes other prefixes.  Pairs with a
+    class outside need no other prefix: the shingle that brings those together is in
+    its prefix too, and so is shared by few.
+    """
+    classes = stored(classes.select("class_id", "n", "component"), "crowded_classes")
+    wanted = docs.join(classes.select(F.col("class_id").alias("doc_id")), "doc_id", "left_semi")
+    every = stored(ordered_shingles(wanted, levels).select(F.col("doc_id").alias("class_id"), F.explode("shingles").alias("shingle")), "crowded_sets")
+    late = every.groupBy("shingle").agg(F.count("*").alias("sharing")).where(F.col("sharing") > CROWD)
+    order = F.struct(F.coalesce("sharing", F.lit(0)).alias("sharing"), "shingle")
+    ranked = every.join(late, "shingle", "left").groupBy("class_id").agg(F.sort_array(F.collect_list(order)).alias("order"))
+    kept = F.size("order") - F.floor((4 * F.size("order") + 4) / 5).cast("int") + 1
+    prefix = ranked.select("class_id", F.posexplode(F.slice("order", F.lit(1), kept)).alias("pos", "at"))
+    prefix = stored(prefix.select("class_id", "pos", "at.shingle").join(classes, "class_id"), "crowded_prefixes")
+    discard(every)
+    other = prefix.select("shingle", F.col("class_id").alias("b"), *[F.col(c).alias(f"other_{c}") for c in ("n", "pos", "component")])
+    return (
+        prefix.withColumnRenamed("class_id", "a")
+        .join(other, "shingle")
+        .where("a < b and component <> other_component")
+        .where(_SIMILAR_SIZES)
+        .where(_ENOUGH_LEFT)
+        .select("a", "b", F.col("component").alias("component_a"), F.col("other_component").alias("component_b"))
+    )
 
 
 def keep_one_per_group(docs: DataFrame) -> DataFrame:
