@@ -29,7 +29,7 @@ from tillroll.llm.word_cache import WordCache
 #: How these vocabularies cut text into pieces, each of which is encoded alone.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: States kept before the transducer starts anew, which bounds its memory.
-MAX_STATES = 150_000
+MAX_STATES = 400_000
 #: Texts encoded together, and ids that the decoder takes at a time.
 ROWS_AT_ONCE = 1500
 DECODED_AT_ONCE = 1 << 16
@@ -68,6 +68,7 @@ class MergeTransducer:
         self.numbers = {start: 0}
         self.states = [start]
         self.moves: dict[int, tuple[int, tuple[int, ...]]] = {}  # (state * 256 + byte) -> next state, tokens
+        self.pairs: dict[int, bool] = {}
 
     def _spines(self, token: int) -> tuple[list[bytes], list[bytes], bool]:
         """What ends and what starts ``token`` while it is merged from its bytes, from short to long.
@@ -89,6 +90,14 @@ class MergeTransducer:
             self.spines[token] = ends, starts, len(parts) == 1
         return self.spines[token]
 
+    def _fits(self, before: int, token: int) -> bool:
+        """``fits``, remembered for pairs that occur."""
+        pair = before << 32 | token
+        known = self.pairs.get(pair)
+        if known is None:
+            known = self.pairs[pair] = self.fits(before, token)
+        return known
+
     def fits(self, before: int, token: int) -> bool:
         """Whether ``token`` can follow ``before`` (-1: nothing).
 
@@ -125,7 +134,7 @@ class MergeTransducer:
                 alive.append((child, tokens))
             if ending is None:
                 token = self.ends_at[child]
-                if token >= 0 and self.fits(tokens[-1] if tokens else last, token):
+                if token >= 0 and self._fits(tokens[-1] if tokens else last, token):
                     ending = (*tokens, token)
         agreed = len(ending)
         for _, tokens in alive:

@@ -16,8 +16,8 @@ import numpy as np
 
 from tillroll.llm.texthash import WindowHashes, blocks
 
-#: Parts remembered per Python worker before it starts anew, which bounds its memory.
-REMEMBERED_PARTS = 400_000
+#: Parts remembered per Python worker before the older half goes, which bounds its memory.
+REMEMBERED_PARTS = 800_000
 BLOCK_BYTES = 1 << 20
 
 _WHITE = np.zeros(256, dtype=bool)
@@ -41,11 +41,15 @@ class WordCache:
     def __init__(self, encode: Callable[[str], Sequence[int]]):
         self.encode = encode
         self.known: dict[bytes, bytes] = {}
+        self.older: dict[bytes, bytes] = {}
 
     def _ids(self, part: bytes) -> bytes:
         ids = self.known.get(part)
         if ids is None:
-            if part[-1] in b".," and part[1:-1].decode("utf-8", "replace").isalpha():  # letters, then one mark: two pieces
+            ids = self.older.get(part)
+            if ids is not None:
+                pass
+            elif part[-1] in b".," and part[1:-1].decode("utf-8", "replace").isalpha():  # letters, then one mark: two pieces
                 ids = self._ids(part[:-1]) + self._ids(part[-1:])
             else:
                 ids = np.array(self.encode(part.decode()), np.int32).tobytes()
@@ -56,8 +60,8 @@ class WordCache:
         """All token ids of the texts in UTF-8, one after the other, and the offset of each text's ids."""
         found, sizes = [], []
         for _, buf, offsets in blocks(texts, BLOCK_BYTES):
-            if len(self.known) > REMEMBERED_PARTS:
-                self.known.clear()
+            if len(self.known) > REMEMBERED_PARTS // 2:
+                self.known, self.older = {}, self.known
             cut = buf == 32
             cut[1:] &= ~_WHITE[buf[:-1]]
             wide = np.flatnonzero(cut[1:] & (buf[:-1] > 127)) + 1
