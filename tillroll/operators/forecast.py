@@ -159,6 +159,18 @@ def _grid(center: tuple[float, float, float] | None, step: float, reach: float |
     return np.clip(a[ok], 0, 1), np.clip(b[ok], 0, 1), np.clip(g[ok], 0, 1)
 
 
+def _final_state(y: np.ndarray, alpha: float, beta: float, gamma: float, x0: np.ndarray) -> tuple[float, float, list[float]]:
+    """Level, trend and seasonals (oldest first) after the last month, from the starting state."""
+    level, trend, seas = x0[0], x0[1], list(x0[2:])
+    for obs in y:
+        s0 = seas[0]
+        new_l = alpha * (obs - s0) + (1 - alpha) * (level + trend)
+        new_b = beta * (new_l - level) + (1 - beta) * trend
+        seas = seas[1:] + [gamma * (obs - level - trend) + (1 - gamma) * s0]
+        level, trend = new_l, new_b
+    return level, trend, seas
+
+
 def fit_series(y: np.ndarray, period: int = PERIOD) -> dict:
     """Least-squares Holt-Winters fit of one series (NumPy, runs inside a Spark task).
 
@@ -176,13 +188,7 @@ def fit_series(y: np.ndarray, period: int = PERIOD) -> dict:
         center = (float(a[i]), float(b[i]), float(g[i]))
         best = (*center, x0[i], float(sse[i]))
     alpha, beta, gamma, x0, sse = best
-    level, trend, seas = x0[0], x0[1], list(x0[2:])
-    for obs in ys:
-        s0 = seas[0]
-        new_l = alpha * (obs - s0) + (1 - alpha) * (level + trend)
-        new_b = beta * (new_l - level) + (1 - beta) * trend
-        seas = seas[1:] + [gamma * (obs - level - trend) + (1 - gamma) * s0]
-        level, trend = new_l, new_b
+    level, trend, seas = _final_state(ys, alpha, beta, gamma, x0)
     return {
         "alpha": alpha,
         "beta": beta,

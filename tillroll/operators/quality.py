@@ -3,12 +3,15 @@ counts, orphan references, repricing, signup-to-first-order and extract profile.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions import norm_text, utc_date
 from tillroll.operators.current import LINE_KEY
 from tillroll.operators.metrics import combine_single_rows
+from tillroll.sources.tables import Star
 
 # Validation rules, in report order: (rule name, description).
 RULES = (
@@ -164,6 +167,25 @@ def orphan_references(current: DataFrame, customer_master: DataFrame, product_ca
     return parts[0].unionByName(parts[1])
 
 
+def missing_parents(stored: Star) -> DataFrame:
+    """Foreign keys of the star's child tables that their parent table lacks, with the rows that carry each.
+
+    Child rows are counted per key first, so a key with many rows joins as one.
+    A null key refers to nothing and is no orphan.
+    """
+    parts = []
+    for relationship, child, parent in (
+        ("orders.customer_id", stored.orders, stored.customers),
+        ("order_items.order_id", stored.order_items, stored.orders),
+        ("order_items.product_id", stored.order_items, stored.products),
+    ):
+        key = relationship.rpartition(".")[2]
+        used = child.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("child_rows"))
+        missing = used.join(parent.select(key), key, "left_anti")
+        parts.append(missing.select(F.lit(relationship).alias("relationship"), F.col(key).cast("string").alias("ref"), "child_rows"))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def reprice_lines(current: DataFrame) -> DataFrame:
     """Recompute gross, discount and net from price, quantity and discount; flag differences.
 

@@ -124,6 +124,41 @@ def build_star(current: DataFrame) -> Star:
     )
 
 
+def without_null_fields(built: Star) -> Star:
+    """The star as a database with NOT NULL rules would take it; a rejected row rejects no other.
+
+    Customers need a region, products a category and orders a customer.
+    """
+    return built._replace(
+        customers=built.customers.where("region is not null"),
+        products=built.products.where("category is not null"),
+        orders=built.orders.where("customer_id is not null"),
+    )
+
+
+def joined_items(stored: Star) -> DataFrame:
+    """Every order item with the date and customer of its order and what the star knows of them and the product."""
+    items = stored.order_items.join(stored.orders, "order_id", "left")
+    with_customer = items.join(stored.customers.select("customer_id", "region", "acquired_date"), "customer_id", "left")
+    return with_customer.join(stored.products, "product_id", "left").select(
+        "order_id",
+        "order_item_id",
+        "order_date",
+        "customer_id",
+        "region",
+        "acquired_date",
+        "product_id",
+        "product_name",
+        "category",
+        "unit_price",
+        "quantity",
+        "discount_pct",
+        "gross_amount",
+        "discount_amount",
+        "net_amount",
+    )
+
+
 def sales_fact(current: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """Each current line with its order header, customer region and product category.
 

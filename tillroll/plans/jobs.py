@@ -17,9 +17,12 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll import schemas
 from tillroll.functions import norm_text, zero_if_null
-from tillroll.operators import metrics, quality, segmentation, star
+from tillroll.operators import backtest, metrics, quality, segmentation, star
 from tillroll.operators.current import current_lines, normalized_lines
+from tillroll.operators.forecast import series_arrays
+from tillroll.operators.timeseries import monthly_revenue_dense
 from tillroll.plans.models import revenue_forecast
 from tillroll.session import work_dir
 from tillroll.sources import read_order_lines, read_result_csv, read_star, write_csv, write_star, write_table
@@ -52,7 +55,7 @@ def input_version(spark: SparkSession, root: str) -> str:
 
 
 def model_dir(spark: SparkSession, job: str, root: str) -> str:
-    """Default output folder of a job whose result other reports reuse while its input stays the same."""
+    """Default output folder of a job or stream that goes on from its stored state while its input stays the same."""
     return f"{output_dir(spark, job, root)}/{input_version(spark, root)}"
 
 
@@ -84,6 +87,37 @@ def load_sales_star(spark: SparkSession, root: str, out: str | None = None) -> D
     return star_counts(spark, out)
 
 
+def load_star_csv(spark: SparkSession, path: str, out: str) -> DataFrame:
+    """Build and replace the four tables below ``out`` from a flat CSV extract at ``path``.
+
+    Each row of the extract is a current line, in any order.  Returns ``(table_name,
+    row_count)`` read from the written tables.
+    """
+    lines = read_sales_csv(spark, path).repartition("order_id").checkpoint(eager=True)
+    write_star(star.build_star(lines), out)
+    return star_counts(spark, out)
+
+
+def load_star_from_csv(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write the current lines as a flat CSV extract, load the star from that file alone and join it again.
+
+    The row count of each table is kept as the table ``row_counts``.  Returns one row
+    per stored order item with its order, customer and product.
+    """
+    out = out or model_dir(spark, "star_from_csv", root)
+    extract = current_lines(read_order_lines(spark, root)).select(*schemas.struct(schemas.FLAT_LINES).names)
+    write_csv(extract, f"{out}/extract")
+    write_table(load_star_csv(spark, f"{out}/extract", out), f"{out}/row_counts")
+    return star.joined_items(read_star(spark, out))
+
+
+def star_missing_parents(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Store the star without the rows that its NOT NULL rules reject, and list the keys whose parent is missing."""
+    out = out or model_dir(spark, "checked_star", root)
+    write_star(star.without_null_fields(star.build_star(stage_current_lines(spark, root))), out)
+    return quality.missing_parents(read_star(spark, out))
+
+
 def star_counts(spark: SparkSession, out: str) -> DataFrame:
     """Row count of each stored star table."""
     return _counts(spark, {t: f"{out}/{t}" for t in STAR_TABLES}, "table_name", spark.read.parquet)
@@ -168,6 +202,21 @@ def forecast_monthly_revenue(spark: SparkSession, root: str, out: str | None = N
     return read_result_csv(spark, f"{out}/forecast", "forecast")
 
 
+def backtest_revenue_forecasts(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Refit each region's forecast at every past month and hold it against what was sold.
+
+    Stores the forecasts and their mean absolute error per region and months ahead;
+    returns the stored forecasts.
+    """
+    out = out or model_dir(spark, "backtest", root)
+    lines = normalized_lines(current_lines(read_order_lines(spark, root)))
+    series = series_arrays(monthly_revenue_dense(lines, ["region"]), ["region"])
+    write_table(backtest.past_forecasts(series, ["region"]), f"{out}/forecasts")
+    forecasts = spark.read.parquet(f"{out}/forecasts")
+    write_table(backtest.forecast_errors(forecasts, ["region"]), f"{out}/errors")
+    return forecasts
+
+
 def segment_customers_rfm(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Segmentation job: RFM per buyer, k-means on scaled features, labelled segments, as CSV.
 
@@ -192,15 +241,19 @@ def export_bi(forecast: DataFrame, segments: DataFrame, out: str) -> None:
 
 
 def export_bi_extracts(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Re-read the stored forecast and segments (computing them first) and write the BI extracts.
+    """Compute and store the forecast and the segments, re-read them and write the BI extracts.
 
-    Returns ``(output_name, row_count)`` of the two written extracts.
+    Returns the rows of both extracts together: ``extract`` says which one a row
+    is in, and the other one's columns are null.
     """
     out = out or output_dir(spark, "run", root)
     forecast_monthly_revenue(spark, root, out)
     segment_customers_rfm(spark, root, out)
-    export_bi(read_result_csv(spark, f"{out}/forecast", "forecast"), read_result_csv(spark, f"{out}/segments", "segments"), out)
-    return _extract_counts(spark, out, ("bi_forecast", "bi_segments"))
+    forecast, segments = read_result_csv(spark, f"{out}/forecast", "forecast"), read_result_csv(spark, f"{out}/segments", "segments")
+    export_bi(forecast, segments, out)
+    months = forecast.select(F.lit("bi_forecast").alias("extract"), F.date_format("month", "yyyy-MM-dd").alias("month"), "revenue", "type")
+    buyers = segments.select(F.lit("bi_segments").alias("extract"), "*")
+    return months.unionByName(buyers, allowMissingColumns=True)
 
 
 def _extract_counts(spark: SparkSession, out: str, names) -> DataFrame:

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators import approx, filters, history, metrics, quality, star, timeseries
+from tillroll.operators import approx, baskets, filters, history, metrics, quality, star, timeseries
 from tillroll.operators.current import current_lines, sales_lines
 from tillroll.sources import read_customer_master, read_order_lines, read_product_catalog
 
@@ -326,3 +326,8 @@ def approx_monthly_unique_customers(spark: SparkSession, root: str) -> DataFrame
 def approx_top_products(spark: SparkSession, root: str) -> DataFrame:
     """Ten best-selling products by revenue in one aggregation pass."""
     return approx.approx_top_products(_sales(spark, root), 10)
+
+
+def products_bought_together(spark: SparkSession, root: str) -> DataFrame:
+    """Orders shared by every two products, and how that compares with chance."""
+    return baskets.product_pairs(_current(spark, root))

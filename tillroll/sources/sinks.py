@@ -9,6 +9,9 @@ from pyspark.sql import DataFrame
 
 from tillroll.sources.tables import CSV_TEXT_OPTIONS, Star
 
+# Texts may hold line breaks, so a CSV file can't be split when it is read.
+CSV_ROWS_PER_FILE = 1_000_000
+
 
 def write_table(df: DataFrame, path: str, sort_within: Sequence[str] = ()) -> None:
     """Replace the Parquet table at ``path`` with ``df``.
@@ -45,6 +48,7 @@ def write_csv(df: DataFrame, path: str, order_by: Sequence[str] = ()) -> None:
     (
         df.write.mode("overwrite")
         .option("header", True)
+        .option("maxRecordsPerFile", CSV_ROWS_PER_FILE)
         .options(**CSV_TEXT_OPTIONS)
         .option("dateFormat", "yyyy-MM-dd")
         .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillroll import schemas
 
@@ -21,6 +22,9 @@ class Star(NamedTuple):
 # CSV text handling shared by every CSV read and write: keep spaces around
 # values (product names may start or end with one) and quote with doubled quotes.
 CSV_TEXT_OPTIONS = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "escape": '"'}
+# Null is written as nothing and empty text as "".  Spark reads both alike unless
+# empty text gets a stand-in, which the reader turns back.
+_EMPTY_TEXT = "\0empty"
 
 
 def table_path(root: str, name: str) -> str:
@@ -43,19 +47,30 @@ def read_product_catalog(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(schemas.PRODUCT_CATALOG).parquet(table_path(root, "product_catalog"))
 
 
-def read_sales_csv(spark: SparkSession, path: str) -> DataFrame:
-    """A flat sales extract (CSV with a header) in the twelve-column layout.
+def _read_csv(spark: SparkSession, path: str, ddl: str) -> DataFrame:
+    """CSV files with a header, read so that every text comes back as it was written.
 
     Parsing is strict: a malformed row fails the read instead of becoming nulls.
+    Quoted texts may hold line breaks, so a file is read by one task.
     """
-    return (
-        spark.read.schema(schemas.FLAT_LINES)
+    rows = (
+        spark.read.schema(ddl)
         .option("header", True)
         .option("mode", "FAILFAST")
         .option("dateFormat", "yyyy-MM-dd")
+        .option("multiLine", True)
+        .option("lineSep", "\n")
+        .option("emptyValue", _EMPTY_TEXT)
         .options(**CSV_TEXT_OPTIONS)
         .csv(path)
     )
+    texts = [name for name, kind in rows.dtypes if kind == "string"]
+    return rows.withColumns({c: F.when(F.col(c) == _EMPTY_TEXT, "").otherwise(F.col(c)) for c in texts})
+
+
+def read_sales_csv(spark: SparkSession, path: str) -> DataFrame:
+    """A flat sales extract (CSV with a header) in the twelve-column layout."""
+    return _read_csv(spark, path, schemas.FLAT_LINES)
 
 
 def read_star(spark: SparkSession, path: str) -> Star:
@@ -75,11 +90,4 @@ def read_result_csv(spark: SparkSession, path: str, kind: str) -> DataFrame:
     """Read a stored forecast (``kind="forecast"``) or segments table written as CSV."""
     if kind not in _RESULT_SCHEMAS:
         raise ValueError(f"unknown result kind {kind!r}; expected one of {sorted(_RESULT_SCHEMAS)}")
-    return (
-        spark.read.schema(_RESULT_SCHEMAS[kind])
-        .option("header", True)
-        .option("mode", "FAILFAST")
-        .option("dateFormat", "yyyy-MM-dd")
-        .options(**CSV_TEXT_OPTIONS)
-        .csv(path)
-    )
+    return _read_csv(spark, path, _RESULT_SCHEMAS[kind])

@@ -31,7 +31,7 @@ from tillroll import schemas
 from tillroll.functions import month_start, norm_text, round_ratio_half_away
 from tillroll.operators.current import current_lines
 from tillroll.operators.metrics import combine_single_rows
-from tillroll.plans.jobs import output_dir
+from tillroll.plans.jobs import model_dir
 from tillroll.sources.versioned import VersionedTableSet
 from tillroll.streaming.order_stream import ROW_ID, read_order_line_stream, table_stream_path
 
@@ -275,23 +275,23 @@ def rfm_totals(sink: RunningTotalsSink) -> DataFrame:
 
 def stream_rfm_state(spark: SparkSession, root: str) -> DataFrame:
     """Per-customer last order date, recency, frequency and spend, kept current."""
-    base = output_dir(spark, "stream/running_totals", root)
+    base = model_dir(spark, "stream/running_totals", root)
     return rfm_totals(run_running_totals(spark, read_order_line_stream(spark, table_stream_path(root)), base))
 
 
 def stream_headline_kpis(spark: SparkSession, root: str) -> DataFrame:
     """Running headline KPIs over the stream, equal to the batch KPIs of the same lines."""
-    base = output_dir(spark, "stream/running_totals", root)
+    base = model_dir(spark, "stream/running_totals", root)
     return headline_totals(run_running_totals(spark, read_order_line_stream(spark, table_stream_path(root)), base))
 
 
 def stream_monthly_revenue(spark: SparkSession, root: str) -> DataFrame:
     """Running revenue and line count per order month, with corrections replacing earlier versions."""
-    base = output_dir(spark, "stream/running_totals", root)
+    base = model_dir(spark, "stream/running_totals", root)
     return monthly_totals(run_running_totals(spark, read_order_line_stream(spark, table_stream_path(root)), base))
 
 
 def stream_revenue_by_region(spark: SparkSession, root: str) -> DataFrame:
     """Running revenue and distinct orders per normalised region."""
-    base = output_dir(spark, "stream/running_totals", root)
+    base = model_dir(spark, "stream/running_totals", root)
     return region_totals(run_running_totals(spark, read_order_line_stream(spark, table_stream_path(root)), base))

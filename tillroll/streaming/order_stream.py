@@ -36,7 +36,7 @@ from tillroll.functions import month_start, utc_date
 from tillroll.operators import metrics, quality
 from tillroll.operators.current import LINE_KEY, normalized_lines
 from tillroll.plans.incremental import upsert_lines
-from tillroll.plans.jobs import output_dir
+from tillroll.plans.jobs import model_dir
 from tillroll.sources.versioned import VersionedTable
 
 ROW_ID = ["order_id", "product_name", "received_at"]
@@ -200,7 +200,7 @@ def stream_reports(
 
 
 def _run(spark: SparkSession, root: str, job: str, reports: Sequence[str]):
-    base = output_dir(spark, f"stream/{job}", root)
+    base = model_dir(spark, f"stream/{job}", root)
     return stream_reports(spark, read_order_line_stream(spark, table_stream_path(root)), base, reports)
 
 
@@ -278,7 +278,7 @@ class ArrivalSink:
 
 def stream_late_lines_by_month(spark: SparkSession, root: str) -> DataFrame:
     """Arrival monitoring per order month: rows, late rows, re-sent rows, longest delay."""
-    base = output_dir(spark, "stream/late_lines", root)
+    base = model_dir(spark, "stream/late_lines", root)
     return run_arrival_monitor(spark, read_order_line_stream(spark, table_stream_path(root)), base)
 
 
