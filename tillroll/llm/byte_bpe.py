@@ -123,6 +123,19 @@ class MergeTransducer:
             else:
                 right += 1
 
+    def _ending(self, last: int, openings: tuple[tuple[int, tuple[int, ...]], ...], byte: int) -> tuple[int, ...]:
+        """What is left to emit if the piece ends with this byte.
+
+        Most new words differ from all others in their last bytes, so no state is made for them.
+        """
+        for node, tokens in openings:
+            child = self.branch.get(node << 8 | byte)
+            if child is not None:
+                token = self.ends_at[child]
+                if token >= 0 and self._fits(tokens[-1] if tokens else last, token):
+                    return (*tokens, token)
+        raise ValueError("the vocabulary has no entry for a byte")
+
     def _move(self, state: int, byte: int) -> tuple[int, tuple[int, ...]]:
         last, openings = self.states[state]
         alive, ending = [], None
@@ -139,6 +152,8 @@ class MergeTransducer:
         agreed = len(ending)
         for _, tokens in alive:
             agreed = min(agreed, len(tokens))
+            if not agreed:
+                break
             while tokens[:agreed] != ending[:agreed]:
                 agreed -= 1
         emitted = ending[:agreed]
@@ -161,11 +176,11 @@ class MergeTransducer:
         if len(self.states) > MAX_STATES:
             self._start_anew()
         state, out, moves = 0, [], self.moves
-        for byte in piece:
+        for byte in piece[:-1]:
             state, emitted = moves.get(state << 8 | byte) or self._move(state, byte)
             if emitted:
                 out += emitted
-        return out + list(self.states[state][1][-1][1])
+        return out + list(self._ending(*self.states[state], piece[-1]))
 
 
 class ByteBpe:
