@@ -17,7 +17,7 @@ import numpy as np
 from tillroll.llm.texthash import WindowHashes, blocks
 
 #: Parts remembered per Python worker before the older half goes, which bounds its memory.
-REMEMBERED_PARTS = 800_000
+REMEMBERED_PARTS = 500_000
 BLOCK_BYTES = 1 << 20
 
 _WHITE = np.zeros(256, dtype=bool)
