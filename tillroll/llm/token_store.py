@@ -29,6 +29,8 @@ SHARD_TOKENS = 1 << 20
 RANK_STEP = 512
 END_OF_TEXT = 0
 ROWS_AT_ONCE = 1500
+#: Parts of texts remembered per Python worker; the library's encoder leaves more memory for them than others.
+REMEMBERED_PARTS = 1_000_000
 
 LEVEL = "struct<chunks: binary, more: binary, ranks: binary>"
 SHARD = f"part int, shard int, doc_ids array<long>, sizes array<long>, levels array<{LEVEL}>"
@@ -108,7 +110,7 @@ def library_encoder(vocabulary: str) -> WordCache:
             return tokenizer.encode(part, add_special_tokens=False).ids
 
         _encoders.clear()
-        _encoders[key] = WordCache(encode)
+        _encoders[key] = WordCache(encode, REMEMBERED_PARTS)
     return _encoders[key]
 
 

@@ -38,8 +38,9 @@ def _after_wide_space(buf: np.ndarray, at: np.ndarray) -> np.ndarray:
 class WordCache:
     """Ids of texts, given an encoder of their parts."""
 
-    def __init__(self, encode: Callable[[str], Sequence[int]]):
+    def __init__(self, encode: Callable[[str], Sequence[int]], remembered: int = REMEMBERED_PARTS):
         self.encode = encode
+        self.remembered = remembered
         self.known: dict[bytes, bytes] = {}
         self.older: dict[bytes, bytes] = {}
 
@@ -60,7 +61,7 @@ class WordCache:
         """All token ids of the texts in UTF-8, one after the other, and the offset of each text's ids."""
         found, sizes = [], []
         for _, buf, offsets in blocks(texts, BLOCK_BYTES):
-            if len(self.known) > REMEMBERED_PARTS // 2:
+            if len(self.known) > self.remembered // 2:
                 self.known, self.older = {}, self.known
             cut = buf == 32
             cut[1:] &= ~_WHITE[buf[:-1]]
