@@ -83,6 +83,30 @@ def test_arrival_monitor_in_batches_with_restart(spark, landed, scratch):
     assert_same_rows(result, root, reference_sql.load("stream_late_lines_by_month"))
 
 
+@pytest.mark.parametrize("first_run", [1, 3])
+def test_file_monitor_in_batches_with_restart(spark, landed, scratch, first_run):
+    root, folders = landed
+    order_stream.run_file_monitor(spark, _stream(spark, folders[:first_run]), scratch)
+    result = order_stream.run_file_monitor(spark, _stream(spark, folders), scratch)
+    assert_same_rows(result, root, reference_sql.load("stream_arrivals_by_file"))
+
+
+def test_resend_in_a_later_file_changes_the_earlier_one(spark, tmp_path):
+    from datetime import date, datetime
+    from decimal import Decimal as D
+
+    # Made-up versions of one order line for the test, the latest of which arrives between the others.
+    landing, results = str(tmp_path / "landing"), []
+    for file, day in (("a.csv", 6), ("c.csv", 9), ("b.csv", 8)):
+        row = ("O1", date(2024, 1, 5), "C1", "North", "Pan", "Kitchen", D("10.00"), 1, None, D("10.00"), None, D("10.00"), file, datetime(2024, 1, day))
+        spark.createDataFrame([row], schemas.ORDER_LINES).coalesce(1).write.mode("append").parquet(landing)
+        stream = order_stream.read_order_line_stream(spark, landing)
+        results.append(sorted(tuple(r) for r in order_stream.run_file_monitor(spark, stream, str(tmp_path / "base")).collect()))
+    assert results[0] == [("a.csv", 1, 0, 1.0, 1)]
+    assert results[1] == [("a.csv", 1, 1, 1.0, 1), ("c.csv", 1, 0, 4.0, 4)]
+    assert results[2] == [("a.csv", 1, 1, 1.0, 1), ("b.csv", 1, 1, 3.0, 3), ("c.csv", 1, 0, 4.0, 4)]
+
+
 @pytest.mark.parametrize("arrivals", [["Jan", "Feb"], ["Feb", "Jan"], ["both"], ["both", "Jan"]])
 def test_resent_row_counts_in_its_own_month_in_any_order(spark, tmp_path, arrivals):
     from datetime import date, datetime

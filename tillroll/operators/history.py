@@ -89,3 +89,42 @@ def revenue_as_reported(raw: DataFrame) -> DataFrame:
     return totals.where("lines > 0").select("*", F.posexplode("months").alias("place", "report_month")).select(
         "report_month", "order_month", "lines", "revenue", F.when(F.col("place") == 0, F.col("change")).otherwise(F.lit(0)).cast(MONEY).alias("change")
     )
+
+
+def revenue_change_drivers(lines: DataFrame) -> DataFrame:
+    """Each category's revenue against the same month a year earlier, split into what changed it.
+
+    Per product sold in both months: more or fewer units at last year's net price
+    (volume), another list price (price) and another share given away (discount).
+    Products sold in only one of them make up the range effect.  The four effects add
+    up to the difference in revenue.
+    """
+    sold = lines.groupBy("category", "product_name", month_start("order_date").alias("month")).agg(
+        F.sum("quantity").alias("units"), F.sum("gross_amount").alias("gross"), F.sum("net_amount").alias("net")
+    )
+    # Every month's sales count as they are, and again as those of the year before.
+    uses = F.array(F.struct("month", F.lit(1).alias("year")), F.struct(F.add_months("month", 12).alias("month"), F.lit(0).alias("year")))
+    used = sold.withColumn("use", F.explode(uses)).select("category", "product_name", "use.*", "units", "gross", "net")
+    amount = lambda name, year: F.coalesce(F.sum(F.when(F.col("year") == year, F.col(name))), F.lit(0))
+    products = used.groupBy("category", "product_name", "month").agg(
+        F.max("year").alias("sold_now"),
+        *[amount(name, year).alias(f"{name}{year}") for name in ("units", "gross", "net") for year in (0, 1)],
+    )
+    units0, units1, gross0, gross1, net0, net1 = (F.col(f"{n}{y}").cast("double") for n in ("units", "gross", "net") for y in (0, 1))
+    lasting = (units0 > 0) & (gross0 > 0) & (units1 > 0)
+    effects = {
+        "volume_effect": F.when(lasting, (units1 - units0) * net0 / units0),
+        "price_effect": F.when(lasting, (gross1 - units1 * gross0 / units0) * net0 / gross0),
+        "discount_effect": F.when(lasting, net1 - gross1 * net0 / gross0),
+        "range_effect": F.when(~lasting, net1 - net0),
+    }
+    compared = products.groupBy("month", "category").agg(
+        F.max("sold_now").alias("sold_now"),
+        F.sum("net1").cast(MONEY).alias("revenue"),
+        F.sum("net0").cast(MONEY).alias("revenue_year_before"),
+        *[F.round(F.coalesce(F.sum(effect), F.lit(0.0)), 6).alias(name) for name, effect in effects.items()],
+    )
+    # From here on there is one row per month and category.
+    with_sales, all_rows = F.when(F.col("sold_now") == 1, F.col("month")), Window.partitionBy()
+    spans = compared.withColumns({"_first": F.min(with_sales).over(all_rows), "_last": F.max(with_sales).over(all_rows)})
+    return spans.where((F.col("month") >= F.add_months("_first", 12)) & (F.col("month") <= F.col("_last"))).drop("sold_now", "_first", "_last")

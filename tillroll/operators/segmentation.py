@@ -27,17 +27,21 @@ POINTS_PER_PARTITION = 250_000
 PARALLEL_STARTS = 4
 
 
+def raw_features() -> dict[str, Column]:
+    """The clustering features by name, before scaling."""
+    return {
+        "recency": F.col("recency_days").cast("double"),
+        "log_frequency": F.log1p(F.col("frequency").cast("double")),
+        "log_monetary": F.log1p(F.col("monetary").cast("double")),
+    }
+
+
 def rfm_features(rfm: DataFrame) -> DataFrame:
     """Raw clustering features of buyers with positive spend.
 
     ``recency`` is not transformed; frequency and spend are ``log1p``-ed.
     """
-    return rfm.where(F.col("monetary") > 0).select(
-        "customer_id",
-        F.col("recency_days").cast("double").alias("recency"),
-        F.log1p(F.col("frequency").cast("double")).alias("log_frequency"),
-        F.log1p(F.col("monetary").cast("double")).alias("log_monetary"),
-    )
+    return rfm.where(F.col("monetary") > 0).select("customer_id", *[c.alias(name) for name, c in raw_features().items()])
 
 
 def standardize(df: DataFrame, cols: Sequence[str], names: Sequence[str]) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tillroll import schemas
 from tillroll.functions import norm_text, zero_if_null
-from tillroll.operators import backtest, metrics, quality, segmentation, star
+from tillroll.operators import backtest, daily_totals, metrics, quality, segment_history, segmentation, star
 from tillroll.operators.current import current_lines, normalized_lines
 from tillroll.operators.forecast import series_arrays
 from tillroll.operators.timeseries import monthly_revenue_dense
@@ -307,6 +307,32 @@ def _stored_forecast(spark: SparkSession, root: str) -> DataFrame:
     return forecast_monthly_revenue(spark, root, out)
 
 
+def segment_history_by_month(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Every buyer's segment at each month's end under the stored segments' model, and the one a month earlier.
+
+    Stores the model (scaling, cluster means and labels), the customers' monthly sums,
+    the history and, as ``moves``, how many customers went from one segment to another.
+    """
+    out = out or model_dir(spark, "segment_history", root)
+    write_table(segment_history.segment_model(_stored_segments(spark, root)), f"{out}/model")
+    write_table(segment_history.customer_months(current_lines(read_order_lines(spark, root))), f"{out}/customer_months")
+    months, model = (spark.read.parquet(f"{out}/{name}") for name in ("customer_months", "model"))
+    write_table(segment_history.segment_history(months, model), f"{out}/history")
+    history = spark.read.parquet(f"{out}/history")
+    write_table(segment_history.segment_moves(history), f"{out}/moves")
+    return history
+
+
+def rolling_year_kpis(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Store daily totals per region and category, and derive each month's trailing-year KPIs from them alone.
+
+    ``operators.daily_totals.slice_totals`` answers any other slice from the stored table ``daily_totals``.
+    """
+    out = out or model_dir(spark, "daily_totals", root)
+    write_table(daily_totals.daily_totals(normalized_lines(current_lines(read_order_lines(spark, root)))), f"{out}/daily_totals")
+    return daily_totals.trailing_year_kpis(spark.read.parquet(f"{out}/daily_totals"))
+
+
 def segment_profile_summary(spark: SparkSession, root: str) -> DataFrame:
     """Customers and mean recency, frequency and spend per stored segment."""
     return segmentation.segment_summary(_stored_segments(spark, root))

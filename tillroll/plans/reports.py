@@ -101,6 +101,11 @@ def product_price_history(spark: SparkSession, root: str) -> DataFrame:
     return history.product_price_history(_sales(spark, root))
 
 
+def revenue_change_drivers(spark: SparkSession, root: str) -> DataFrame:
+    """What changed each category's revenue against the same month a year earlier."""
+    return history.revenue_change_drivers(_sales(spark, root))
+
+
 def revenue_as_reported(spark: SparkSession, root: str) -> DataFrame:
     """Each order month's revenue as known at the end of every later month."""
     return history.revenue_as_reported(read_order_lines(spark, root))

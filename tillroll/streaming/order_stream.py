@@ -210,27 +210,28 @@ def stream_ingest_order_lines(spark: SparkSession, root: str) -> DataFrame:
     return sink.lines.current()
 
 
-def line_versions(stream: DataFrame) -> DataFrame:
-    """Streaming state of the arrival monitor: the versions of each line, with the batch that brought them.
+def line_versions(stream: DataFrame, group: Column) -> DataFrame:
+    """Streaming state of the arrival monitors: the versions of each line, with the batch that brought them.
 
-    ``seen`` is the time of the micro-batch, which Spark keeps in the checkpoint,
-    so a replayed batch carries the same one.  Emit it with output mode ``update``.
+    ``group`` names what arrivals are counted by.  ``seen`` is the time of the
+    micro-batch, which Spark keeps in the checkpoint, so a replayed batch carries
+    the same one.  Emit it with output mode ``update``.
     """
     version = F.struct(
         "received_at",
         F.current_timestamp().alias("seen"),
-        month_start("order_date").alias("month"),
+        group,
         F.datediff(utc_date("received_at"), F.col("order_date")).alias("delay"),
     )
     return stream.select(*LINE_KEY, version.alias("version")).groupBy(*LINE_KEY).agg(F.collect_set("version").alias("versions"))
 
 
-def arrival_changes(updated: DataFrame, late_after_days: int = 2) -> DataFrame:
-    """What a micro-batch adds to the arrival counts of each order month.
+def version_changes(updated: DataFrame) -> DataFrame:
+    """Versions that a micro-batch adds (``sign`` 1) or takes back (-1), with how many came ``earlier`` and ``later``.
 
     ``updated`` has the lines it touched, with all their versions.  Every line is
-    counted as it is now and taken back as it was before the batch, because an
-    earlier version that arrives late turns the one counted as first into a re-sent one.
+    counted as it is now and taken back as it was before the batch, because a
+    version that arrives late changes what the others count as.
     """
     ordered = F.array_sort("versions")
     repeat = lambda v, i: (i > 0) & (F.get(F.col("ordered"), i - 1)["received_at"] == v["received_at"])
@@ -240,16 +241,22 @@ def arrival_changes(updated: DataFrame, late_after_days: int = 2) -> DataFrame:
     lines = lines.withColumn("before", F.filter("after", lambda v: v["seen"] < F.col("latest")))
 
     def counted(versions: str, sign: int) -> DataFrame:
-        each = lines.select(F.posexplode(versions).alias("place", "version"))
-        return each.select(
-            "version.month",
-            F.lit(sign).alias("rows_received"),
-            (sign * (F.col("version.delay") > late_after_days).cast("int")).alias("late_rows"),
-            (sign * (F.col("place") > 0).cast("int")).alias("resent_rows"),
-            F.col("version.delay").alias("max_delay_days"),
-        )
+        each = lines.select(F.size(versions).alias("size"), F.posexplode(versions).alias("earlier", "version"))
+        return each.select(F.lit(sign).alias("sign"), "earlier", (F.col("size") - 1 - F.col("earlier")).alias("later"), "version.*")
+
+    return counted("after", 1).unionByName(counted("before", -1))
+
 
-    return add_arrivals(counted("after", 1).unionByName(counted("before", -1)))
+def arrival_changes(updated: DataFrame, late_after_days: int = 2) -> DataFrame:
+    """What a micro-batch adds to the arrival counts of each order month."""
+    changes = version_changes(updated).select(
+        "month",
+        F.col("sign").alias("rows_received"),
+        (F.col("sign") * (F.col("delay") > late_after_days).cast("int")).alias("late_rows"),
+        (F.col("sign") * (F.col("earlier") > 0).cast("int")).alias("resent_rows"),
+        F.col("delay").alias("max_delay_days"),
+    )
+    return add_arrivals(changes)
 
 
 def add_arrivals(counts: DataFrame) -> DataFrame:
@@ -258,22 +265,42 @@ def add_arrivals(counts: DataFrame) -> DataFrame:
     return counts.groupBy("month").agg(*totals, F.max("max_delay_days").cast("int").alias("max_delay_days"))
 
 
+def file_changes(updated: DataFrame) -> DataFrame:
+    """What a micro-batch adds to the arrival counts of each export file, those of earlier batches included."""
+    changes = version_changes(updated).select(
+        "source_file",
+        F.col("sign").alias("rows_received"),
+        (F.col("sign") * (F.col("later") > 0).cast("int")).alias("superseded_rows"),
+        (F.col("sign") * F.col("delay")).alias("total_delay_days"),
+        F.col("delay").alias("max_delay_days"),
+    )
+    return add_file_arrivals(changes)
+
+
+def add_file_arrivals(counts: DataFrame) -> DataFrame:
+    """Arrival counts added up per export file."""
+    totals = [F.sum(c).cast("bigint").alias(c) for c in ("rows_received", "superseded_rows", "total_delay_days")]
+    return counts.groupBy("source_file").agg(*totals, F.max("max_delay_days").cast("int").alias("max_delay_days"))
+
+
 class ArrivalSink:
-    """``foreachBatch`` sink that adds each micro-batch to the stored counts per order month.
+    """``foreachBatch`` sink that adds what ``changes`` finds in each micro-batch to the stored counts.
 
     The batch id goes into the table's ledger, so a replayed batch is skipped.
     """
 
-    def __init__(self, spark: SparkSession, base: str):
+    def __init__(self, spark: SparkSession, base: str, changes: Callable, add: Callable):
         self.table = VersionedTable(spark, base)
+        self.changes = changes
+        self.add = add
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         name = f"batch-{batch_id:010d}"
         if self.table.is_applied(name):
             return
         stored = self.table.current()
-        changes = arrival_changes(batch)
-        self.table.commit(changes if stored is None else add_arrivals(stored.unionByName(changes)), [name])
+        changes = self.changes(batch)
+        self.table.commit(changes if stored is None else self.add(stored.unionByName(changes)), [name])
 
 
 def stream_late_lines_by_month(spark: SparkSession, root: str) -> DataFrame:
@@ -282,12 +309,15 @@ def stream_late_lines_by_month(spark: SparkSession, root: str) -> DataFrame:
     return run_arrival_monitor(spark, read_order_line_stream(spark, table_stream_path(root)), base)
 
 
-def run_arrival_monitor(spark: SparkSession, stream: DataFrame, base: str) -> DataFrame:
-    """Run the arrival monitor on ``stream`` with its checkpoint and table below ``base``."""
-    sink = ArrivalSink(spark, f"{base}/by_month")
+def stream_arrivals_by_file(spark: SparkSession, root: str) -> DataFrame:
+    """Arrival monitoring per export file: rows, rows that a later re-send replaces, mean and longest delay."""
+    base = model_dir(spark, "stream/file_arrivals", root)
+    return run_file_monitor(spark, read_order_line_stream(spark, table_stream_path(root)), base)
+
+
+def _count_arrivals(versions: DataFrame, sink: ArrivalSink, base: str) -> DataFrame:
     query = (
-        line_versions(stream)
-        .writeStream.outputMode("update")
+        versions.writeStream.outputMode("update")
         .foreachBatch(sink)
         .option("checkpointLocation", f"{base}/_checkpoint")
         .trigger(availableNow=True)
@@ -297,6 +327,20 @@ def run_arrival_monitor(spark: SparkSession, stream: DataFrame, base: str) -> Da
     return sink.table.current()
 
 
+def run_arrival_monitor(spark: SparkSession, stream: DataFrame, base: str) -> DataFrame:
+    """Run the arrival monitor on ``stream`` with its checkpoint and table below ``base``."""
+    sink = ArrivalSink(spark, f"{base}/by_month", arrival_changes, add_arrivals)
+    return _count_arrivals(line_versions(stream, month_start("order_date").alias("month")), sink, base)
+
+
+def run_file_monitor(spark: SparkSession, stream: DataFrame, base: str) -> DataFrame:
+    """Run the arrival monitor by export file on ``stream``, with its checkpoint and table below ``base``."""
+    sink = ArrivalSink(spark, f"{base}/by_file", file_changes, add_file_arrivals)
+    counts = _count_arrivals(line_versions(stream, F.col("source_file")), sink, base)
+    mean = (F.col("total_delay_days") / F.col("rows_received")).alias("avg_delay_days")
+    return counts.select("source_file", "rows_received", "superseded_rows", mean, "max_delay_days")
+
+
 def stream_validate_order_lines(spark: SparkSession, root: str) -> DataFrame:
     """Validate arriving rows: clean rows to one table, violations with their rules to a quarantine."""
     _, states = _run(spark, root, "validation", ["quarantine", "clean"])
