@@ -29,7 +29,7 @@ from tillroll.llm.word_cache import WordCache
 #: How these vocabularies cut text into pieces, each of which is encoded alone.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: States kept before the transducer starts anew, which bounds its memory.
-MAX_STATES = 250_000
+MAX_STATES = 100_000
 #: Texts encoded together, and ids that the decoder takes at a time.
 ROWS_AT_ONCE = 1500
 DECODED_AT_ONCE = 1 << 16
