@@ -49,3 +49,21 @@ def test_merge_customer_master_matches_sql(spark, data_dir, scratch):
         root = os.path.join(data_dir, folder)
         result = incremental.merge_customer_master(spark, root, f"{scratch}/{folder}")
         assert_same_rows(result, root, reference_sql.load("merge_customer_master"))
+
+
+def test_changed_row_of_a_file_is_applied(spark, scratch):
+    latest = _line("O1", "Pan", "2024-01-06 10:00:00", "10.00", "a.csv")
+    for product in ("Kettle", "Spoon"):
+        lines = spark.createDataFrame([_line("O1", product, "2024-01-05 10:00:00", "4.00", "a.csv"), latest], schemas.ORDER_LINES)
+        stored = incremental.apply_batches(spark, lines, scratch)
+    assert "Spoon" in {r.product_name for r in stored.collect()}
+
+
+def test_replaced_tables_leave_nothing_behind(spark, data_dir, scratch):
+    for folder in ("sf0.001", "odd"):
+        for table in ("order_lines", "customer_master", "product_catalog"):
+            rows = spark.read.parquet(os.path.join(data_dir, folder, f"{table}.parquet"))
+            rows.write.mode("overwrite").parquet(f"{scratch}/{table}.parquet")
+        merges = {name: getattr(incremental, name)(spark, scratch) for name in ("merge_order_line_batches", "merge_customer_master")}
+        for name, result in merges.items():
+            assert_same_rows(result, os.path.join(data_dir, folder), reference_sql.load(name))

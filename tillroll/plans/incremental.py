@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tillroll import schemas
 from tillroll.functions import norm_text
 from tillroll.operators.current import LINE_KEY, current_lines
-from tillroll.plans.jobs import output_dir
+from tillroll.plans.jobs import model_dir
 from tillroll.sources import read_customer_master, read_order_lines
 from tillroll.sources.versioned import VersionedTable
 
@@ -37,10 +37,11 @@ def upsert_lines(stored: DataFrame | None, incoming: DataFrame) -> DataFrame:
 def batch_versions(lines: DataFrame, batch_col: str = "source_file") -> DataFrame:
     """(batch_col, first_received, batch) per export file.
 
-    ``batch`` names the file together with its row count and latest
-    ``received_at``, so a file that gains rows becomes a new batch.
+    ``batch`` names the file together with its row count and a sum over the hashes
+    of its rows, so a file that gains or changes rows becomes a new batch.
     """
-    version = F.concat_ws("|", F.col(batch_col), F.count(F.lit(1)), F.unix_micros(F.max("received_at")))
+    checksum = F.sum(F.xxhash64(*ORDER_LINE_COLUMNS).cast("decimal(20,0)"))
+    version = F.concat_ws("|", F.col(batch_col), F.count(F.lit(1)), checksum)
     return lines.groupBy(batch_col).agg(F.min("received_at").alias("first_received"), version.alias("batch"))
 
 
@@ -81,8 +82,12 @@ def apply_batches(
 
 
 def merge_order_line_batches(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
-    """Apply each export file of the order lines as an upsert into the stored line table."""
-    store = store or output_dir(spark, "line_store", root)
+    """Apply each export file of the order lines as an upsert into the stored line table.
+
+    Without a ``store`` of its own, a changed table starts a new one, so that rows taken
+    out of it don't stay.
+    """
+    store = store or model_dir(spark, "line_store", root)
     return apply_batches(spark, read_order_lines(spark, root), store)
 
 
@@ -136,7 +141,11 @@ def upsert_customers(spark: SparkSession, merged: DataFrame, store: str) -> Data
 
 
 def merge_customer_master(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
-    """Upsert the customer dimension from the customer master and the order lines."""
-    store = store or output_dir(spark, "customer_store", root)
+    """Upsert the customer dimension from the customer master and the order lines.
+
+    A ``store`` that is passed keeps customers who are in neither table any more; without
+    one, changed tables start a new one.
+    """
+    store = store or model_dir(spark, "customer_store", root)
     merged = merged_customers(read_order_lines(spark, root), read_customer_master(spark, root))
     return upsert_customers(spark, merged, store)
