@@ -18,6 +18,9 @@ from tillroll.llm.jaccard_join import keep_one_per_group
 from tillroll.llm.line_spread import without_shared_lines
 from tillroll.llm.text_quality import keep_good_texts
 
+#: Encoders outlive their stage in the executors' Python workers, so they leave memory to the stages of a next run.
+TOKEN_STATES = 100_000
+
 
 def good_texts(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop bad lines, and documents that fail the quality rules."""
@@ -41,7 +44,8 @@ def no_benchmark(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 def tokens(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Encode the texts, and keep the text decoded from the ids beside them."""
-    return encode_and_decode(docs, read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")))
+    ranks = read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    return encode_and_decode(docs, ranks, max_states=TOKEN_STATES)
 
 
 STAGES = [

@@ -29,7 +29,7 @@ from tillroll.llm.word_cache import WordCache
 #: How these vocabularies cut text into pieces, each of which is encoded alone.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: States kept before the transducer starts anew, which bounds its memory.
-MAX_STATES = 100_000
+MAX_STATES = 250_000
 #: Texts encoded together, and ids that the decoder takes at a time.
 ROWS_AT_ONCE = 1500
 DECODED_AT_ONCE = 1 << 16
@@ -42,8 +42,9 @@ def read_ranks(path: str) -> dict[bytes, int]:
 
 
 class MergeTransducer:
-    def __init__(self, ranks: dict[bytes, int]):
+    def __init__(self, ranks: dict[bytes, int], max_states: int = MAX_STATES):
         self.ranks = ranks
+        self.max_states = max_states
         self.none = len(ranks) + 1  # above all ranks
         self.entry = {rank: token for token, rank in ranks.items()}
         # A tree of all entries: (node * 256 + byte) -> node, the entry that ends at each node, and whether longer ones go on.
@@ -173,7 +174,7 @@ class MergeTransducer:
         whole = self.ranks.get(piece)
         if whole is not None:
             return [whole]
-        if len(self.states) > MAX_STATES:
+        if len(self.states) > self.max_states:
             self._start_anew()
         state, out, moves = 0, [], self.moves
         for byte in piece[:-1]:
@@ -186,8 +187,8 @@ class MergeTransducer:
 class ByteBpe:
     """Encoder and decoder for one vocabulary."""
 
-    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
-        self.transducer = MergeTransducer(ranks)
+    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN, max_states: int = MAX_STATES):
+        self.transducer = MergeTransducer(ranks, max_states)
         self.split = regex.compile(pattern)
         self.words = WordCache(self._encode_part)
         entries = [self.transducer.entry.get(i, b"") for i in range(max(self.transducer.entry) + 1)]
@@ -217,28 +218,31 @@ class ByteBpe:
         yield decoder.decode(b"", final=True)
 
 
-_coders: dict[tuple[int, str], ByteBpe] = {}
+_coders: dict[tuple[int, str, int], ByteBpe] = {}
 
 
-def _coder(key: tuple[int, str], ranks: dict[bytes, int]) -> ByteBpe:
+def _coder(key: tuple[int, str, int], ranks: dict[bytes, int]) -> ByteBpe:
     """The worker's coder for a vocabulary, kept over tasks with the words it has seen."""
     if key not in _coders:
         _coders.clear()
-        _coders[key] = ByteBpe(ranks, key[1])
+        _coders[key] = ByteBpe(ranks, *key[1:])
     return _coders[key]
 
 
-def encode_and_decode(docs: DataFrame, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN) -> DataFrame:
+def encode_and_decode(
+    docs: DataFrame, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN, max_states: int = MAX_STATES
+) -> DataFrame:
     """(doc_id, ids, decoded) for each row of ``docs`` (doc_id, text).
 
     ``ids`` are the token ids of the whole text without special tokens; ``decoded``
     is the text that a streaming decoder makes of them.  A null text counts as
     empty and gives no ids.  Rows, repeated ones too, are handled one by one;
     a null ``doc_id`` stays null.  Other columns are ignored.  The vocabulary is
-    sent to every executor; its size doesn't depend on the documents.
+    sent to every executor; its size doesn't depend on the documents.  Fewer
+    ``max_states`` take less memory and more time, and give the same ids.
     """
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
-    key = (hash(frozenset(ranks.items())), pattern)
+    key = (hash(frozenset(ranks.items())), pattern, max_states)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = _coder(key, shared.value)
