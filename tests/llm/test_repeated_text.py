@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+import pyarrow as pa
+
 from tillroll.llm.repeated_text import cut_repeated_text
 
 
@@ -64,6 +66,33 @@ def test_string_spread_over_many_partitions(spark):
     assert got == brute_force(rows)
 
 
+def test_repeated_rows_and_ids(spark):
+    """A row given twice keeps its text in both rows; another text under the same id is a document of its own."""
+    rng = random.Random(5)
+    passage, other = ("".join(rng.choice("cdefgh ij") for _ in range(n)) for n in (400, 250))
+    rows = [(1, passage), (1, passage), (2, "x" + passage), (3, other), (3, other + passage[:150] + other), (3, None), (None, passage)]
+    got = sorted((r.doc_id, r.n_bytes, bytes(r.kept)) for r in cut_repeated_text(spark.createDataFrame(rows, "doc_id long, text string")).collect())
+    assert [g for g in got if g[0] < 3] == [(1, 400, passage.encode())] * 2 + [(2, 401, b"x")]
+    assert [g[1] for g in got if g[0] == 3] == [0, 250, 650]
+    # Of the second text's three parts, one copy of ``other`` stays in all, whichever of the two texts counts as earlier.
+    assert b"".join(g[2] for g in got if g[0] == 3) == other.encode()
+
+
+def test_equal_hashes_need_an_equal_check():
+    """Strings whose first hashes collide are told apart by the second."""
+    from tillroll.llm import repeated_text
+
+    names = ["lead", "string", "check", "doc_id", "version", "start"]
+    rows = [(7, 5, 1, 1, 0, 0), (7, 5, 2, 2, 0, 0), (7, 5, 2, 3, 0, 4), (7, 6, 2, 4, 0, 0)]
+    found = pa.Table.from_batches(repeated_text._compare_strings([pa.RecordBatch.from_pylist([dict(zip(names, r)) for r in rows])])).to_pylist()
+    assert [r["doc_id"] for r in found if r["kind"] == "repeat"] == [3]
+
+    names = ["lead", "prefix", "around", "check", "doc_id", "version", "start", "count"]
+    rows = [(7, 5, 9, 1, 1, 0, 0, 3), (7, 5, 9, 2, 2, 0, 0, 3), (7, 5, 9, 2, 3, 0, 4, 3)]
+    found = pa.Table.from_batches(repeated_text._compare_suffixes([pa.RecordBatch.from_pylist([dict(zip(names, r)) for r in rows])])).to_pylist()
+    assert [r["doc_id"] for r in found if not r["open"]] == [3]
+
+
 def test_no_documents(spark):
     assert cut_repeated_text(spark.createDataFrame([], "doc_id long, text string")).collect() == []
 
@@ -79,7 +108,7 @@ def test_pieces_of_a_long_text(spark, monkeypatch):
     for row_texts, key in ((texts[:1], 0), (texts[1:], 1)):
         found = set()
         for buf, offsets, rows, places in repeated_text._pieces(row_texts):
-            piece, start, count, _, _ = repeated_text._named_suffixes(buf, offsets)
+            piece, start, count, *_ = repeated_text._named_suffixes(buf, offsets)
             for p, s, c in zip(piece, start - offsets[piece] + places[piece], count):
                 found |= set(range(s, s + c))
         named[key] = found

@@ -7,15 +7,16 @@ leftmost one whose next 48 bytes have the smallest hash: equal strings name the
 same position, so comparing the named suffixes misses nothing.
 
 1. The named suffixes are range-partitioned by their leading bytes with splitters
-   that Spark samples, then sorted within each partition.  Neighbours with equal
-   surroundings repeat each other as a whole.  Those that only share their start
-   are left open, as are those at the ends of a partition.
+   that Spark samples, then sorted within each partition, key by key.  Neighbours
+   with equal surroundings repeat each other as a whole.  Those that only share
+   their start are left open, as are those at the ends of a partition.
 2. The 100-byte strings around open suffixes are sorted the same way; here the
    first and last row of each partition settle strings that continue across it.
 
-Leading bytes are compared by 64-bit hashes, which keep equal prefixes together.
-A string that occurs in a third of all documents spans several partitions, since
-the document id is part of the sort key.
+The first key is the first eight bytes themselves; what follows is compared by
+hashes, which keep equal prefixes together.  Bytes only go when two independent
+64-bit hashes agree.  A string that occurs in a third of all documents spans
+several partitions, since the document id is part of the sort key.
 """
 
 from __future__ import annotations
@@ -35,6 +36,13 @@ PREFIX_BYTES = 48
 #: Texts are read in pieces of at most this many bytes, which overlap so that no string is cut.
 PIECE_BYTES = 1 << 20
 _POSITION_BITS = U64(21)
+_DOCUMENT = ["doc_id", "version"]
+
+
+def _leading(buf: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """The eight bytes from each place on, as numbers that sort like them."""
+    first = np.lib.stride_tricks.sliding_window_view(buf, 8)[at]
+    return (first.view(">u8").ravel().astype(U64) ^ (U64(1) << U64(63))).view(np.int64)
 
 
 def _pieces(texts: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
@@ -61,10 +69,11 @@ def _joined(held: list) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
 
 
 def _named_suffixes(buf: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
-    """(piece, start, count, prefix, surroundings) of each named suffix of a block.
+    """(piece, start, count, lead, prefix, surroundings, check) of each named suffix of a block.
 
-    ``count`` strings from ``start`` on name the suffix; ``prefix`` is the hash of
-    its first bytes, ``surroundings`` that of all bytes of these strings.
+    ``count`` strings from ``start`` on name the suffix; ``lead`` is its first bytes
+    and ``prefix`` the hash of some more, ``surroundings`` and ``check`` are hashes
+    of all bytes of these strings.
     """
     hashes = WindowHashes(buf)
     prefix = hashes.every(PREFIX_BYTES)
@@ -85,122 +94,146 @@ def _named_suffixes(buf: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, .
     end = np.append(start[1:], count)
     inside = whole[start]
     start, end = start[inside], end[inside]
-    around = hashes.between(start, end - 1 + REPEAT_BYTES)
-    return piece[start], start, end - start, prefix[named[start].astype(np.int64)], around
+    suffix, last = named[start].astype(np.int64), end - 1 + REPEAT_BYTES
+    around, check = hashes.between(start, last), WindowHashes(buf, check=True).between(start, last)
+    return piece[start], start, end - start, _leading(buf, suffix), *(h.view(np.int64) for h in (prefix[suffix], around, check))
 
 
 def _suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    names = ["lead", "prefix", "around", "check", *_DOCUMENT, "start", "count"]
     for batch in batches:
-        ids = batch.column(0).to_numpy(zero_copy_only=False)
-        texts = [t or b"" for t in batch.column(1).cast(pa.binary()).to_pylist()]
+        ids, versions = (batch.column(i).to_numpy(zero_copy_only=False) for i in (0, 1))
+        texts = [t or b"" for t in batch.column(2).cast(pa.binary()).to_pylist()]
         for buf, offsets, rows, places in _pieces(texts):
-            piece, start, count, prefix, around = _named_suffixes(buf, offsets)
-            columns = [prefix.view(np.int64), around.view(np.int64), ids[rows[piece]], start - offsets[piece] + places[piece], count]
-            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["prefix", "around", "doc_id", "start", "count"])
+            piece, start, count, *keys = _named_suffixes(buf, offsets)
+            row = rows[piece]
+            columns = [*keys, ids[row], versions[row], start - offsets[piece] + places[piece], count]
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names)
+
+
+def _each_place_once(batches: Iterator[pa.RecordBatch], place: slice) -> Iterator[list[np.ndarray]]:
+    """Columns of sorted rows; of rows with equal ``place`` columns, which repeated documents give, only the first."""
+    last = None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        columns = [c.to_numpy(zero_copy_only=False) for c in batch.columns]
+        fresh = np.zeros(batch.num_rows, dtype=bool)
+        for column in columns[place]:
+            fresh[1:] |= column[1:] != column[:-1]
+        here = [column[0] for column in columns[place]]
+        fresh[0] = here != last
+        last = [column[-1] for column in columns[place]]
+        if fresh.all():
+            yield columns
+        elif fresh.any():
+            yield [column[fresh] for column in columns]
 
 
 def _compare_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Suffixes in order -> those that repeat (``open`` false) and those left open."""
     edge = None  # prefix of the partition's first rows, which may go on from another partition
-    last = None  # (prefix, around) of the row before
-    held = np.zeros((4, 0), dtype=np.int64)  # the latest first row of a run, until the next run is seen
+    last = None  # (prefix, around, check) of the row before
+    held = np.zeros((5, 0), dtype=np.int64)  # the latest first row of a run, until the next run is seen
     held_open = False
 
-    def rows(doc_id, start, count, is_open):
-        kinds = [(doc_id, pa.int64()), (start, pa.int64()), (count, pa.int64()), (np.full(len(doc_id), is_open), pa.bool_())]
-        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in kinds], ["doc_id", "start", "count", "open"])
+    def rows(*columns, is_open):
+        kinds = [pa.array(c, pa.int64()) for c in columns]
+        return pa.RecordBatch.from_arrays([*kinds, pa.array(np.full(len(columns[0]), is_open), pa.bool_())], [*_DOCUMENT, "start", "count", "open"])
 
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        prefix, around, doc_id, start, count = (c.to_numpy(zero_copy_only=False) for c in batch.columns)
+    for _, prefix, around, check, *place, count in _each_place_once(batches, slice(4, 7)):
         if edge is None:
             edge = prefix[0]
         new = np.ones(len(prefix), dtype=bool)
-        new[1:] = (prefix[1:] != prefix[:-1]) | (around[1:] != around[:-1])
-        new[0] = last != (prefix[0], around[0])
-        last = (prefix[-1], around[-1])
-        yield rows(doc_id[~new], start[~new], count[~new], False)
-        heads = np.concatenate([held, np.stack([prefix[new], doc_id[new], start[new], count[new]])], axis=1)
+        new[1:] = (prefix[1:] != prefix[:-1]) | (around[1:] != around[:-1]) | (check[1:] != check[:-1])
+        new[0] = last != (prefix[0], around[0], check[0])
+        last = (prefix[-1], around[-1], check[-1])
+        yield rows(*(c[~new] for c in (*place, count)), is_open=False)
+        heads = np.concatenate([held, np.stack([c[new] for c in (prefix, *place, count)])], axis=1)
         same = heads[0, 1:] == heads[0, :-1]
         unsure = heads[0] == edge
         unsure[1:] |= same
         unsure[:-1] |= same
         unsure[0] |= held_open
-        yield rows(*heads[1:, :-1][:, unsure[:-1]], True)
+        yield rows(*heads[1:, :-1][:, unsure[:-1]], is_open=True)
         held, held_open = heads[:, -1:], unsure[-1]
-    yield rows(*held[1:], True)
+    yield rows(*held[1:], is_open=True)
 
 
 def _open_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Every 100-byte string around the open suffixes of each text."""
+    names = ["lead", "string", "check", *_DOCUMENT, "start"]
     for batch in batches:
-        texts = batch.column(1).cast(pa.binary())
+        texts = batch.column(2).cast(pa.binary())
         for i in range(batch.num_rows):
             text = np.frombuffer(texts[i].as_py(), np.uint8)
-            regions = np.array(batch.column(2)[i].values.to_numpy(zero_copy_only=False))
+            regions = np.array(batch.column(3)[i].values.to_numpy(zero_copy_only=False))
             start, count = regions >> 24, regions & 0xFFFFFF
             at = np.repeat(start - np.cumsum(count) + count, count) + np.arange(count.sum())
             for low in range(0, len(at), 1 << 20):
                 part = at[low : low + (1 << 20)]
                 first = int(part.min())
-                hashes = WindowHashes(text[first : int(part.max()) + REPEAT_BYTES])
-                value = hashes.between(part - first, part - first + REPEAT_BYTES)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(value.view(np.int64)), pa.array(np.full(len(part), batch.column(0)[i].as_py()), pa.int64()), pa.array(part)],
-                    ["string", "doc_id", "start"],
-                )
+                near, begin = text[first : int(part.max()) + REPEAT_BYTES], part - first
+                string, check = (WindowHashes(near, check=c).between(begin, begin + REPEAT_BYTES).view(np.int64) for c in (False, True))
+                document = (np.full(len(part), batch.column(c)[i].as_py()) for c in (0, 1))
+                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in (_leading(near, begin), string, check, *document, part)], names)
 
 
 def _compare_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Strings in order -> repeats, plus the first and the last row of the partition."""
-    names = ["string", "doc_id", "start", "kind"]
+    names = ["string", "check", *_DOCUMENT, "start", "kind"]
     before = None
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        string, doc_id, start = (c.to_numpy(zero_copy_only=False) for c in batch.columns)
+    for _, *columns in _each_place_once(batches, slice(3, 6)):
+        string, check = columns[:2]
         kind = np.full(len(string), "", dtype=object)
         repeat = np.zeros(len(string), dtype=bool)
-        repeat[1:] = string[1:] == string[:-1]
+        repeat[1:] = (string[1:] == string[:-1]) & (check[1:] == check[:-1])
         if before is None:
             kind[0] = "first"
         else:
-            repeat[0] = before[0] == string[0]
+            repeat[0] = before[:2] == [string[0], check[0]]
         kind[repeat] = "repeat"
         out = kind != ""
-        yield pa.RecordBatch.from_arrays([pa.array(string[out]), pa.array(doc_id[out]), pa.array(start[out]), pa.array(kind[out], pa.string())], names)
-        before = (string[-1], doc_id[-1], start[-1])
+        yield pa.RecordBatch.from_arrays([*(pa.array(c[out]) for c in columns), pa.array(kind[out], pa.string())], names)
+        before = [c[-1] for c in columns]
     if before is not None:
         yield pa.RecordBatch.from_arrays([*(pa.array([v], pa.int64()) for v in before), pa.array(["last"])], names)
 
 
-def repeated_regions(docs: DataFrame) -> DataFrame:
-    """(doc_id, start, length) in bytes: regions that together cover all repeated 100-byte strings."""
-    texts = docs.select(F.col("doc_id").cast("long"), "text").where(f"doc_id is not null and octet_length(text) >= {REPEAT_BYTES}")
-    order = ["prefix", "around", "doc_id"]
-    suffixes = texts.mapInArrow(_suffixes, "prefix long, around long, doc_id long, start long, count long")
+def _versions(docs: DataFrame) -> DataFrame:
+    """(doc_id, version, text), where ``version`` tells texts under one ``doc_id`` apart and is 0 for a single row."""
+    texts = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null")
+    repeated = stored(texts.groupBy("doc_id").count().where("count > 1").select("doc_id", F.lit(True).alias("repeated")), "repeated_ids")
+    version = F.when(F.col("repeated"), F.xxhash64("text")).otherwise(F.lit(0).cast("long"))
+    return texts.join(repeated, "doc_id", "left").select("doc_id", version.alias("version"), "text")
+
+
+def repeated_regions(texts: DataFrame) -> DataFrame:
+    """(doc_id, version, start, length) in bytes: regions that together cover all repeated 100-byte strings."""
+    texts = texts.where(f"octet_length(text) >= {REPEAT_BYTES}")
+    place = "doc_id long, version long, start long"
+    order = ["lead", "prefix", "around", "check", *_DOCUMENT]
+    suffixes = texts.mapInArrow(_suffixes, f"lead long, prefix long, around long, check long, {place}, count long")
     compared = stored(
-        suffixes.repartitionByRange(*order).sortWithinPartitions(*order, "start").mapInArrow(
-            _compare_suffixes, "doc_id long, start long, count long, open boolean"
-        ),
+        suffixes.repartitionByRange(*order).sortWithinPartitions(*order, "start").mapInArrow(_compare_suffixes, f"{place}, count long, open boolean"),
         "suffixes",
     )
-    unsettled = compared.where("open").groupBy("doc_id").agg(F.collect_list(F.expr("start * 16777216 + count")).alias("regions"))
-    strings = texts.join(unsettled, "doc_id").mapInArrow(_open_strings, "string long, doc_id long, start long")
+    unsettled = compared.where("open").groupBy(*_DOCUMENT).agg(F.collect_list(F.expr("start * 16777216 + count")).alias("regions"))
+    strings = texts.join(unsettled, _DOCUMENT).select(*_DOCUMENT, "text", "regions").mapInArrow(_open_strings, f"lead long, string long, check long, {place}")
+    order = ["lead", "string", "check", *_DOCUMENT]
     settled = stored(
-        strings.repartitionByRange("string", "doc_id").sortWithinPartitions("string", "doc_id", "start").mapInArrow(
-            _compare_strings, "string long, doc_id long, start long, kind string"
-        ),
+        strings.repartitionByRange(*order).sortWithinPartitions(*order, "start").mapInArrow(_compare_strings, f"string long, check long, {place}, kind string"),
         "strings",
     )
     # One first and one last row per partition: a first row repeats the string that ends an earlier partition.
-    ends = settled.where("kind = 'last'").select("string", F.struct("doc_id", "start").alias("earlier"))
-    across = settled.where("kind = 'first'").join(ends, "string").where("earlier < struct(doc_id, start)").select("doc_id", "start").distinct()
+    here = F.struct(*_DOCUMENT, "start")
+    ends = settled.where("kind = 'last'").select("string", "check", here.alias("earlier"))
+    across = settled.where("kind = 'first'").join(ends, ["string", "check"]).where(F.col("earlier") < here).select(*_DOCUMENT, "start").distinct()
+    whole = F.lit(REPEAT_BYTES).cast("long").alias("length")
     return (
-        compared.where("not open").select("doc_id", "start", F.expr(f"count + {REPEAT_BYTES - 1}").alias("length"))
-        .unionByName(settled.where("kind = 'repeat'").select("doc_id", "start", F.lit(REPEAT_BYTES).cast("long").alias("length")))
-        .unionByName(across.withColumn("length", F.lit(REPEAT_BYTES).cast("long")))
+        compared.where("not open").select(*_DOCUMENT, "start", F.expr(f"count + {REPEAT_BYTES - 1}").alias("length"))
+        .unionByName(settled.where("kind = 'repeat'").select(*_DOCUMENT, "start", whole))
+        .unionByName(across.select(*_DOCUMENT, "start", whole))
     )
 
 
@@ -232,10 +265,12 @@ def cut_repeated_text(docs: DataFrame) -> DataFrame:
     earlier in the same one, even overlapping.  Strings are judged on the input,
     and never cross documents.  ``kept`` holds the remaining bytes; a cut can fall
     inside a character.  A null text counts as empty, and texts under 100 bytes
-    stay whole.  ``doc_id`` must be unique and not null.  Other columns are ignored.
+    stay whole.  A row given twice is one document, and both rows get its result;
+    different texts under one ``doc_id`` are documents of their own, in a fixed
+    order.  Rows without a ``doc_id`` are left out, and other columns ignored.
     """
-    regions = repeated_regions(docs).groupBy("doc_id").agg(F.collect_list(F.expr("start * 16777216 + length")).alias("regions"))
-    texts = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null")
-    return texts.join(regions, "doc_id", "left").select("doc_id", "text", "regions").mapInArrow(
+    texts = _versions(docs)
+    regions = repeated_regions(texts).groupBy(*_DOCUMENT).agg(F.collect_list(F.expr("start * 16777216 + length")).alias("regions"))
+    return texts.join(regions, _DOCUMENT, "left").select("doc_id", "text", "regions").mapInArrow(
         _cut, "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary"
     )

@@ -56,6 +56,11 @@ class _Powers:
 _POWERS = _Powers(_BASE)
 _INVERSES = _Powers(pow(_BASE, -1, 1 << 64))
 
+_CHECK_BASE = 0xC2B2AE3D27D4EB4F
+_CHECK_CODE = mix(np.arange(2001, 2257, dtype=U64)) | U64(1)
+_CHECK_POWERS = _Powers(_CHECK_BASE)
+_CHECK_INVERSES = _Powers(pow(_CHECK_BASE, -1, 1 << 64))
+
 
 def blocks(texts: Sequence[bytes], limit: int = BLOCK_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """(index of the first text, bytes, offsets) of runs of texts of about ``limit`` bytes."""
@@ -106,12 +111,16 @@ def shingle_hashes(words: np.ndarray) -> np.ndarray:
 
 
 class WindowHashes:
-    """Hash of any byte range of a buffer in constant time, from one running sum."""
+    """Hash of any byte range of a buffer in constant time, from one running sum.
+
+    ``check`` gives a second, independent hash; both together have 128 bits.
+    """
 
-    def __init__(self, buf: np.ndarray):
+    def __init__(self, buf: np.ndarray, check: bool = False):
+        codes, powers, inverses = (_CHECK_CODE, _CHECK_POWERS, _CHECK_INVERSES) if check else (_BYTE_CODE, _POWERS, _INVERSES)
         self.sums = np.zeros(len(buf) + 1, dtype=U64)
-        np.cumsum(_BYTE_CODE[buf] * _POWERS.upto(len(buf)), dtype=U64, out=self.sums[1:])
-        self.shift = _INVERSES.upto(len(buf) + 1)
+        np.cumsum(codes[buf] * powers.upto(len(buf)), dtype=U64, out=self.sums[1:])
+        self.shift = inverses.upto(len(buf) + 1)
 
     def between(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         """Hashes of the ranges ``start`` (inclusive) to ``end`` (exclusive)."""
