@@ -69,3 +69,15 @@ def test_short_and_plain_passwords(spark):
     docs = spark.createDataFrame([(i, text) for i, (text, _) in enumerate(cases)], "doc_id long, text string")
     rows = {r.doc_id: [(s.kind, cases[r.doc_id][0][s.start : s.end]) for s in r.spans] for r in find_personal_data(docs).collect()}
     assert rows == {i: [("secret", secret)] if secret else [] for i, (_, secret) in enumerate(cases)}
+
+
+def test_repeated_rows_and_no_documents(spark):
+    """Rows given twice, and other texts under the same id, keep their own places."""
+    text = "write to a@b.org or c@d.org, token = '0cab398dc11d1a2a11dc6572c8df8bd228c864f3'"
+    rows = [(1, text), (1, text), (1, "at 10.0.0.1"), (1, None), (2, text), (None, text)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = sorted((r.doc_id, [(s.kind, s.start, s.end) for s in r.spans]) for r in find_personal_data(docs).collect())
+    secret = text.index("0cab")
+    spans = [("email", 9, 16), ("email", 20, 27), ("secret", secret, secret + 40)]
+    assert found == [(1, []), (1, spans), (1, spans), (1, [("ip", 3, 11)]), (2, spans)]
+    assert find_personal_data(docs.where("false")).collect() == []

@@ -59,6 +59,9 @@ PRECISION = 0.98
 FEATURES = ["size", "digits", "letters", "capitals", "marks", "groups", "variety", "assigned", "equated", "quoted", "secret_word", "phone_word", "is_secret"]
 
 
+_DOCUMENT = ["doc_id", "version"]
+
+
 def _digits(match: Column) -> Column:
     return F.regexp_replace(match, "[^0-9]", "")
 
@@ -75,21 +78,24 @@ def _checked(kind: str, match: Column) -> Column:
 
 
 def _matches(texts: DataFrame, kind: str, pattern: str, possible: str) -> DataFrame:
-    """(doc_id, kind, match, before, start, end) of all matches, in code points.
+    """(doc_id, version, kind, match, before, start, end) of all matches, in code points.
 
-    The gaps between matches give their places.  Only texts that contain
-    ``possible`` are searched.
+    The gaps between matches give their places, row by row, since documents can be
+    repeated.  Only texts that contain ``possible`` are searched.
     """
     found = texts.where(F.col("text").rlike(possible)).select(
-        "doc_id", F.regexp_extract_all("text", F.lit(pattern), F.lit(0)).alias("found"), F.split("text", pattern, -1).alias("gaps")
+        *_DOCUMENT,
+        F.monotonically_increasing_id().alias("row"),
+        F.regexp_extract_all("text", F.lit(pattern), F.lit(0)).alias("found"),
+        F.split("text", pattern, -1).alias("gaps"),
     )
     part = lambda gaps: F.transform(
         "found", lambda match, i: F.struct(match.alias("match"), F.length(F.get(gaps, i)).alias("gap"), F.right(F.get(gaps, i), F.lit(CONTEXT_CHARS)).alias("before"))
     )
     parts = bind("gaps", part)
-    each = found.where(F.size("found") > 0).select("doc_id", F.posexplode(parts).alias("number", "part")).select("doc_id", "number", "part.*")
-    end = F.sum(F.col("gap") + F.length("match")).over(Window.partitionBy("doc_id").orderBy("number"))
-    return each.select("doc_id", F.lit(kind).alias("kind"), "match", "before", (end - F.length("match")).alias("start"), end.alias("end"))
+    each = found.where(F.size("found") > 0).select(*_DOCUMENT, "row", F.posexplode(parts).alias("number", "part")).select(*_DOCUMENT, "row", "number", "part.*")
+    end = F.sum(F.col("gap") + F.length("match")).over(Window.partitionBy("row").orderBy("number"))
+    return each.select(*_DOCUMENT, F.lit(kind).alias("kind"), "match", "before", (end - F.length("match")).alias("start"), end.alias("end"))
 
 
 def _with_features(candidates: DataFrame) -> DataFrame:
@@ -168,10 +174,11 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     ``spans`` lists (rank, start, kind, end, base) by kind, in the order of
     ``KINDS``, then start; places count code points, the end excluded.  ``base``
     marks matches of the fixed formats.  An added span never overlaps one of them.
-    A null text has none.  ``doc_id`` must be unique and not null.  Other columns
-    are ignored.
+    A null text has none.  Every row gets the spans of its own text, also where a
+    row or a ``doc_id`` is repeated.  Rows without a ``doc_id`` are left out, and
+    other columns ignored.
     """
-    texts = docs.select("doc_id", "text").where("doc_id is not null")
+    texts = docs.select("doc_id", "text", F.xxhash64("text").alias("version")).where("doc_id is not null")
     base = None
     for kind, pattern in FORMATS.items():
         matches = _matches(texts, kind, pattern, {"email": "@", "phone": r"\+[0-9]"}.get(kind, "[0-9]")).where(_checked(kind, F.col("match")))
@@ -182,15 +189,15 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
         matches = _matches(texts, kind, pattern, possible)
         proposed = matches if proposed is None else proposed.unionByName(matches)
     added = _scored(model, proposed).where(F.col("score") >= threshold)
-    columns = ["doc_id", "kind", "start", "end"]
+    columns = [*_DOCUMENT, "kind", "start", "end"]
     spans = base.select(*columns, F.lit(True).alias("base")).unionByName(added.select(*columns, F.lit(False).alias("base")))
     # Added spans give way to fixed formats that end after their start or start before their end.
     base_end, base_start = F.when(F.col("base"), F.col("end")), F.when(F.col("base"), F.col("start"))
-    earlier = Window.partitionBy("doc_id").orderBy("start", F.desc("base")).rowsBetween(Window.unboundedPreceding, -1)
-    later = Window.partitionBy("doc_id").orderBy("start", F.desc("base")).rowsBetween(1, Window.unboundedFollowing)
+    earlier = Window.partitionBy(*_DOCUMENT).orderBy("start", F.desc("base")).rowsBetween(Window.unboundedPreceding, -1)
+    later = Window.partitionBy(*_DOCUMENT).orderBy("start", F.desc("base")).rowsBetween(1, Window.unboundedFollowing)
     free = F.coalesce(F.max(base_end).over(earlier), F.lit(0)) <= F.col("start")
     free &= F.coalesce(F.min(base_start).over(later), F.col("end")) >= F.col("end")
     kept = spans.withColumn("free", free).where("base or free")
     rank = F.array_position(F.array(*[F.lit(k) for k in KINDS]), F.col("kind"))
-    grouped = kept.groupBy("doc_id").agg(F.array_sort(F.collect_set(F.struct(rank.alias("rank"), "start", "kind", "end", "base"))).alias("spans"))
-    return texts.select("doc_id").join(grouped, "doc_id", "left").select("doc_id", F.coalesce("spans", F.array().cast(grouped.schema["spans"].dataType)).alias("spans"))
+    grouped = kept.groupBy(*_DOCUMENT).agg(F.array_sort(F.collect_set(F.struct(rank.alias("rank"), "start", "kind", "end", "base"))).alias("spans"))
+    return texts.select(*_DOCUMENT).join(grouped, _DOCUMENT, "left").select("doc_id", F.coalesce("spans", F.array().cast(grouped.schema["spans"].dataType)).alias("spans"))
