@@ -159,3 +159,54 @@ def test_latest_order_date_moves_back_when_its_line_moves_away(spark, scratch):
     }
     kpis = tuple(order_state.headline_totals(sink).first())
     assert kpis == (D("35.00"), 2, D("17.50"), 2)
+
+
+def _line(order, product, region, day, received, net, customer="C1"):
+    from datetime import datetime
+    from decimal import Decimal as D
+
+    # Made-up order lines for the tests.
+    return (order, day, customer, region, product, "Kitchen", D(net), 1, None, D(net), None, D(net), "f.csv", datetime(2024, 3, received))
+
+
+def test_order_counts_once_in_each_group_of_its_lines(spark):
+    from datetime import date
+
+    lines = [
+        _line("O1", "Pan", "North", date(2024, 1, 5), 1, "10.00"),
+        _line("O1", "Pot", "North ", date(2024, 1, 5), 1, "20.00"),
+        _line("O1", "Lid", "South", date(2024, 2, 5), 1, "5.00"),
+        _line("O1", "Cup", None, date(2024, 2, 5), 1, "1.00", None),
+        _line("O2", "Cup", None, date(2024, 2, 6), 1, "1.00", None),
+    ]
+    batch = spark.createDataFrame(lines, schemas.ORDER_LINES)
+    moved = spark.createDataFrame([_line("O1", "Lid", "North", date(2024, 1, 5), 2, "6.00")], schemas.ORDER_LINES)
+
+    def found(changes):
+        return {(r.dimension, r.grp): (float(r.revenue), r.lines, r.orders) for r in changes.collect() if "day" not in r.dimension}
+
+    assert found(order_state.batch_changes(None, batch)) == {
+        ("all", None): (37.0, 5, 2),
+        ("region", "north"): (30.0, 2, 1),
+        ("region", "south"): (5.0, 1, 1),
+        ("region", None): (2.0, 2, 2),
+        ("month", "2024-01-01"): (30.0, 2, 1),
+        ("month", "2024-02-01"): (7.0, 3, 2),
+        ("customer", "C1"): (35.0, 3, 1),
+    }
+    assert found(order_state.batch_changes(batch, moved)) == {
+        ("all", None): (1.0, 0, 0),
+        ("region", "north"): (6.0, 1, 0),
+        ("region", "south"): (-5.0, -1, -1),
+        ("region", None): (0.0, 0, 0),
+        ("month", "2024-01-01"): (6.0, 1, 0),
+        ("month", "2024-02-01"): (-5.0, -1, 0),
+        ("customer", "C1"): (1.0, 0, 0),
+    }
+
+
+def test_first_batch_shuffles_its_lines_once(spark, landed):
+    batch = read_order_lines(spark, landed[0])
+    plan = order_state.batch_changes(None, batch)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2  # the lines by order, then the sums by group
+    assert "Join" not in plan
