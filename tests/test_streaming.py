@@ -210,3 +210,18 @@ def test_first_batch_shuffles_its_lines_once(spark, landed):
     plan = order_state.batch_changes(None, batch)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 2  # the lines by order, then the sums by group
     assert "Join" not in plan
+
+
+@pytest.mark.parametrize("has_earlier", [False, True])
+def test_latest_order_dates_that_move_forward_need_no_order_lines(spark, landed, has_earlier):
+    from datetime import date
+
+    lines = read_order_lines(spark, landed[0])
+    changes = spark.createDataFrame(
+        [("customer_day", "C1|2024-02-01", 1)], "dimension string, grp string, lines bigint"
+    )
+    stored = spark.createDataFrame([("C1", date(2024, 1, 1), 2), ("C2", date(2024, 1, 3), 1)], order_state.LAST_ORDER_SCHEMA)
+    moved = order_state.advance_last_orders(stored if has_earlier else None, changes, lines if has_earlier else None, lines)
+    assert "parquet" not in moved._jdf.queryExecution().executedPlan().toString()
+    others = {("C2", date(2024, 1, 3), 1)} if has_earlier else set()
+    assert {tuple(r.asDict()[c] for c in ("customer_id", "last_order_date", "lines_at_last")) for r in moved.collect()} == {("C1", date(2024, 2, 1), 1)} | others
