@@ -225,3 +225,20 @@ def test_latest_order_dates_that_move_forward_need_no_order_lines(spark, landed,
     assert "parquet" not in moved._jdf.queryExecution().executedPlan().toString()
     others = {("C2", date(2024, 1, 3), 1)} if has_earlier else set()
     assert {tuple(r.asDict()[c] for c in ("customer_id", "last_order_date", "lines_at_last")) for r in moved.collect()} == {("C1", date(2024, 2, 1), 1)} | others
+
+
+def test_batch_is_checked_in_one_shuffle_and_marks_what_it_touches(spark):
+    from datetime import date
+
+    day = date(2024, 1, 5)
+    stored = spark.createDataFrame([_line("O1", "Pan", "North", day, 1, "10.00"), _line("O2", "Pot", None, day, 1, "5.00")], schemas.ORDER_LINES)
+    resent = _line("O1", "Pan", "North", day, 2, "11.00")
+    checked = order_stream.check_rows(stored, spark.createDataFrame([resent, resent], schemas.ORDER_LINES))
+    plan = checked._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Join" not in plan
+    found = {(r.order_id, r.received_at.day): (r.broken, r.current, r.touched) for r in checked.collect()}
+    assert found == {
+        ("O1", 1): (["superseded"], False, True),
+        ("O1", 2): ([], True, True),
+        ("O2", 1): (["null_region"], True, False),
+    }

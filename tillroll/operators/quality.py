@@ -59,7 +59,11 @@ def flag_rules(lines: DataFrame) -> DataFrame:
     line key.  One shuffle on ``order_id`` serves both the de-duplication and
     the window.
     """
-    distinct_rows = lines.repartition("order_id").dropDuplicates(list(ROW_ID))
+    return flag_distinct_rows(lines.repartition("order_id").dropDuplicates(list(ROW_ID)))
+
+
+def flag_distinct_rows(distinct_rows: DataFrame) -> DataFrame:
+    """``flag_rules`` for rows without exact repeats; no shuffle if they are partitioned on ``order_id``."""
     latest = F.max("received_at").over(Window.partitionBy(*LINE_KEY))
     checks = rule_checks(F.col("_latest"))
     broken = F.filter(
