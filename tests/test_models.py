@@ -144,3 +144,9 @@ def test_kmeans_on_real_buyers_is_a_fixed_point(spark, data_dir):
             centres = np.array([feats[assign == j].mean(axis=0) if np.any(assign == j) else centres[j] for j in range(4)])
         other = sum(float(np.sum((feats[assign == j] - centres[j]) ** 2)) for j in range(4))
         assert cost <= other * 1.05
+
+
+def test_segments_are_computed_from_one_reading_of_the_buyers(spark, tmp_path):
+    _planted_rfm(spark).write.parquet(str(tmp_path / "rfm"))
+    segments = segmentation.segment_customers(spark.read.parquet(str(tmp_path / "rfm")))
+    assert "parquet" not in segments._jdf.queryExecution().executedPlan().toString()

@@ -156,9 +156,12 @@ def segment_customers(rfm: DataFrame, k: int = 4, seeds: Sequence[int] = tuple(r
 
     Buyers with spend at or below 0 take no part in clustering and get a null
     segment.  The cluster labels (``k`` rows) are broadcast to the buyers.
+    ``rfm`` is computed once and checkpointed, as scaling, clustering and the
+    result all read it.
     """
     if k > len(SEGMENT_LABELS):
         raise ValueError(f"only {len(SEGMENT_LABELS)} segment names exist; k={k} needs labels of its own")
+    rfm = rfm.repartition("customer_id").checkpoint(eager=True)
     clusters = kmeans_clusters(standardized_rfm(rfm), k=k, seeds=seeds)
     with_cluster = rfm.join(clusters, "customer_id", "left")
     labels = label_clusters(with_cluster.where(F.col("cluster").isNotNull()))
