@@ -70,3 +70,12 @@ def test_stream_sees_a_replaced_table(spark, data_dir, scratch):
         assert order_stream.stream_ingest_order_lines(spark, scratch).count() == wanted.count()
         assert order_state.stream_headline_kpis(spark, scratch).first()["total_orders"] == wanted.select("order_id").distinct().count()
         assert order_stream.stream_late_lines_by_month(spark, scratch).groupBy().sum("rows_received").first()[0] == rows
+
+
+def test_order_items_take_product_ids_from_the_stored_products(spark, data_dir, scratch, monkeypatch):
+    from tillroll.operators import star
+
+    used, build = [], star.build_order_items
+    monkeypatch.setattr(star, "build_order_items", lambda lines, products: used.append(products) or build(lines, products))
+    jobs.load_sales_star(spark, f"{data_dir}/sf0.001", f"{scratch}/star")
+    assert f"{scratch}/star/products/" in used[-1].inputFiles()[0]

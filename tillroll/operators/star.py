@@ -137,10 +137,12 @@ def without_null_fields(built: Star) -> Star:
 
 
 def joined_items(stored: Star) -> DataFrame:
-    """Every order item with the date and customer of its order and what the star knows of them and the product."""
-    items = stored.order_items.join(stored.orders, "order_id", "left")
-    with_customer = items.join(stored.customers.select("customer_id", "region", "acquired_date"), "customer_id", "left")
-    return with_customer.join(stored.products, "product_id", "left").select(
+    """Every order item with the date and customer of its order and what the star knows of them and the product.
+
+    Orders take their customer first, so that the items, of which there are more, are shuffled once.
+    """
+    orders = stored.orders.join(stored.customers.select("customer_id", "region", "acquired_date"), "customer_id", "left")
+    return stored.order_items.join(orders, "order_id", "left").join(stored.products, "product_id", "left").select(
         "order_id",
         "order_item_id",
         "order_date",

@@ -24,15 +24,15 @@ def write_table(df: DataFrame, path: str, sort_within: Sequence[str] = ()) -> No
     df.write.mode("overwrite").parquet(path)
 
 
-def write_star(star: Star, path: str) -> None:
-    """Replace the four star tables below ``path``.
+def write_star(star: Star, path: str, tables: Sequence[str] = Star._fields) -> None:
+    """Replace the star tables below ``path``: all four, or those named.
 
     ``orders`` is sorted by date inside each file, which plays the role of an
     index on order date for range filters.
     """
     base = path.rstrip("/")
     sorts = {"orders": ("order_date",), "order_items": ("order_id",)}
-    for name in ("customers", "products", "orders", "order_items"):
+    for name in tables:
         write_table(getattr(star, name), f"{base}/{name}", sorts.get(name, ()))
 
 
