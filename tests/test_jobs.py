@@ -62,3 +62,12 @@ def test_run_all_outputs_counts(spark, data_dir, scratch):
     assert rerun == counts
     bi = spark.read.option("header", True).csv(f"{scratch}/bi_forecast").first()
     assert len(bi.month) == 10 and bi.month[4] == "-"
+
+
+def test_run_all_outputs_reads_the_order_lines_once(spark, data_dir, scratch, monkeypatch):
+    from tillroll.plans import jobs
+
+    read, reads = jobs.read_order_lines, []
+    monkeypatch.setattr(jobs, "read_order_lines", lambda *args: reads.append(args) or read(*args))
+    jobs.run_all_outputs(spark, f"{data_dir}/sf0.001", scratch)
+    assert len(reads) == 1
