@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+import shutil
 from collections import Counter, defaultdict
 from datetime import date
 from decimal import Decimal
@@ -11,7 +12,8 @@ from decimal import Decimal
 import pytest
 
 from tillroll.operators.current import current_lines
-from tillroll.operators.segment_history import customer_months, segment_history
+from tillroll.operators.metrics import rfm_metrics
+from tillroll.operators.segment_history import customer_months, latest_rfm, segment_history
 from tillroll.plans import jobs
 from tillroll.sources import read_order_lines
 
@@ -90,3 +92,15 @@ def test_order_over_two_months_and_empty_months(spark):
         ("a", date(2024, 5, 1), 91, 1, "Only"),
         ("b", date(2024, 5, 1), 2, 1, None),
     ]
+
+
+def test_order_lines_are_read_once(spark, data_dir, scratch, monkeypatch):
+    for table in ("order_lines", "customer_master", "product_catalog"):
+        shutil.copy(f"{data_dir}/sf0.001/{table}.parquet", scratch)
+    read = []
+    monkeypatch.setattr(jobs, "read_order_lines", lambda *args: read.append(args) or read_order_lines(*args))
+    jobs.segment_history_by_month(spark, scratch, f"{scratch}/out")
+    assert len(read) == 1
+    figures = ("customer_id", "recency_days", "frequency", "monetary")
+    months, lines = spark.read.parquet(f"{scratch}/out/customer_months"), current_lines(read_order_lines(spark, scratch))
+    assert sorted(latest_rfm(months).select(*figures).collect()) == sorted(rfm_metrics(lines).select(*figures).collect())

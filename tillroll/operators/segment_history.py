@@ -7,7 +7,9 @@ lines again and a customer adds at most one row per month.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions import month_start
@@ -30,6 +32,14 @@ def customer_months(lines: DataFrame) -> DataFrame:
     )
 
 
+def latest_rfm(months: DataFrame) -> DataFrame:
+    """Recency, frequency and spend per buyer over all months, as ``metrics.rfm_metrics`` has them, from ``customer_months``."""
+    latest = months.agg(F.max("last_date").alias("latest")).scalar()
+    return months.where("customer_id is not null").groupBy("customer_id").agg(
+        F.datediff(latest, F.max("last_date")).alias("recency_days"), F.sum("new_orders").alias("frequency"), F.sum("spend").cast(MONEY).alias("monetary")
+    )
+
+
 def segment_model(segments: DataFrame) -> DataFrame:
     """What it takes to place a buyer in one of the given segments: one row per segment.
 
@@ -53,21 +63,22 @@ def _scaled(value: Column, mean: Column, deviation: Column) -> Column:
     return F.when(deviation > 0, (value - mean) / deviation).otherwise(F.lit(0.0))
 
 
-def nearest_segment(clusters: str) -> Column:
-    """Segment whose centre is nearest to a row's ``recency_days, frequency, monetary``; null without spend.
+def nearest_segment(model: Sequence[Row], state: Column, latest: Column) -> Column:
+    """Segment of the model whose centre is nearest to a buyer's ``state`` when the latest order date is ``latest``; null without spend.
 
-    ``clusters`` names a column with the rows of the model.
+    ``state`` has ``last_date, log_frequency, log_monetary, monetary``.
     """
+    values = {"recency": F.datediff(latest, state["last_date"]).cast("double"), "log_frequency": state["log_frequency"], "log_monetary": state["log_monetary"]}
 
-    def distance(cluster: Column) -> Column:
+    def distance(segment: Row) -> Column:
         total = F.lit(0.0)
-        for name, value in raw_features().items():
-            scaled = _scaled(value, cluster[f"{name}_mean"], cluster[f"{name}_deviation"])
-            total = total + F.pow(scaled - cluster[f"{name}_centre"], 2)
+        for name, value in values.items():
+            scaled = _scaled(value, F.lit(segment[f"{name}_mean"]), F.lit(segment[f"{name}_deviation"]))
+            total = total + F.pow(scaled - F.lit(segment[f"{name}_centre"]), 2)
         return total
 
-    nearest = F.array_min(F.transform(clusters, lambda c: F.struct(distance(c).alias("distance"), c["segment"].alias("segment"))))
-    return F.when(F.col("monetary") > 0, nearest["segment"])
+    nearest = F.array_min(F.array(*[F.struct(distance(m).alias("distance"), F.lit(m["segment"]).alias("segment")) for m in model]))
+    return F.when(state["monetary"] > 0, nearest["segment"]) if model else F.lit(None).cast("string")
 
 
 def _months_until(end: Column) -> Column:
@@ -78,14 +89,15 @@ def segment_history(months: DataFrame, model: DataFrame) -> DataFrame:
     """One row per month and customer who has bought by its end, from ``customer_months`` and ``segment_model``.
 
     Recency counts from the latest order date of anyone by that month's end.
-    ``previous_segment`` is the customer's segment a month earlier.
+    ``previous_segment`` is the customer's segment a month earlier.  The model has one
+    row per segment; its figures become constants of the rows' expressions.
     """
     last_month = months.agg(F.max("month").alias("month")).scalar()
     by_month = Window.partitionBy().orderBy("month")
     dates = months.groupBy("month").agg(F.max("last_date").alias("last_date"))
     calendar = dates.select("month", F.max("last_date").over(by_month).alias("latest"), F.lead("month").over(by_month).alias("_next"))
-    clusters = model.agg(F.collect_list(F.struct(*model.columns)).alias("clusters")).scalar()
-    calendar = calendar.select("latest", clusters.alias("clusters"), _months_until(F.coalesce(F.add_months("_next", -1), "month")).alias("month"))
+    calendar = calendar.select("latest", _months_until(F.coalesce(F.add_months("_next", -1), "month")).alias("month"))
+    calendar = calendar.withColumn("latest_before", F.lag("latest").over(by_month))
 
     by_customer = Window.partitionBy("customer_id").orderBy("month")
     totals = months.where("customer_id is not null").select(
@@ -96,13 +108,25 @@ def segment_history(months: DataFrame, model: DataFrame) -> DataFrame:
         F.sum("spend").over(by_customer).cast(MONEY).alias("monetary"),
         F.max("last_date").over(by_customer).alias("last_date"),
     )
+    # Only recency changes in months without an order, so the rest of a buyer's state is worked out before those are added.
+    features = raw_features()
+    state = F.struct("last_date", "monetary", *[features[name].alias(name) for name in ("log_frequency", "log_monetary")])
+    totals = totals.withColumn("state", state).withColumns({"since": F.col("month"), "state_before": F.lag("state").over(by_customer)})
     states = totals.withColumn("month", _months_until(F.coalesce(F.add_months("_next", -1), last_month)))
     # The calendar has one row per month, however many lines there are.
-    states = states.join(F.broadcast(calendar), "month").select(
-        "month", "customer_id", F.datediff("latest", "last_date").alias("recency_days"), "frequency", "monetary", "clusters"
+    states = states.join(F.broadcast(calendar), "month")
+    # The segment a month earlier follows from the state of that month, without sorting all months of all buyers.
+    before = F.when(F.col("month") == F.col("since"), F.col("state_before")).otherwise(F.col("state"))
+    segments = model.collect()
+    return states.select(
+        "month",
+        "customer_id",
+        F.datediff("latest", "last_date").alias("recency_days"),
+        "frequency",
+        "monetary",
+        nearest_segment(segments, F.col("state"), F.col("latest")).alias("segment"),
+        nearest_segment(segments, before, F.col("latest_before")).alias("previous_segment"),
     )
-    segments = states.withColumn("segment", nearest_segment("clusters")).drop("clusters")
-    return segments.withColumn("previous_segment", F.lag("segment").over(by_customer))
 
 
 def segment_moves(history: DataFrame) -> DataFrame:
