@@ -60,3 +60,12 @@ def test_rows(spark):
     ids = _pair()[1].encode_ordinary("one two")
     assert rows == sorted([(1, ids, "one two"), (1, ids, "one two"), (2, [], ""), (None, [], "")], key=str)
     assert encode_and_decode(docs.limit(0), ranks).count() == 0
+
+
+def test_states_do_not_keep_settled_tokens():
+    """States differ in what can still follow, not in the tokens on the way there."""
+    transducer = ByteBpe(read_ranks(os.path.join(FOLDER, "byte_bpe_50k.tiktoken"))).transducer
+    rng = random.Random(5)
+    for _ in range(20_000):
+        transducer.encode_piece((" " + "".join(rng.choice(("an", "er", "tion", "th", "ou", "en", "st", "in")) for _ in range(5))).encode())
+    assert len(transducer.states) < 6_000

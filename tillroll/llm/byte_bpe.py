@@ -5,10 +5,10 @@ of rank.  The same tokens follow from left to right: the tokens of every prefix
 end in the one vocabulary entry that *fits* after the tokens before it, which
 means that merging both entries together would leave them apart.
 
-``MergeTransducer`` reads a piece byte by byte.  Its state lists the positions at
-which a longer entry may still start, with the tokens up to each that differ
-between them; what they agree on is final and emitted.  An entry can only start
-within the longest entry's length, so the lookahead is bounded.  States and moves
+``MergeTransducer`` reads a piece byte by byte.  Its state lists the places at
+which a longer entry may still start, each as its node in the tree of entries and
+the token before it, and the token that ends the text read so far.  These last
+tokens, followed back from the end of the piece, are its tokens.  States and moves
 are worked out when first needed and then looked up.
 """
 
@@ -65,10 +65,10 @@ class MergeTransducer:
         self._start_anew()
 
     def _start_anew(self) -> None:
-        start = (-1, ((0, ()),))
-        self.numbers = {start: 0}
-        self.states = [start]
-        self.moves: dict[int, tuple[int, tuple[int, ...]]] = {}  # (state * 256 + byte) -> next state, tokens
+        # A state's openings are (node << 32 | token before + 1), the longest first; the newest one follows the last token.
+        self.numbers = {(0,): 0}
+        self.states = [(0,)]
+        self.moves: dict[int, int] = {}  # (state * 256 + byte) -> next state
         self.pairs: dict[int, bool] = {}
 
     def _spines(self, token: int) -> tuple[list[bytes], list[bytes], bool]:
@@ -91,14 +91,6 @@ class MergeTransducer:
             self.spines[token] = ends, starts, len(parts) == 1
         return self.spines[token]
 
-    def _fits(self, before: int, token: int) -> bool:
-        """``fits``, remembered for pairs that occur."""
-        pair = before << 32 | token
-        known = self.pairs.get(pair)
-        if known is None:
-            known = self.pairs[pair] = self.fits(before, token)
-        return known
-
     def fits(self, before: int, token: int) -> bool:
         """Whether ``token`` can follow ``before`` (-1: nothing).
 
@@ -124,51 +116,38 @@ class MergeTransducer:
             else:
                 right += 1
 
-    def _ending(self, last: int, openings: tuple[tuple[int, tuple[int, ...]], ...], byte: int) -> tuple[int, ...]:
-        """What is left to emit if the piece ends with this byte.
-
-        Most new words differ from all others in their last bytes, so no state is made for them.
-        """
-        for node, tokens in openings:
-            child = self.branch.get(node << 8 | byte)
-            if child is not None:
-                token = self.ends_at[child]
-                if token >= 0 and self._fits(tokens[-1] if tokens else last, token):
-                    return (*tokens, token)
+    def _last(self, openings: tuple[int, ...], byte: int) -> int:
+        """The token that ends the text read so far after one more byte."""
+        branch, ends_at, pairs = self.branch, self.ends_at, self.pairs
+        for opening in openings:
+            child = branch.get(opening >> 32 << 8 | byte)
+            if child is None or (token := ends_at[child]) < 0:
+                continue
+            before = opening & 0xFFFFFFFF
+            pair = before << 32 | token
+            fits = pairs.get(pair)
+            if fits is None:
+                fits = pairs[pair] = self.fits(before - 1, token)
+            if fits:
+                return token
         raise ValueError("the vocabulary has no entry for a byte")
 
-    def _move(self, state: int, byte: int) -> tuple[int, tuple[int, ...]]:
-        last, openings = self.states[state]
-        alive, ending = [], None
-        for node, tokens in openings:
-            child = self.branch.get(node << 8 | byte)
-            if child is None:
-                continue
-            if self.goes_on[child]:
-                alive.append((child, tokens))
-            if ending is None:
-                token = self.ends_at[child]
-                if token >= 0 and self._fits(tokens[-1] if tokens else last, token):
-                    ending = (*tokens, token)
-        agreed = len(ending)
-        for _, tokens in alive:
-            agreed = min(agreed, len(tokens))
-            if not agreed:
-                break
-            while tokens[:agreed] != ending[:agreed]:
-                agreed -= 1
-        emitted = ending[:agreed]
-        if agreed:
-            last = emitted[-1]
-            alive = [(node, tokens[agreed:]) for node, tokens in alive]
-        alive.append((0, ending[agreed:]))
-        reached = (last, tuple(alive))
+    def _move(self, state: int, byte: int) -> int:
+        openings = self.states[state]
+        branch, goes_on = self.branch, self.goes_on
+        alive = []
+        for opening in openings:
+            child = branch.get(opening >> 32 << 8 | byte)
+            if child is not None and goes_on[child]:
+                alive.append(child << 32 | opening & 0xFFFFFFFF)
+        alive.append(self._last(openings, byte) + 1)
+        reached = tuple(alive)
         number = self.numbers.get(reached)
         if number is None:
             number = self.numbers[reached] = len(self.states)
             self.states.append(reached)
-        self.moves[state << 8 | byte] = move = number, emitted
-        return move
+        self.moves[state << 8 | byte] = number
+        return number
 
     def encode_piece(self, piece: bytes) -> list[int]:
         whole = self.ranks.get(piece)
@@ -176,12 +155,19 @@ class MergeTransducer:
             return [whole]
         if len(self.states) > self.max_states:
             self._start_anew()
-        state, out, moves = 0, [], self.moves
+        state, passed, moves, states = 0, [0], self.moves, self.states
         for byte in piece[:-1]:
-            state, emitted = moves.get(state << 8 | byte) or self._move(state, byte)
-            if emitted:
-                out += emitted
-        return out + list(self._ending(*self.states[state], piece[-1]))
+            state = moves.get(state << 8 | byte) or self._move(state, byte)
+            passed.append(state)
+        # Most new words differ from all others in their last bytes, so no state is made for the end.
+        token = self._last(states[state], piece[-1])
+        out, at, entry = [token], len(piece) - len(self.entry[token]), self.entry
+        while at:
+            token = states[passed[at]][-1] - 1
+            out.append(token)
+            at -= len(entry[token])
+        out.reverse()
+        return out
 
 
 class ByteBpe:
@@ -190,6 +176,7 @@ class ByteBpe:
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN, max_states: int = MAX_STATES):
         self.transducer = MergeTransducer(ranks, max_states)
         self.split = regex.compile(pattern)
+        self.whole_words = pattern == SPLIT_PATTERN  # which keeps a space and letters together
         self.words = WordCache(self._encode_part)
         entries = [self.transducer.entry.get(i, b"") for i in range(max(self.transducer.entry) + 1)]
         self.letters = np.frombuffer(b"".join(entries), np.uint8)
@@ -197,6 +184,8 @@ class ByteBpe:
         self.places = np.cumsum(self.sizes) - self.sizes
 
     def _encode_part(self, text: str) -> list[int]:
+        if self.whole_words and text.removeprefix(" ").isalpha():
+            return self.transducer.encode_piece(text.encode())
         return [token for piece in self.split.findall(text) for token in self.transducer.encode_piece(piece.encode())]
 
     def encode(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
