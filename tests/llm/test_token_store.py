@@ -10,6 +10,7 @@ from tokenizers import Tokenizer
 
 from tillroll.llm import token_store
 from tillroll.llm.token_store import DirectCodes, read_token_store, to_levels, write_token_store
+from tillroll.llm.word_cache import WordCache
 
 
 def test_any_token_alone():
@@ -50,3 +51,11 @@ def test_empty_store(spark, scratch):
     vocabulary = open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8").read()
     write_token_store(spark.createDataFrame([], "doc_id long, text string"), vocabulary, f"{scratch}/none")
     assert read_token_store(spark, f"{scratch}/none").collect() == []
+
+
+def test_marks_and_line_breaks_are_not_encoded_with_each_word():
+    asked = []
+    cache = WordCache(lambda part: asked.append(part) or [len(part)])
+    ids, _ = cache.ids([b"One two.\nThree four!!\nFive two***", b"one.\n\nTwo"])
+    assert sorted(asked) == sorted(["One", " two", ".", "\n", "Three", " four", "!!", "Five", "***", "one.\n\nTwo"])
+    assert ids.tolist() == [3, 4, 1, 1, 5, 5, 2, 1, 4, 4, 3, 9]

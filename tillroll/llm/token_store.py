@@ -105,7 +105,7 @@ def library_encoder(vocabulary: str) -> WordCache:
         model = tokenizer.model
 
         def encode(part: str) -> list[int]:
-            if part[0] == " " and part[1:].isalpha():  # one piece: the model alone does
+            if part.removeprefix(" ").isalpha():  # one piece: the model alone does
                 return [t.id for t in model.tokenize(part.encode().decode("latin-1").translate(_WRITTEN))]
             return tokenizer.encode(part, add_special_tokens=False).ids
 

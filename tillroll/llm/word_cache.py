@@ -2,7 +2,8 @@
 
 The split pattern of these vocabularies never joins the character before a space
 with that space, unless it is white space too.  So a text can be cut before every
-space that follows another character, and each part encoded alone.  Corpora repeat
+space that follows another character, and around a line break between two visible
+ones, and each part encoded alone.  Corpora repeat
 most of their words: parts are hashed and grouped by the million, and an encoder
 only sees each of them once while it is remembered.
 """
@@ -10,6 +11,8 @@ only sees each of them once while it is remembered.
 from __future__ import annotations
 
 import gc
+import string
+from array import array
 from collections.abc import Callable, Sequence
 
 import numpy as np
@@ -22,6 +25,9 @@ BLOCK_BYTES = 1 << 20
 
 _WHITE = np.zeros(256, dtype=bool)
 _WHITE[[9, 10, 11, 12, 13, 32]] = True
+_VISIBLE = np.zeros(256, dtype=bool)
+_VISIBLE[33:127] = True
+_MARKS = string.punctuation.encode()
 
 
 def _after_wide_space(buf: np.ndarray, at: np.ndarray) -> np.ndarray:
@@ -45,16 +51,14 @@ class WordCache:
         self.older: dict[bytes, bytes] = {}
 
     def _ids(self, part: bytes) -> bytes:
-        ids = self.known.get(part)
+        ids = self.known.get(part) or self.older.get(part)
         if ids is None:
-            ids = self.older.get(part)
-            if ids is not None:
-                pass
-            elif part[-1] in b".," and part[1:-1].decode("utf-8", "replace").isalpha():  # letters, then one mark: two pieces
-                ids = self._ids(part[:-1]) + self._ids(part[-1:])
+            word = part.rstrip(_MARKS)
+            if word and len(word) < len(part) and word.decode()[-1].isalpha():  # marks after a letter are a piece of their own
+                ids = self._ids(word) + self._ids(part[len(word) :])
             else:
-                ids = np.array(self.encode(part.decode()), np.int32).tobytes()
-            self.known[part] = ids
+                ids = array("i", self.encode(part.decode())).tobytes()
+        self.known[part] = ids
         return ids
 
     def ids(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -67,6 +71,8 @@ class WordCache:
             cut[1:] &= ~_WHITE[buf[:-1]]
             wide = np.flatnonzero(cut[1:] & (buf[:-1] > 127)) + 1
             cut[wide[_after_wide_space(buf, wide)]] = False
+            line = np.flatnonzero((buf[1:-1] == 10) & _VISIBLE[buf[:-2]] & _VISIBLE[buf[2:]]) + 1
+            cut[line] = cut[line + 1] = True
             cut[offsets[:-1][offsets[:-1] < len(buf)]] = True
             start = np.flatnonzero(cut)
             if not len(start):
@@ -74,13 +80,14 @@ class WordCache:
                 continue
             end = np.append(start[1:], len(buf))
             _, sample, which = np.unique(WindowHashes(buf).between(start, end), return_index=True, return_inverse=True)
-            raw = buf.tobytes()
+            raw, known = buf.tobytes(), self.known
             gc.disable()  # encoders keep millions of small tuples, none of them in a cycle
             try:
-                ids = [self._ids(raw[a:b]) for a, b in zip(start[sample].tolist(), end[sample].tolist())]
+                parts = map(raw.__getitem__, map(slice, start[sample].tolist(), end[sample].tolist()))
+                ids = [known.get(part) or self._ids(part) for part in parts]
             finally:
                 gc.enable()
-            size = np.array([len(i) // 4 for i in ids])
+            size = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
             place = np.cumsum(size) - size
             count = size[which]
             after = np.cumsum(count)
